@@ -201,7 +201,10 @@ def top_ranked(papers: DataFrame, vtype: str, n: int = 50, steps: int = 1) -> Da
     broadcast of at most ``n`` rows, so no name aggregate over all authors
     is needed.
     """
-    g = build(papers)
+    return top_ranked_in(build(papers), vtype, n, steps)
+
+
+def top_ranked_in(g: PublicationGraph, vtype: str, n: int = 50, steps: int = 1) -> DataFrame:
     top = _top(run_steps(g, steps), vtype, n).select("id", "rank")
     order = [F.round("rank", 6).desc(), F.col("id").asc()]
     if vtype == graph.PAPER:
