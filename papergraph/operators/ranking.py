@@ -23,6 +23,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -51,7 +52,14 @@ def build(papers: DataFrame) -> PublicationGraph:
 
 
 def build_from_records(recs: DataFrame) -> PublicationGraph:
-    slots = graph.slot_counts(recs)
+    """Degrees and vertex types of the graph over distinct records ``recs``.
+
+    The records, slots and vertices are read by every branch of every step,
+    so they are persisted (memory, spilling to disk) instead of being
+    recomputed from the corpus each time.
+    """
+    recs = recs.persist(StorageLevel.MEMORY_AND_DISK)
+    slots = graph.slot_counts(recs).persist(StorageLevel.MEMORY_AND_DISK)
     per_paper = recs.select(
         "id", "venue",
         F.size(slot_ids("authors")).alias("m"),
@@ -84,16 +92,23 @@ def build_from_records(recs: DataFrame) -> PublicationGraph:
         ),
         lambda t: t.isNotNull(),
     )
-    vertices = per_id.select("id", F.explode(types).alias("type"), "degree")
+    vertices = per_id.select("id", F.explode(types).alias("type"), "degree").persist(
+        StorageLevel.MEMORY_AND_DISK)
     return PublicationGraph(recs=recs, slots=slots, vertices=vertices)
 
 
-def inflow(g: PublicationGraph, weight: DataFrame) -> DataFrame:
-    """Messages ``(id, msg)`` received per id for send weights ``(id, w)``."""
-    w = weight.groupBy("id").agg(F.sum("w").alias("w"))
+def inflow(g: PublicationGraph, weight: DataFrame) -> tuple[DataFrame, list[DataFrame]]:
+    """Messages ``(id, msg)`` received per id for send weights ``(id, w)``.
+
+    Returns the messages and the per-step tables it persisted (each is read
+    by two branches), for the caller to release once the step is saved.
+    """
+    w = weight.groupBy("id").agg(F.sum("w").alias("w")).persist(StorageLevel.MEMORY_AND_DISK)
     wa = w.select(F.col("id").alias("author_id"), F.col("w").alias("wa"))
-    slot_w = g.slots.select("paper_id", "author_id", "c").join(wa, "author_id", "left") \
-        .fillna(0.0, ["wa"])
+    slot_w = (
+        g.slots.select("paper_id", "author_id", "c").join(wa, "author_id", "left")
+        .fillna(0.0, ["wa"]).persist(StorageLevel.MEMORY_AND_DISK)
+    )
     s_p = slot_w.groupBy("paper_id").agg(F.sum("wa").alias("s"))
     rec = (
         g.recs.select("id", "venue", cited_ids("outCitations").alias("cites"))
@@ -106,22 +121,26 @@ def inflow(g: PublicationGraph, weight: DataFrame) -> DataFrame:
             F.when(has_venue("venue"), F.coalesce("wv", F.lit(0.0))).otherwise(0.0).alias("wv"),
             F.coalesce("s", F.lit(0.0)).alias("s"),
         )
+        .persist(StorageLevel.MEMORY_AND_DISK)
     )
-    to_papers = rec.select("id", (F.col("wv") + F.col("s")).alias("msg"))
-    to_cited = rec.select(F.explode("cites").alias("id"), F.col("wp").alias("msg"))
-    to_venues = rec.where(has_venue("venue")).select(
-        F.col("venue").alias("id"), (F.col("wp") + F.col("s")).alias("msg")
-    )
+    # Per paper, in one pass: what the paper receives from its venue and
+    # authors, what its venue receives from it and its authors, and one
+    # message per citation it makes.
+    msg = F.struct(F.col("id").alias("id"), (F.col("wv") + F.col("s")).alias("msg"))
+    to_venue = F.when(
+        has_venue("venue"),
+        F.array(F.struct(F.col("venue").alias("id"), (F.col("wp") + F.col("s")).alias("msg"))),
+    ).otherwise(F.array().cast("array<struct<id:string,msg:double>>"))
+    to_cited = F.transform("cites", lambda c: F.struct(c.alias("id"), F.col("wp").alias("msg")))
+    from_papers = rec.select(F.inline(F.concat(F.array(msg), to_venue, to_cited)))
     to_authors = slot_w.join(
         rec.select(F.col("id").alias("paper_id"), "wp", "wv", "s"), "paper_id", "inner"
     ).select(
         F.col("author_id").alias("id"),
         (F.col("wp") + F.col("wv") + 2 * (F.col("s") - F.col("c") * F.col("wa"))).alias("msg"),
     )
-    return (
-        to_papers.unionByName(to_cited).unionByName(to_venues).unionByName(to_authors)
-        .groupBy("id").agg(F.sum("msg").alias("msg"))
-    )
+    msgs = from_papers.unionByName(to_authors).groupBy("id").agg(F.sum("msg").alias("msg"))
+    return msgs, [w, slot_w, rec]
 
 
 def initial_state(g: PublicationGraph) -> DataFrame:
@@ -136,7 +155,7 @@ def step(g: PublicationGraph, state: DataFrame) -> DataFrame:
     weight = state.select(
         "id", ((F.col("rank") - F.col("prev_rank")) / F.col("degree")).alias("w")
     )
-    msg = inflow(g, weight)
+    msg, _ = inflow(g, weight)
     return state.join(msg, "id", "left").select(
         "id", "type", "degree",
         (F.col("rank") + F.coalesce("msg", F.lit(0.0))).alias("rank"),

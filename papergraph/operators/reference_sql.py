@@ -246,6 +246,34 @@ SELECT f.author_id, any_value(a.name) AS name, count(*) AS papers, sum(f.c) AS c
 FROM f JOIN author_v a ON a.id = f.author_id LEFT JOIN co ON co.author_id = f.author_id
 GROUP BY f.author_id"""
 
+# The corpus after the revision feed: latest event per paper by (changed_at, rev_id).
+MERGED_CTES = """
+WITH snap AS (
+  SELECT DISTINCT id, title, venue, year, authors, outCitations, topics FROM papers WHERE id IS NOT NULL),
+ev AS (SELECT DISTINCT * FROM paper_revisions),
+last_ev AS (
+  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY paper_id ORDER BY changed_at DESC, rev_id DESC) AS rn
+                 FROM ev) WHERE rn = 1),
+merged AS (
+  SELECT id, title, venue, year, authors, outCitations, topics FROM snap
+  WHERE id NOT IN (SELECT paper_id FROM last_ev)
+  UNION ALL
+  SELECT paper_id, title, venue, year, authors, outCitations, topics FROM last_ev WHERE op = 'upsert')
+"""
+MERGE_PAPER_REVISIONS = MERGED_CTES + "SELECT * FROM merged"
+STREAM_DEDUP_REVISIONS = "SELECT DISTINCT * FROM paper_revisions"
+STREAM_VENUE_DAILY_EVENTS = """
+SELECT CAST(changed_at AT TIME ZONE 'UTC' AS DATE) AS day, coalesce(venue, '') AS venue,
+       count(*) FILTER (WHERE op = 'upsert') AS upserts, count(*) FILTER (WHERE op = 'delete') AS deletes
+FROM (SELECT DISTINCT * FROM paper_revisions) GROUP BY 1, 2"""
+STREAM_CITATION_COUNTS = MERGED_CTES + """
+SELECT c AS id, count(*) AS citations FROM merged m, UNNEST(m.outCitations) AS t(c)
+WHERE c IN (SELECT id FROM merged) GROUP BY c"""
+REFRESH_RANKS_AFTER_REVISIONS = _ranked(1).replace(
+    "WITH recs AS (\n  SELECT DISTINCT id, title, venue, year, authors, outCitations, topics\n  FROM papers WHERE id IS NOT NULL)",
+    MERGED_CTES.strip() + ",\nrecs AS (SELECT * FROM merged)",
+) + "\nSELECT * FROM s1"
+
 REFERENCE_SQL = {
     "author_slots": AUTHOR_SLOTS,
     "citation_vertices": CITATION_VERTICES,
@@ -302,4 +330,10 @@ REFERENCE_SQL = {
     "author_top_venues": AUTHOR_TOP_VENUES,
     "paper_profile_table": PAPER_PROFILE_TABLE,
     "author_profile_table": AUTHOR_PROFILE_TABLE,
+    "merge_paper_revisions": MERGE_PAPER_REVISIONS,
+    "stream_revisions_upsert": MERGE_PAPER_REVISIONS,
+    "stream_dedup_revisions": STREAM_DEDUP_REVISIONS,
+    "stream_venue_daily_events": STREAM_VENUE_DAILY_EVENTS,
+    "stream_citation_counts": STREAM_CITATION_COUNTS,
+    "refresh_ranks_after_revisions": REFRESH_RANKS_AFTER_REVISIONS,
 }

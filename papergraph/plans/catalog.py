@@ -273,3 +273,74 @@ def venue_top_authors(spark, data_dir):
 
 def author_top_venues(spark, data_dir):
     return profiles.author_top_venues(_papers(spark, data_dir))
+
+
+# --- ingest, revisions and streams -----------------------------------------------------
+
+def ingest_corpus_lines(spark, data_dir):
+    from ..sources.ingest import ingest_corpus_lines as ingest, write_ingest
+    out = fresh_dir(spark, "ingest")
+    write_ingest(ingest(read_table(spark, data_dir, "corpus_lines")), out)
+    return spark.read.parquet(f"{out}/papers")
+
+
+def merge_paper_revisions(spark, data_dir):
+    from ..sources.revisions import run_merge_job
+    return run_merge_job(spark, _papers(spark, data_dir), read_table(spark, data_dir, "paper_revisions"),
+                         fresh_dir(spark, "merged-papers"))
+
+
+def refresh_ranks_after_revisions(spark, data_dir):
+    from ..sources.revisions import run_merge_job
+    merged = run_merge_job(spark, _papers(spark, data_dir), read_table(spark, data_dir, "paper_revisions"),
+                           fresh_dir(spark, "merged-papers"))
+    out = fresh_dir(spark, "refreshed-ranks")
+    ranking.vertex_rank(merged, 1).write.parquet(out)
+    return spark.read.parquet(out)
+
+
+def _feed(spark, data_dir):
+    from ..streaming.revisions import read_feed
+    # A file stream watches a folder or a glob; this glob names exactly the one file.
+    return read_feed(spark, f"{data_dir.rstrip('/')}/paper_revisions.parque[t]")
+
+
+def stream_revisions_upsert(spark, data_dir):
+    from ..streaming import revisions as st
+    base = fresh_dir(spark, "stream-upsert")
+    table = st.RecordsTable(f"{base}/table")
+    table.create(_papers(spark, data_dir))
+    st.stream_revisions_upsert(_feed(spark, data_dir), table, f"{base}/checkpoint")
+    return table.current(spark)
+
+
+def stream_dedup_revisions(spark, data_dir):
+    from ..streaming import revisions as st
+    base = fresh_dir(spark, "stream-dedup")
+    st.stream_dedup_revisions(_feed(spark, data_dir), f"{base}/out", f"{base}/checkpoint")
+    return spark.read.parquet(f"{base}/out")
+
+
+def stream_venue_daily_events(spark, data_dir):
+    from ..streaming import revisions as st
+    base = fresh_dir(spark, "stream-venue-days")
+    st.stream_venue_daily_events(_feed(spark, data_dir), f"{base}/out", f"{base}/checkpoint")
+    return st.read_latest(spark, f"{base}/out", ["day", "venue"])
+
+
+def stream_citation_counts(spark, data_dir):
+    from ..streaming import revisions as st
+    base = fresh_dir(spark, "stream-citations")
+    papers = _papers(spark, data_dir)
+    table = st.RecordsTable(f"{base}/table")
+    table.create(papers)
+    st.base_citation_counts(papers, f"{base}/base_counts")
+    st.stream_citation_counts(_feed(spark, data_dir), table, f"{base}/deltas", f"{base}/checkpoint")
+    return st.read_citation_counts(spark, f"{base}/base_counts", f"{base}/deltas")
+
+
+def approx_top_cited_stream(spark, data_dir):
+    from ..streaming import revisions as st
+    base = fresh_dir(spark, "stream-top-cited")
+    st.stream_top_cited(_feed(spark, data_dir), f"{base}/summary", f"{base}/checkpoint")
+    return st.read_top_cited(spark, f"{base}/summary")

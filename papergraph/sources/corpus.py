@@ -49,16 +49,15 @@ def paper_metadata(papers: DataFrame) -> DataFrame:
 def records(papers: DataFrame, *columns: str) -> DataFrame:
     """Distinct paper records, projected to ``id`` plus ``columns``.
 
-    Rows that share an id are exact copies, so one row per id is the set of
-    distinct rows.  Projecting before de-duplicating keeps the shuffle to the
-    columns a query needs; Catalyst prunes the Parquet scan to them as well.
+    Rows that share an id are exact copies, so the distinct projected rows
+    are one row per id.  Projecting before de-duplicating keeps the shuffle
+    to the columns a query needs, and Catalyst prunes the Parquet scan to
+    them.  ``distinct`` groups on all projected columns, which plans as a
+    hash aggregate with map-side partial de-duplication even for array
+    columns, where ``dropDuplicates(["id"])`` would need a sort aggregate.
     """
     cols = ["id"] + [c for c in columns if c != "id"]
-    return (
-        papers.select(*cols)
-        .where(F.col("id").isNotNull())
-        .dropDuplicates(["id"])
-    )
+    return papers.select(*cols).where(F.col("id").isNotNull()).distinct()
 
 
 def has_venue(venue: Column | str = "venue") -> Column:
