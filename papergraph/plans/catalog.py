@@ -344,3 +344,50 @@ def approx_top_cited_stream(spark, data_dir):
     base = fresh_dir(spark, "stream-top-cited")
     st.stream_top_cited(_feed(spark, data_dir), f"{base}/summary", f"{base}/checkpoint")
     return st.read_top_cited(spark, f"{base}/summary")
+
+
+# --- graph algorithms ----------------------------------------------------------------
+
+def citation_pagerank(spark, data_dir):
+    from ..operators.graph_algorithms import citation_pagerank as run
+    return run(_papers(spark, data_dir))
+
+
+def citation_hits(spark, data_dir):
+    from ..operators.graph_algorithms import citation_hits as run
+    return run(_papers(spark, data_dir))
+
+
+def coauthor_components(spark, data_dir):
+    from ..operators.graph_algorithms import coauthor_components as run
+    return run(_papers(spark, data_dir))
+
+
+def citation_weak_components(spark, data_dir):
+    from ..operators.graph_algorithms import citation_weak_components as run
+    return run(_papers(spark, data_dir))
+
+
+def collaboration_distance(spark, data_dir):
+    from ..operators.graph_algorithms import collaboration_distance as run
+    return run(_papers(spark, data_dir))
+
+
+def citation_reach_k_hops(spark, data_dir):
+    from ..operators.graph_algorithms import citation_reach_k_hops as run
+    return run(_papers(spark, data_dir))
+
+
+def coauthor_kcore(spark, data_dir):
+    from ..operators.graph_algorithms import coauthor_kcore as run
+    return run(_papers(spark, data_dir))
+
+
+def coauthor_triangles(spark, data_dir):
+    from ..operators.graph_algorithms import coauthor_triangles as run
+    return run(_papers(spark, data_dir))
+
+
+def coauthor_label_propagation(spark, data_dir):
+    from ..operators.graph_algorithms import coauthor_label_propagation as run
+    return run(_papers(spark, data_dir))

@@ -13,16 +13,13 @@ def storage_root(spark: SparkSession) -> str:
     """Return the shared folder the cluster names in ``spark.checkpoint.dir``.
 
     Job outputs and lineage cuts go there so that every executor can reach
-    them.  Only when the setting is absent (a laptop or a test) is a private
+    them.  Only when nothing is configured (a laptop or a test) is a private
     folder created and registered as the checkpoint directory.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        root = spark.sparkContext.getCheckpointDir()
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
         root = tempfile.mkdtemp(prefix="papergraph-")
-        spark.conf.set("spark.checkpoint.dir", root)
-    spark.sparkContext.setCheckpointDir(root)
+        spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")
 
 
