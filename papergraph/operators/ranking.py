@@ -248,3 +248,44 @@ def top_ranked_authors(papers: DataFrame, n: int = 50, steps: int = 1) -> DataFr
 
 def top_ranked_venues(papers: DataFrame, n: int = 50, steps: int = 1) -> DataFrame:
     return top_ranked(papers, graph.VENUE, n, steps)
+
+
+def _step_dirs(spark, state_dir: str) -> list[int]:
+    """Finished steps under ``state_dir``: folders ``step=<k>`` holding a ``_SUCCESS`` marker."""
+    jvm = spark._jvm
+    root = jvm.org.apache.hadoop.fs.Path(state_dir)
+    fs = root.getFileSystem(spark._jsc.hadoopConfiguration())
+    if not fs.exists(root):
+        return []
+    done = []
+    for st in fs.listStatus(root):
+        name = st.getPath().getName()
+        if name.startswith("step=") and fs.exists(jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS")):
+            done.append(int(name.split("=", 1)[1]))
+    return sorted(done)
+
+
+def vertex_rank_resumable(papers: DataFrame, state_dir: str, steps: int = 10) -> DataFrame:
+    """``steps`` rank steps that survive a stop: each finished step is written to
+    ``state_dir/step=<k>``; a rerun resumes from the last finished step.
+
+    A step folder counts as finished only when Spark's commit marker
+    (``_SUCCESS``) is present, so a step cut off mid-write is recomputed.
+    """
+    spark = papers.sparkSession
+    g = build(papers)
+    done = [k for k in _step_dirs(spark, state_dir) if k <= steps]
+    start, state = 0, None
+    if done:
+        start = done[-1]
+        state = spark.read.parquet(f"{state_dir}/step={start}")
+
+    def save(k: int, df: DataFrame) -> None:
+        df.write.mode("overwrite").parquet(f"{state_dir}/step={k}")
+
+    if start < steps:
+        for k in range(start, steps):
+            current = initial_state(g) if state is None else state
+            save(k + 1, step(g, current))
+            state = spark.read.parquet(f"{state_dir}/step={k + 1}")
+    return attach_names(g, state)

@@ -391,3 +391,56 @@ def coauthor_triangles(spark, data_dir):
 def coauthor_label_propagation(spark, data_dir):
     from ..operators.graph_algorithms import coauthor_label_propagation as run
     return run(_papers(spark, data_dir))
+
+
+# --- approximate answers and restartable jobs --------------------------------------------
+
+def approx_distinct_authors_per_venue(spark, data_dir):
+    from ..operators.sketches import approx_distinct_authors_per_venue as run
+    return run(_papers(spark, data_dir))
+
+
+def approx_citation_quantiles(spark, data_dir):
+    from ..operators.sketches import approx_citation_quantiles as run
+    return run(_papers(spark, data_dir))
+
+
+def venue_similarity_minhash(spark, data_dir):
+    from ..operators.sketches import venue_similarity_minhash as run
+    return run(_papers(spark, data_dir))
+
+
+def near_duplicate_titles(spark, data_dir):
+    from ..operators.sketches import near_duplicate_titles as run
+    return run(_papers(spark, data_dir))
+
+
+def vertex_rank_resumable(spark, data_dir):
+    return ranking.vertex_rank_resumable(_papers(spark, data_dir), fresh_dir(spark, "rank-steps"), 10)
+
+
+# --- learning ------------------------------------------------------------------------------
+
+def field_classifier(spark, data_dir):
+    from ..operators.learning import field_classifier as run
+    res = run(_papers(spark, data_dir), read_table(spark, data_dir, "field_labels"))
+    out = fresh_dir(spark, "field-predictions")
+    res.predictions.write.parquet(out)
+    spark.createDataFrame([(res.held_out_accuracy, res.majority_baseline)],
+                          "held_out_accuracy double, majority_baseline double").write.parquet(f"{out}-quality")
+    return spark.read.parquet(out)
+
+
+def coauthor_link_prediction(spark, data_dir):
+    from ..operators.learning import coauthor_link_prediction as run
+    return run(_papers(spark, data_dir)).pairs
+
+
+def author_disambiguation(spark, data_dir):
+    from ..operators.learning import author_disambiguation as run
+    return run(_papers(spark, data_dir))
+
+
+def paper_topic_clustering(spark, data_dir):
+    from ..operators.learning import paper_topic_clustering as run
+    return run(_papers(spark, data_dir))
