@@ -1,7 +1,9 @@
-"""Column expressions over paper records, kept inside the JVM.
+"""Column expressions over paper records.
 
-All are built-in Spark expressions, so they run under whole-stage codegen
-(array lambdas are evaluated by the JVM interpreter, never by Python).
+All but ``normalized_title`` are built-in Spark expressions that stay in
+the JVM (array lambdas run in the JVM interpreter, never in Python).
+``normalized_title`` needs Unicode NFKC, which Spark SQL lacks, and is an
+Arrow-batched pandas UDF used only by the title-matching queries.
 """
 
 from __future__ import annotations
@@ -12,6 +14,7 @@ import pandas as pd
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 
 def single_id(author: Column) -> Column:
@@ -52,7 +55,7 @@ def normalized_title(title: Column | str = "title") -> Column:
     return _nfkc_key(t)
 
 
-@F.pandas_udf("string")
+@F.pandas_udf(T.StringType())
 def _nfkc_key(titles: pd.Series) -> pd.Series:
     def norm(s):
         if s is None:
