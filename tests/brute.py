@@ -51,7 +51,7 @@ def pagerank(nodes, edges, d=0.85, iters=300):
         out[u].append(v)
     pr = {v: 1.0 / n for v in nodes}
     for _ in range(iters):
-        dangling = sum(pr[v] for v in nodes if not out[v])
+        dangling = sum(pr[v] for v in nodes if not out.get(v))
         nxt = {v: (1 - d) / n + d * dangling / n for v in nodes}
         for u, vs in out.items():
             share = pr[u] / len(vs)
