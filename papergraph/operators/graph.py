@@ -310,32 +310,40 @@ def publication_vertices(papers: DataFrame) -> DataFrame:
     return all_vertices(papers).join(publication_degrees(papers), "id", "inner")
 
 
-def graph_size(papers: DataFrame) -> DataFrame:
-    """``(vertices, edges)`` of the publication graph, counted without edges.
+def edge_count(recs: DataFrame) -> DataFrame:
+    """One row ``(edges)``: rows of the publication edge bag, counted per record.
 
-    Edge rows per record: 2 per venue link, 2 per slot, 2 per slot on a
-    paper with a venue, 2m(m-1) minus the same-author pairs for co-authors,
-    and 1 per citation.
+    Per record: 2 per venue link, 2 per slot, 2 more per slot when the paper
+    has a venue, ``2 (m^2 - same)`` co-author rows where ``same`` counts
+    ordered slot pairs sharing an id, and 1 per citation.
     """
-    recs = records(papers, "venue", "authors", "outCitations")
     ids = slot_ids("authors")
     venue_flag = F.when(has_venue("venue"), 1).otherwise(0)
     per_rec = recs.select(
-        venue_flag.alias("v"),
-        ids.alias("ids"),
-        F.size(cited_ids("outCitations")).alias("cites"),
+        venue_flag.alias("v"), ids.alias("ids"), F.size(cited_ids("outCitations")).alias("cites"),
     ).select(
         "v", "cites", F.size("ids").alias("m"),
         F.aggregate("ids", F.lit(0).cast("long"),
                     lambda acc, x: acc + count_equal(F.col("ids"), x)).alias("same"),
     )
-    edges = per_rec.agg(
+    return per_rec.agg(
         F.coalesce(F.sum(
             2 * F.col("v") + 2 * F.col("m") + 2 * F.col("m") * F.col("v")
             + 2 * (F.col("m") * F.col("m") - F.col("same")) + F.col("cites")
         ), F.lit(0)).cast("long").alias("edges")
     )
+
+
+def graph_size(papers: DataFrame) -> DataFrame:
+    """``(vertices, edges)`` of the publication graph, counted without building edges."""
+    recs = records(papers, "venue", "authors", "outCitations")
+    edges = edge_count(recs)
     vertices = publication_vertices(papers).agg(F.count(F.lit(1)).alias("vertices"))
+    return _one_row(vertices, edges)
+
+
+def _one_row(vertices: DataFrame, edges: DataFrame) -> DataFrame:
+    """Two single-row counts side by side, without a join."""
     both = vertices.select("vertices", F.lit(None).cast("long").alias("edges")).unionByName(
         edges.select(F.lit(None).cast("long").alias("vertices"), "edges")
     )

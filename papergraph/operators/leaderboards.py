@@ -30,15 +30,24 @@ def citation_counts(recs: DataFrame) -> DataFrame:
     )
 
 
+def named_slots(recs: DataFrame) -> DataFrame:
+    """``(author_id, name)`` per author slot of records with ``authors``."""
+    return (
+        recs.select(F.explode("authors").alias("a"))
+        .select(graph.single_id(F.col("a")).alias("author_id"), F.col("a")["name"].alias("name"))
+        .where(F.col("author_id").isNotNull())
+    )
+
+
 def _names_for(slots: DataFrame, top: DataFrame) -> DataFrame:
     """Display names of the authors listed in the (small) ``top`` table."""
     winners = F.broadcast(top.select(F.col("id").alias("author_id")))
     return graph.author_names(slots.join(winners, "author_id", "left_semi"))
 
 
-def most_cited_papers(papers: DataFrame, n: int = 50) -> DataFrame:
+def most_cited_papers(papers: DataFrame, n: int = 50, deduplicated: bool = False) -> DataFrame:
     """Corpus papers by citations received: ``(id, name, citations)``."""
-    recs = records(papers, "title", "outCitations")
+    recs = records(papers, "title", "outCitations", deduplicated=deduplicated)
     counts = citation_counts(recs)
     return (
         counts.join(recs.select("id", F.col("title").alias("name")), "id", "inner")
@@ -48,9 +57,9 @@ def most_cited_papers(papers: DataFrame, n: int = 50) -> DataFrame:
     )
 
 
-def most_popular_authors(papers: DataFrame, n: int = 50) -> DataFrame:
+def most_popular_authors(papers: DataFrame, n: int = 50, deduplicated: bool = False) -> DataFrame:
     """Authors by author slots (papers written): ``(id, name, papers)``."""
-    slots = graph.author_slots(papers)
+    slots = named_slots(records(papers, "authors", deduplicated=deduplicated))
     top = (
         slots.groupBy(F.col("author_id").alias("id"))
         .agg(F.count(F.lit(1)).alias("papers"))
@@ -64,10 +73,10 @@ def most_popular_authors(papers: DataFrame, n: int = 50) -> DataFrame:
     )
 
 
-def most_popular_venues(papers: DataFrame, n: int = 50) -> DataFrame:
+def most_popular_venues(papers: DataFrame, n: int = 50, deduplicated: bool = False) -> DataFrame:
     """Venues by records published: ``(name, papers)``; name is the venue string."""
     return (
-        records(papers, "venue")
+        records(papers, "venue", deduplicated=deduplicated)
         .where(has_venue("venue"))
         .groupBy(F.col("venue").alias("name"))
         .agg(F.count(F.lit(1)).alias("papers"))
@@ -76,13 +85,13 @@ def most_popular_venues(papers: DataFrame, n: int = 50) -> DataFrame:
     )
 
 
-def most_cited_authors(papers: DataFrame, n: int = 50) -> DataFrame:
+def most_cited_authors(papers: DataFrame, n: int = 50, deduplicated: bool = False) -> DataFrame:
     """Authors by citations to their papers, full credit per slot: ``(id, name, citations)``.
 
     Citations are counted per paper before the join to slots, so the join
     sees one row per cited paper instead of one per citation.
     """
-    recs = records(papers, "venue", "authors", "outCitations")
+    recs = records(papers, "authors", "outCitations", deduplicated=deduplicated)
     per_paper = citation_counts(recs).withColumnRenamed("id", "paper_id")
     slots = recs.select(F.col("id").alias("paper_id"), F.explode(slot_ids("authors")).alias("author_id"))
     top = (
@@ -92,9 +101,8 @@ def most_cited_authors(papers: DataFrame, n: int = 50) -> DataFrame:
         .orderBy(F.col("citations").desc(), F.col("id").asc())
         .limit(n)
     )
-    named_slots = graph.slot_counts(recs)
     return (
-        top.join(F.broadcast(_names_for(named_slots, top)), "id", "left")
+        top.join(F.broadcast(_names_for(named_slots(recs), top)), "id", "left")
         .select("id", "name", "citations")
         .orderBy(F.col("citations").desc(), F.col("id").asc())
     )

@@ -108,19 +108,19 @@ def ranking_report(papers: DataFrame, out_dir: str, n: int = 50) -> DataFrame:
     for bname, vtype in (("paper_rank", graph.PAPER), ("author_rank", graph.AUTHOR), ("venue_rank", graph.VENUE)):
         parts.append(board(bname, named.where(F.col("type") == vtype), F.col("id"),
                            F.col("name") if vtype != graph.VENUE else F.lit(None), F.col("rank"), rank_order))
-    mcp = leaderboards.most_cited_papers(recs, n)
+    mcp = leaderboards.most_cited_papers(recs, n, deduplicated=True)
     parts.append(board("most_cited_papers", mcp, F.col("id"), F.col("name"), F.col("citations"),
                        [F.col("citations").desc(), F.col("id").asc()]))
-    mpa = leaderboards.most_popular_authors(recs, n)
+    mpa = leaderboards.most_popular_authors(recs, n, deduplicated=True)
     parts.append(board("most_popular_authors", mpa, F.col("id"), F.col("name"), F.col("papers"),
                        [F.col("papers").desc(), F.col("id").asc()]))
-    mpv = leaderboards.most_popular_venues(recs, n)
+    mpv = leaderboards.most_popular_venues(recs, n, deduplicated=True)
     parts.append(board("most_popular_venues", mpv, F.col("name"), F.lit(None), F.col("papers"),
                        [F.col("papers").desc(), F.col("name").asc()]))
-    mca = leaderboards.most_cited_authors(recs, n)
+    mca = leaderboards.most_cited_authors(recs, n, deduplicated=True)
     parts.append(board("most_cited_authors", mca, F.col("id"), F.col("name"), F.col("citations"),
                        [F.col("citations").desc(), F.col("id").asc()]))
-    size = graph.graph_size(recs)
+    size = graph._one_row(scores.agg(F.count(F.lit(1)).alias("vertices")), graph.edge_count(recs))
     for bname, col in (("graph_vertices", "vertices"), ("graph_edges", "edges")):
         parts.append(size.select(F.lit(bname).alias("board"), F.lit(1).alias("position"),
                                  F.lit(None).cast("string").alias("id"), F.lit(None).cast("string").alias("name"),

@@ -46,7 +46,7 @@ def paper_metadata(papers: DataFrame) -> DataFrame:
     )
 
 
-def records(papers: DataFrame, *columns: str) -> DataFrame:
+def records(papers: DataFrame, *columns: str, deduplicated: bool = False) -> DataFrame:
     """Distinct paper records, projected to ``id`` plus ``columns``.
 
     Rows that share an id are exact copies, so the distinct projected rows
@@ -55,9 +55,12 @@ def records(papers: DataFrame, *columns: str) -> DataFrame:
     them.  ``distinct`` groups on all projected columns, which plans as a
     hash aggregate with map-side partial de-duplication even for array
     columns, where ``dropDuplicates(["id"])`` would need a sort aggregate.
+    Pass ``deduplicated=True`` for a table that already holds one row per id
+    (such as a written records table) to skip the shuffle.
     """
     cols = ["id"] + [c for c in columns if c != "id"]
-    return papers.select(*cols).where(F.col("id").isNotNull()).distinct()
+    projected = papers.select(*cols).where(F.col("id").isNotNull())
+    return projected if deduplicated else projected.distinct()
 
 
 def has_venue(venue: Column | str = "venue") -> Column:
