@@ -274,6 +274,70 @@ REFRESH_RANKS_AFTER_REVISIONS = _ranked(1).replace(
     MERGED_CTES.strip() + ",\nrecs AS (SELECT * FROM merged)",
 ) + "\nSELECT * FROM s1"
 
+RANKING_REPORT_RUN = _ranked(1) + """,
+mcp AS (SELECT p.id, p.name, count(*) AS v FROM cites c JOIN paper_v p ON c.dst = p.id GROUP BY p.id, p.name),
+mpa AS (SELECT a.id, a.name, count(*) AS v FROM slots s JOIN author_v a ON s.author_id = a.id GROUP BY a.id, a.name),
+mpv AS (SELECT venue AS id, count(*) AS v FROM recs WHERE venue <> '' GROUP BY venue),
+mca AS (SELECT a.id, a.name, count(*) AS v
+        FROM cites c JOIN slots s ON c.dst = s.paper_id JOIN author_v a ON s.author_id = a.id GROUP BY a.id, a.name),
+boards AS (
+  SELECT 'paper_rank' AS board, row_number() OVER (ORDER BY round(rank, 6) DESC, id) AS position,
+         id, name, rank AS value FROM s1 WHERE type = 'Paper'
+  UNION ALL SELECT 'author_rank', row_number() OVER (ORDER BY round(rank, 6) DESC, id), id, name, rank
+            FROM s1 WHERE type = 'Author'
+  UNION ALL SELECT 'venue_rank', row_number() OVER (ORDER BY round(rank, 6) DESC, id), id, NULL, rank
+            FROM s1 WHERE type = 'Venue'
+  UNION ALL SELECT 'most_cited_papers', row_number() OVER (ORDER BY v DESC, id), id, name, v FROM mcp
+  UNION ALL SELECT 'most_popular_authors', row_number() OVER (ORDER BY v DESC, id), id, name, v FROM mpa
+  UNION ALL SELECT 'most_popular_venues', row_number() OVER (ORDER BY v DESC, id), id, NULL, v FROM mpv
+  UNION ALL SELECT 'most_cited_authors', row_number() OVER (ORDER BY v DESC, id), id, name, v FROM mca)
+SELECT board, CAST(position AS INTEGER) AS position, id, name, CAST(value AS DOUBLE) AS value
+FROM boards WHERE position <= 50
+UNION ALL SELECT 'graph_vertices', 1, NULL, NULL, CAST((SELECT count(*) FROM pub_v) AS DOUBLE)
+UNION ALL SELECT 'graph_edges', 1, NULL, NULL, CAST((SELECT count(*) FROM edges) AS DOUBLE)"""
+
+CORPUS_QUALITY_REPORT = GRAPH_CTES + """,
+ids AS (SELECT id, list_filter(outCitations, lambda x: x IS NOT NULL) AS c, authors FROM recs)
+SELECT * FROM (VALUES
+  ('rows', (SELECT count(*) FROM papers)),
+  ('repeated_rows', (SELECT count(*) FROM papers) - (SELECT count(*) FROM recs)),
+  ('null_title', (SELECT count(*) FROM recs WHERE title IS NULL)),
+  ('empty_title', (SELECT count(*) FROM recs WHERE title IS NOT NULL
+                   AND regexp_matches(title, '^[\\s\\x{00A0}\\x{1680}\\x{2000}-\\x{200A}\\x{2028}\\x{2029}\\x{202F}\\x{205F}\\x{3000}]*$'))),
+  ('null_year', (SELECT count(*) FROM recs WHERE year IS NULL)),
+  ('null_venue', (SELECT count(*) FROM recs WHERE venue IS NULL)),
+  ('empty_venue', (SELECT count(*) FROM recs WHERE venue = '')),
+  ('null_authors', (SELECT count(*) FROM recs WHERE authors IS NULL)),
+  ('null_citations', (SELECT count(*) FROM recs WHERE outCitations IS NULL)),
+  ('slots_no_id', (SELECT coalesce(sum(len(list_filter(authors, lambda a: a.ids IS NULL OR len(a.ids) = 0))), 0) FROM recs)),
+  ('slots_many_ids', (SELECT coalesce(sum(len(list_filter(authors, lambda a: len(a.ids) >= 2))), 0) FROM recs)),
+  ('empty_names', (SELECT coalesce(sum(len(list_filter(authors, lambda a: a.name IS NULL OR a.name = ''))), 0) FROM recs)),
+  ('self_citations', (SELECT count(*) FROM cites WHERE src = dst)),
+  ('unknown_citations', (SELECT count(*) FROM cites WHERE dst NOT IN (SELECT id FROM recs))),
+  ('repeated_citations', (SELECT coalesce(sum(len(c) - len(list_distinct(c))), 0) FROM ids))
+) AS t("check", value)"""
+
+CITATION_REACH_K_HOPS = GRAPH_CTES + """,
+links AS (SELECT DISTINCT src, dst FROM cites WHERE dst IN (SELECT id FROM recs) AND src <> dst),
+seed AS (SELECT id FROM recs ORDER BY len(list_filter(outCitations, lambda x: x IS NOT NULL)) DESC NULLS LAST, id LIMIT 1),
+h1 AS (SELECT DISTINCT dst AS id FROM links WHERE src IN (SELECT id FROM seed)),
+h2 AS (SELECT DISTINCT l.dst AS id FROM links l JOIN h1 ON l.src = h1.id),
+h3 AS (SELECT DISTINCT l.dst AS id FROM links l JOIN h2 ON l.src = h2.id)
+SELECT id, CAST(min(h) AS INTEGER) AS hops
+FROM (SELECT id, 1 AS h FROM h1 UNION ALL SELECT id, 2 FROM h2 UNION ALL SELECT id, 3 FROM h3)
+WHERE id NOT IN (SELECT id FROM seed) GROUP BY id"""
+
+COAUTHOR_TRIANGLES = GRAPH_CTES + """,
+pa AS (SELECT DISTINCT paper_id, author_id FROM slots),
+e AS (SELECT DISTINCT x.author_id AS a, y.author_id AS b
+      FROM pa x JOIN pa y ON x.paper_id = y.paper_id AND x.author_id <> y.author_id),
+deg AS (SELECT a, count(*) AS d FROM e GROUP BY a),
+tri AS (SELECT e1.a AS v, count(*) AS t FROM e e1 JOIN e e2 ON e1.a = e2.a AND e1.b < e2.b
+        JOIN e e3 ON e3.a = e1.b AND e3.b = e2.b GROUP BY e1.a)
+SELECT deg.a AS author_id, deg.d AS neighbours, coalesce(tri.t, 0) AS triangles,
+       CASE WHEN deg.d >= 2 THEN coalesce(tri.t, 0) / (deg.d * (deg.d - 1) / 2) END AS clustering
+FROM deg LEFT JOIN tri ON tri.v = deg.a"""
+
 REFERENCE_SQL = {
     "author_slots": AUTHOR_SLOTS,
     "citation_vertices": CITATION_VERTICES,
@@ -336,4 +400,8 @@ REFERENCE_SQL = {
     "stream_venue_daily_events": STREAM_VENUE_DAILY_EVENTS,
     "stream_citation_counts": STREAM_CITATION_COUNTS,
     "refresh_ranks_after_revisions": REFRESH_RANKS_AFTER_REVISIONS,
+    "ranking_report_run": RANKING_REPORT_RUN,
+    "corpus_quality_report": CORPUS_QUALITY_REPORT,
+    "citation_reach_k_hops": CITATION_REACH_K_HOPS,
+    "coauthor_triangles": COAUTHOR_TRIANGLES,
 }
