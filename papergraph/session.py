@@ -40,3 +40,32 @@ def cut_lineage(df: DataFrame) -> DataFrame:
 
 def table_path(base: str, name: str) -> str:
     return os.path.join(base, name) if "://" not in base else f"{base.rstrip('/')}/{name}"
+
+
+# Starting settings for a large cluster (about 100 TB of corpus).  Adaptive
+# execution sizes the shuffles at run time: it coalesces small partitions to
+# the advisory size, splits skewed join partitions (a venue holding a tenth
+# of all papers, much-cited papers, prolific authors), and turns a join into
+# a broadcast only when the measured side is under the threshold.  Streaming
+# state (seen revision ids, per-day counts) lives in RocksDB, off the heap.
+CLUSTER_CONF = {
+    "spark.sql.adaptive.enabled": "true",
+    "spark.sql.adaptive.coalescePartitions.enabled": "true",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
+    "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "4",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "512m",
+    "spark.sql.adaptive.autoBroadcastJoinThreshold": "64m",
+    "spark.sql.shuffle.partitions": "8000",
+    "spark.sql.files.maxPartitionBytes": "256m",
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.session.timeZone": "UTC",
+}
+
+
+def configure(builder: SparkSession.Builder, conf: dict[str, str] | None = None) -> SparkSession.Builder:
+    """Apply ``CLUSTER_CONF`` (or ``conf``) to a session builder."""
+    for key, value in (conf or CLUSTER_CONF).items():
+        builder = builder.config(key, value)
+    return builder

@@ -63,14 +63,41 @@ def _batch_path(base: str, batch_id: int) -> str:
 
 # --- current records --------------------------------------------------------------
 
+def _finished(spark: SparkSession, path: str) -> bool:
+    jvm = spark._jvm
+    p = jvm.org.apache.hadoop.fs.Path(f"{path}/_SUCCESS")
+    return p.getFileSystem(spark._jsc.hadoopConfiguration()).exists(p)
+
+
+def _bases(spark: SparkSession, path: str) -> list[int]:
+    """Finished base snapshots ``upto=<batch>`` under ``path`` (-1: before any batch)."""
+    jvm = spark._jvm
+    root = jvm.org.apache.hadoop.fs.Path(path)
+    fs = root.getFileSystem(spark._jsc.hadoopConfiguration())
+    if not fs.exists(root):
+        return []
+    out = []
+    for st in fs.listStatus(root):
+        name = st.getPath().getName()
+        if name.startswith("upto=") and _finished(spark, f"{path}/{name}"):
+            out.append(int(name.split("=", 1)[1]))
+    return sorted(out)
+
+
 @dataclass
 class RecordsTable:
-    """A current-records table: a base snapshot plus per-batch change folders."""
+    """A current-records table: a base snapshot plus per-batch change folders.
+
+    ``compact`` folds the change batches into a new base snapshot, so reads
+    and per-batch lookups cost the base plus the batches since the last
+    compaction, not the whole history.  Old bases and batches stay in place
+    (they are never deleted here) and are simply no longer read.
+    """
 
     path: str
 
     @property
-    def base(self) -> str:
+    def bases(self) -> str:
         return f"{self.path}/base"
 
     @property
@@ -78,12 +105,15 @@ class RecordsTable:
         return f"{self.path}/changes"
 
     def create(self, papers: DataFrame) -> None:
-        rev.initial_state(papers).write.parquet(self.base)
+        rev.initial_state(papers).write.parquet(f"{self.bases}/upto=-1")
 
     def state(self, spark: SparkSession, before_batch: int | None = None) -> DataFrame:
-        """Merged state (tombstones included) from the base and the change batches."""
-        state = spark.read.parquet(self.base)
-        ids = [b for b in _batch_dirs(spark, self.changes) if before_batch is None or b < before_batch]
+        """Merged state (tombstones included) as of just before ``before_batch``."""
+        limit = before_batch if before_batch is not None else None
+        usable = [u for u in _bases(spark, self.bases) if limit is None or u < limit]
+        upto = usable[-1]
+        state = spark.read.parquet(f"{self.bases}/upto={upto}")
+        ids = [b for b in _batch_dirs(spark, self.changes) if b > upto and (limit is None or b < limit)]
         if not ids:
             return state
         changes = spark.read.parquet(*[_batch_path(self.changes, b) for b in ids])
@@ -92,6 +122,15 @@ class RecordsTable:
     def current(self, spark: SparkSession) -> DataFrame:
         return rev.present(self.state(spark))
 
+    def compact(self, spark: SparkSession) -> int:
+        """Write a base that includes every finished batch; returns its batch id."""
+        ids = _batch_dirs(spark, self.changes)
+        if not ids or ids[-1] <= _bases(spark, self.bases)[-1]:
+            return _bases(spark, self.bases)[-1]
+        upto = ids[-1]
+        self.state(spark, before_batch=upto + 1).write.mode("overwrite").parquet(f"{self.bases}/upto={upto}")
+        return upto
+
 
 def _latest_in_batch(batch: DataFrame) -> DataFrame:
     """The batch's latest event per paper, in feed layout (one row per paper)."""
@@ -215,26 +254,40 @@ def stream_citation_counts(feed: DataFrame, table: RecordsTable, deltas_dir: str
 
 
 def base_citation_counts(papers: DataFrame, out_dir: str) -> None:
-    """Counts of the starting snapshot, in the delta layout: ``(id, d, p)``."""
+    """Counts of the starting snapshot, in the delta layout ``(id, d, p)``, as ``upto=-1``."""
     recs = rev.present(rev.initial_state(papers))
     cites = recs.select(F.explode(cited_ids("outCitations")).alias("id"), F.lit(1).alias("d"), F.lit(0).alias("p"))
     pres = recs.select("id", F.lit(0).alias("d"), F.lit(1).alias("p"))
     cites.unionByName(pres).groupBy("id").agg(
         F.sum("d").cast("long").alias("d"), F.sum("p").cast("long").alias("p")
-    ).write.parquet(out_dir)
+    ).write.parquet(f"{out_dir}/upto=-1")
 
 
-def read_citation_counts(spark: SparkSession, base_dir: str, deltas_dir: str) -> DataFrame:
-    """``(id, citations)`` for present papers with citations, from base plus deltas."""
-    parts = [spark.read.parquet(base_dir)]
+def _count_rows(spark: SparkSession, base_dir: str, deltas_dir: str, until: int | None = None):
+    """Summed ``(id, d, p)`` rows: the newest folded counts plus later delta batches."""
+    after = [u for u in _bases(spark, base_dir) if until is None or u <= until][-1]
+    start = spark.read.parquet(f"{base_dir}/upto={after}")
+    ids = [b for b in _batch_dirs(spark, deltas_dir) if b > after and (until is None or b <= until)]
+    rows = start
+    if ids:
+        rows = rows.unionByName(spark.read.parquet(*[_batch_path(deltas_dir, b) for b in ids]))
+    return rows.groupBy("id").agg(F.sum("d").alias("d"), F.sum("p").alias("p"))
+
+
+def compact_citation_counts(spark: SparkSession, base_dir: str, deltas_dir: str) -> None:
+    """Fold every finished delta batch into one counts table (read in place of the batches)."""
     ids = _batch_dirs(spark, deltas_dir)
     if ids:
-        parts.append(spark.read.parquet(*[_batch_path(deltas_dir, b) for b in ids]))
-    allrows = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
+        _count_rows(spark, base_dir, deltas_dir, ids[-1]).write.mode("overwrite").parquet(
+            f"{base_dir}/upto={ids[-1]}")
+
+
+def read_citation_counts(spark: SparkSession, base_dir: str, deltas_dir: str) -> DataFrame:
+    """``(id, citations)`` for present papers with citations, from base plus deltas."""
     return (
-        allrows.groupBy("id").agg(F.sum("d").alias("citations"), F.sum("p").alias("present"))
-        .where((F.col("present") > 0) & (F.col("citations") > 0))
-        .select("id", F.col("citations").cast("long"))
+        _count_rows(spark, base_dir, deltas_dir)
+        .where((F.col("p") > 0) & (F.col("d") > 0))
+        .select("id", F.col("d").cast("long").alias("citations"))
     )
 
 

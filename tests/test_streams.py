@@ -51,9 +51,11 @@ def test_upsert_survives_restart(spark, feed_parts):
     table = st.RecordsTable(os.path.join(base, "table"))
     table.create(papers)
     cp = os.path.join(base, "cp")
-    for upto in (2, 4):  # stop after half the feed, then restart on the rest
+    for upto in (2, 4):  # stop after half the feed, compact, then restart on the rest
         _stage(spark, feed_parts, upto, inbox)
         st.stream_revisions_upsert(st.read_feed(spark, inbox, files_per_batch=1), table, cp)
+        if upto == 2:
+            assert table.compact(spark) >= 1
     assert_same(table.current(spark), duck(data_dir(SAMPLE)), MERGE_PAPER_REVISIONS)
 
 
@@ -68,6 +70,9 @@ def test_citation_counts_and_days(spark, feed_parts):
         _stage(spark, feed_parts, upto, inbox)
         st.stream_citation_counts(st.read_feed(spark, inbox, files_per_batch=1), table,
                                   os.path.join(base, "deltas"), os.path.join(base, "cp"))
+        if upto == 3:
+            table.compact(spark)
+            st.compact_citation_counts(spark, os.path.join(base, "base"), os.path.join(base, "deltas"))
         st.stream_venue_daily_events(st.read_feed(spark, inbox, files_per_batch=2),
                                      os.path.join(base, "days"), os.path.join(base, "cp-days"))
     con = duck(data_dir(SAMPLE))
