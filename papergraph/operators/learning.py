@@ -135,13 +135,20 @@ def coauthor_link_prediction(papers: DataFrame, n: int = 100, history_share: flo
         return left.join(right, "id").where(F.col("a") < F.col("b")).select("a", "b").distinct()
 
     hist = links(pa.where(F.col("year") <= cutoff)).persist(StorageLevel.MEMORY_AND_DISK)
-    later = links(pa.where(F.col("year") > cutoff))
     neighbours = hist.select(F.col("a").alias("group"), F.col("b").alias("item")).unionByName(
         hist.select(F.col("b").alias("group"), F.col("a").alias("item")))
     top = top_pairs(neighbours, n, exclude=hist).select(
         F.col("a").alias("author_a"), F.col("b").alias("author_b"), F.col("together").alias("common_coauthors"))
-    scored = top.join(later.select(F.col("a").alias("author_a"), F.col("b").alias("author_b"),
-                                   F.lit(True).alias("hit")), ["author_a", "author_b"], "left").select(
+    # Check only the n predicted pairs against later papers (a broadcast of
+    # n rows) instead of building every later co-author pair.
+    later = pa.where(F.col("year") > cutoff).select("id", "author_id")
+    hits = (
+        later.join(F.broadcast(top.select(F.col("author_a").alias("author_id"), "author_b")), "author_id")
+        .join(later.select("id", F.col("author_id").alias("author_b")), ["id", "author_b"], "left_semi")
+        .select(F.col("author_id").alias("author_a"), "author_b").distinct()
+        .withColumn("hit", F.lit(True))
+    )
+    scored = top.join(hits, ["author_a", "author_b"], "left").select(
         "author_a", "author_b", "common_coauthors", F.coalesce("hit", F.lit(False)).alias("coauthored_later"))
     scored = scored.persist(StorageLevel.MEMORY_AND_DISK)
     precision = scored.agg(F.avg(F.col("coauthored_later").cast("double"))).first()[0] or 0.0
