@@ -16,6 +16,7 @@ def spark():
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.sql.adaptive.enabled", "true")
+        .config("spark.driver.memory", "6g")
         .getOrCreate()
     )
     s.sparkContext.setLogLevel("ERROR")
@@ -31,3 +32,10 @@ def f1(spark):
     from tests.fixtures import F1_ROWS
     from papergraph.sources.schema import PAPER
     return spark.createDataFrame(F1_ROWS, PAPER)
+
+
+@pytest.fixture(autouse=True, scope="module")
+def _release_cached_tables(spark):
+    """Operators persist their shared inputs; drop them between test modules."""
+    yield
+    spark.catalog.clearCache()
