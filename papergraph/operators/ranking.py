@@ -120,19 +120,24 @@ def inflow(g: PublicationGraph, weight: DataFrame) -> tuple[DataFrame, list[Data
             F.coalesce("wp", F.lit(0.0)).alias("wp"),
             F.when(has_venue("venue"), F.coalesce("wv", F.lit(0.0))).otherwise(0.0).alias("wv"),
             F.coalesce("s", F.lit(0.0)).alias("s"),
+            F.col("s").isNotNull().alias("has_slots"),
         )
         .persist(StorageLevel.MEMORY_AND_DISK)
     )
     # Per paper, in one pass: what the paper receives from its venue and
     # authors, what its venue receives from it and its authors, and one
     # message per citation it makes.
-    msg = F.struct(F.col("id").alias("id"), (F.col("wv") + F.col("s")).alias("msg"))
+    msg_type = "array<struct<id:string,msg:double>>"
+    own = F.when(
+        has_venue("venue") | F.col("has_slots"),
+        F.array(F.struct(F.col("id").alias("id"), (F.col("wv") + F.col("s")).alias("msg"))),
+    ).otherwise(F.array().cast(msg_type))
     to_venue = F.when(
         has_venue("venue"),
         F.array(F.struct(F.col("venue").alias("id"), (F.col("wp") + F.col("s")).alias("msg"))),
-    ).otherwise(F.array().cast("array<struct<id:string,msg:double>>"))
+    ).otherwise(F.array().cast(msg_type))
     to_cited = F.transform("cites", lambda c: F.struct(c.alias("id"), F.col("wp").alias("msg")))
-    from_papers = rec.select(F.inline(F.concat(F.array(msg), to_venue, to_cited)))
+    from_papers = rec.select(F.inline(F.concat(own, to_venue, to_cited)))
     to_authors = slot_w.join(
         rec.select(F.col("id").alias("paper_id"), "wp", "wv", "s"), "paper_id", "inner"
     ).select(
@@ -143,6 +148,15 @@ def inflow(g: PublicationGraph, weight: DataFrame) -> tuple[DataFrame, list[Data
     return msgs, [w, slot_w, rec]
 
 
+def rank_inflow(papers: DataFrame) -> DataFrame:
+    """``(id, msg)``: what each vertex receives in the first step, for vertices with in-edges."""
+    g = build(papers)
+    state = initial_state(g)
+    weight = state.select("id", ((F.col("rank") - F.col("prev_rank")) / F.col("degree")).alias("w"))
+    msgs, _ = inflow(g, weight)
+    return msgs.join(g.vertices.select("id").distinct(), "id", "left_semi")
+
+
 def initial_state(g: PublicationGraph) -> DataFrame:
     return g.vertices.select(
         "id", "type", "degree",

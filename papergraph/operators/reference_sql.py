@@ -71,6 +71,12 @@ def _topic_ctes(topic: str) -> str:
     )
 
 
+SYMMETRIZE_EDGES = GRAPH_CTES + "SELECT src, dst FROM cites UNION ALL SELECT dst, src FROM cites"
+RANK_INFLOW = GRAPH_CTES + """
+SELECT e.dst AS id, sum(1.0::DOUBLE / u.degree) AS msg
+FROM edges e JOIN pub_v u ON e.src = u.id
+WHERE e.dst IN (SELECT id FROM pub_v) GROUP BY e.dst"""
+PAPER_METADATA = "SELECT id, authors, venue FROM papers WHERE id IS NOT NULL"
 AUTHOR_SLOTS = GRAPH_CTES + "SELECT paper_id, venue, author_id, name FROM slots"
 CITATION_VERTICES = GRAPH_CTES + "SELECT id FROM recs"
 COLLABORATION_VERTICES = GRAPH_CTES + "SELECT name, author_id AS id FROM slots WHERE name <> ''"
@@ -339,6 +345,9 @@ SELECT deg.a AS author_id, deg.d AS neighbours, coalesce(tri.t, 0) AS triangles,
 FROM deg LEFT JOIN tri ON tri.v = deg.a"""
 
 REFERENCE_SQL = {
+    "paper_metadata": PAPER_METADATA,
+    "symmetrize_edges": SYMMETRIZE_EDGES,
+    "rank_inflow": RANK_INFLOW,
     "author_slots": AUTHOR_SLOTS,
     "citation_vertices": CITATION_VERTICES,
     "collaboration_vertices": COLLABORATION_VERTICES,

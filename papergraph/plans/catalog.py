@@ -24,6 +24,16 @@ def _papers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # --- sources and graph structure -------------------------------------------------
 
+def read_papers_json(spark, data_dir):
+    from ..sources.corpus import papers_from_json_lines
+    return papers_from_json_lines(read_table(spark, data_dir, "corpus_lines"))
+
+
+def paper_metadata(spark, data_dir):
+    from ..sources.corpus import paper_metadata as typed
+    return typed(_papers(spark, data_dir))
+
+
 def author_slots(spark, data_dir):
     return graph.author_slots(_papers(spark, data_dir))
 
@@ -80,6 +90,11 @@ def paper_paper_edges(spark, data_dir):
     return graph.paper_paper_edges(_papers(spark, data_dir))
 
 
+def symmetrize_edges(spark, data_dir):
+    """The citation graph with direction dropped: every citation and its reverse."""
+    return graph.symmetrize_edges(graph.citation_edges(_papers(spark, data_dir)))
+
+
 def publication_edges(spark, data_dir):
     return graph.publication_edges(_papers(spark, data_dir))
 
@@ -121,6 +136,10 @@ def publication_graph_build(spark, data_dir):
 
 # --- ranking ---------------------------------------------------------------------
 
+def rank_inflow(spark, data_dir):
+    return ranking.rank_inflow(_papers(spark, data_dir))
+
+
 def vertex_rank(spark, data_dir):
     return ranking.vertex_rank(_papers(spark, data_dir), 1)
 

@@ -27,6 +27,18 @@ def read_papers_json(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(schema.PAPER).option("mode", "PERMISSIVE").json(path)
 
 
+def papers_from_json_lines(lines: DataFrame, column: str = "line") -> DataFrame:
+    """Parse a column of JSON Lines text into paper rows with the fixed schema.
+
+    The same parse as ``read_papers_json``, for text already in a table (a
+    delivery loaded line by line).  A line that does not parse gives a row
+    of nulls, which ``paper_metadata`` drops.
+    """
+    parsed = F.from_json(F.col(column), schema.PAPER, {"mode": "PERMISSIVE"})
+    return lines.select(parsed.alias("p")).select(
+        *[F.col("p")[f.name].alias(f.name) for f in schema.PAPER.fields])
+
+
 def paper_metadata(papers: DataFrame) -> DataFrame:
     """A typed view ``(id, authors, venue)`` of paper rows.
 

@@ -116,3 +116,27 @@ def test_repeated_records_count_once(f1):
     assert graph.publication_edges(doubled).count() == 58
     assert {r.id: r.rank for r in ranking.vertex_rank(doubled).collect()} == pytest.approx(
         {r.id: r.rank for r in ranking.vertex_rank(f1).collect()})
+
+
+def test_json_reading(spark, tmp_path):
+    # Lines made up for the test: one good record, one with fields in another order, one cut short.
+    lines = [
+        '{"id":"j1","title":"A","venue":"V","authors":[{"ids":["a1"],"name":"N"}],"outCitations":["j2"],"year":2001}',
+        '{"authors":[{"name":"M","ids":["a2"],"x":1}],"id":"j2","venue":""}',
+        '{"id":"j3","title":"cut',
+    ]
+    path = tmp_path / "papers.jsonl"
+    path.write_text("\n".join(lines) + "\n")
+    from papergraph.sources.corpus import paper_metadata, papers_from_json_lines, read_papers_json
+    from_files = read_papers_json(spark, str(path))
+    rows = {r.id: r for r in paper_metadata(from_files).collect()}
+    assert set(rows) == {"j1", "j2"}
+    assert rows["j2"].authors[0].ids == ["a2"] and rows["j2"].authors[0].name == "M"
+    text = spark.createDataFrame([(line,) for line in lines], "line string")
+    assert sorted(r.id for r in paper_metadata(papers_from_json_lines(text)).collect()) == ["j1", "j2"]
+
+
+def test_metadata_needs_authors(spark):
+    with pytest.raises(ValueError, match="authors"):
+        from papergraph.sources.corpus import paper_metadata
+        paper_metadata(spark.createDataFrame([("x", "V")], "id string, venue string"))
