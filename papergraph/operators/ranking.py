@@ -164,29 +164,40 @@ def initial_state(g: PublicationGraph) -> DataFrame:
     )
 
 
-def step(g: PublicationGraph, state: DataFrame) -> DataFrame:
-    """One synchronous step of the recurrence over ``(id, type, degree, rank, prev_rank)``."""
+def _step(g: PublicationGraph, state: DataFrame) -> tuple[DataFrame, list[DataFrame]]:
     weight = state.select(
         "id", ((F.col("rank") - F.col("prev_rank")) / F.col("degree")).alias("w")
     )
-    msg, _ = inflow(g, weight)
-    return state.join(msg, "id", "left").select(
+    msg, cached = inflow(g, weight)
+    nxt = state.join(msg, "id", "left").select(
         "id", "type", "degree",
         (F.col("rank") + F.coalesce("msg", F.lit(0.0))).alias("rank"),
         F.col("rank").alias("prev_rank"),
     )
+    return nxt, cached
+
+
+def step(g: PublicationGraph, state: DataFrame) -> DataFrame:
+    """One synchronous step of the recurrence over ``(id, type, degree, rank, prev_rank)``."""
+    return _step(g, state)[0]
 
 
 def run_steps(g: PublicationGraph, steps: int, state: DataFrame | None = None,
               start: int = 0, on_step=None) -> DataFrame:
-    """Apply ``steps - start`` steps; state is checkpointed between steps."""
+    """Apply ``steps - start`` steps.
+
+    With more than one step, each new state is checkpointed (reliable
+    storage, lineage cut) and the previous step's cached tables released.
+    """
     if steps < 1:
         raise ValueError("steps must be at least 1")
     state = initial_state(g) if state is None else state
     for k in range(start, steps):
-        state = step(g, state)
+        state, cached = _step(g, state)
         if steps > 1:
             state = cut_lineage(state)
+            for df in cached:
+                df.unpersist()
         if on_step is not None:
             on_step(k + 1, state)
     return state
@@ -300,6 +311,9 @@ def vertex_rank_resumable(papers: DataFrame, state_dir: str, steps: int = 10) ->
     if start < steps:
         for k in range(start, steps):
             current = initial_state(g) if state is None else state
-            save(k + 1, step(g, current))
+            nxt, cached = _step(g, current)
+            save(k + 1, nxt)
+            for df in cached:
+                df.unpersist()
             state = spark.read.parquet(f"{state_dir}/step={k + 1}")
     return attach_names(g, state)

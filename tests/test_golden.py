@@ -140,3 +140,11 @@ def test_metadata_needs_authors(spark):
     with pytest.raises(ValueError, match="authors"):
         from papergraph.sources.corpus import paper_metadata
         paper_metadata(spark.createDataFrame([("x", "V")], "id string, venue string"))
+
+
+def test_resumable_rank_continues_after_stop(spark, f1, tmp_path):
+    folder = str(tmp_path / "steps")
+    ranking.vertex_rank_resumable(f1, folder, steps=2).collect()  # stopped after two steps
+    resumed = {r.id: r.rank for r in ranking.vertex_rank_resumable(f1, folder, steps=3).collect()}
+    for k, v in F1_RANK_3.items():
+        assert resumed[k] == pytest.approx(v, abs=1e-6)
