@@ -37,28 +37,33 @@ from . import graph
 class PublicationGraph:
     """Inputs of rank propagation, shared by every step.
 
-    ``recs``: distinct records; ``slots``: their slot counts; ``vertices``:
-    ``(id, type, degree)`` of every publication vertex.
+    ``recs``: distinct records ``(id, venue, authors, outCitations)``;
+    ``slots``: their slot counts; ``vertices``: ``(id, type, degree)`` of
+    every publication vertex; ``titles``: ``(id, title)``, kept apart so
+    the long title strings never ride through the propagation joins.
     """
 
     recs: DataFrame
     slots: DataFrame
     vertices: DataFrame
+    titles: DataFrame
 
 
 def build(papers: DataFrame) -> PublicationGraph:
-    recs = records(papers, "title", "venue", "authors", "outCitations")
-    return build_from_records(recs)
+    recs = records(papers, "venue", "authors", "outCitations")
+    return build_from_records(recs, titles=records(papers, "title"))
 
 
-def build_from_records(recs: DataFrame) -> PublicationGraph:
+def build_from_records(recs: DataFrame, titles: DataFrame | None = None) -> PublicationGraph:
     """Degrees and vertex types of the graph over distinct records ``recs``.
 
     The records, slots and vertices are read by every branch of every step,
     so they are persisted (memory, spilling to disk) instead of being
     recomputed from the corpus each time.
     """
-    recs = recs.persist(StorageLevel.MEMORY_AND_DISK)
+    if titles is None:
+        titles = recs.select("id", "title")
+    recs = recs.select("id", "venue", "authors", "outCitations").persist(StorageLevel.MEMORY_AND_DISK)
     slots = graph.slot_counts(recs).persist(StorageLevel.MEMORY_AND_DISK)
     per_paper = recs.select(
         "id", "venue",
@@ -94,7 +99,7 @@ def build_from_records(recs: DataFrame) -> PublicationGraph:
     )
     vertices = per_id.select("id", F.explode(types).alias("type"), "degree").persist(
         StorageLevel.MEMORY_AND_DISK)
-    return PublicationGraph(recs=recs, slots=slots, vertices=vertices)
+    return PublicationGraph(recs=recs, slots=slots, vertices=vertices, titles=titles)
 
 
 def inflow(g: PublicationGraph, weight: DataFrame) -> tuple[DataFrame, list[DataFrame]]:
@@ -205,7 +210,7 @@ def run_steps(g: PublicationGraph, steps: int, state: DataFrame | None = None,
 
 def attach_names(g: PublicationGraph, scores: DataFrame) -> DataFrame:
     """Add ``name``: the title for papers, the display name for authors."""
-    paper_names = g.recs.select("id", F.col("title").alias("pname"))
+    paper_names = g.titles.select("id", F.col("title").alias("pname"))
     author_names = graph.author_names(g.slots).select("id", F.col("name").alias("aname"))
     return (
         scores.join(paper_names, "id", "left")
@@ -252,7 +257,7 @@ def top_ranked_in(g: PublicationGraph, vtype: str, n: int = 50, steps: int = 1)
     top = _top(run_steps(g, steps), vtype, n).select("id", "rank")
     order = [F.round("rank", 6).desc(), F.col("id").asc()]
     if vtype == graph.PAPER:
-        names = g.recs.select("id", F.col("title").alias("name")).join(
+        names = g.titles.select("id", F.col("title").alias("name")).join(
             F.broadcast(top.select("id")), "id", "left_semi")
     elif vtype == graph.AUTHOR:
         names = graph.author_names(
