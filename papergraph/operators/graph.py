@@ -258,7 +258,7 @@ def collaboration_degrees(papers: DataFrame) -> DataFrame:
     )
 
 
-def publication_degrees_from(recs: DataFrame, slots: DataFrame) -> DataFrame:
+def typed_degrees(recs: DataFrame, slots: DataFrame) -> DataFrame:
     """Degree of every endpoint of the publication graph, without its edges.
 
     ``recs``: distinct records ``(id, venue, authors, outCitations)``;
@@ -269,40 +269,42 @@ def publication_degrees_from(recs: DataFrame, slots: DataFrame) -> DataFrame:
     * author: 2 per slot, 2 more when the paper has a venue, and 4 per
       other-author slot on the same paper (each pair is emitted both ways
       for each of its two orders).
+
+    Output ``(id, degree, is_paper, is_author, is_venue)`` for every id with
+    degree > 0; the flags say which vertex tables the id belongs to (a cited
+    id without a record has none).
     """
     per_paper = recs.select(
-        "id",
-        "venue",
+        "id", "venue",
         F.size(slot_ids("authors")).alias("m"),
         cited_ids("outCitations").alias("cites"),
-    ).cache()
-    venue_flag = F.when(has_venue("venue"), 1).otherwise(0)
-    paper_part = per_paper.select(
-        "id",
-        (2 * venue_flag + 2 * F.col("m") + F.size("cites")).cast("long").alias("d"),
-    ).where(F.col("d") > 0)
-    cited_part = per_paper.select(
-        F.explode("cites").alias("id"), F.lit(1).cast("long").alias("d")
-    )
-    venue_part = per_paper.where(has_venue("venue")).select(
-        F.col("venue").alias("id"), (2 + 2 * F.col("m")).cast("long").alias("d")
-    )
-    author_part = slots.select(
-        F.col("author_id").alias("id"),
-        (2 + 2 * venue_flag + 4 * (F.col("m") - F.col("c"))).cast("long").alias("d"),
     )
-    return (
-        paper_part.unionByName(cited_part)
-        .unionByName(venue_part)
-        .unionByName(author_part)
-        .groupBy("id")
-        .agg(F.sum("d").alias("degree"))
+    venue_flag = F.when(has_venue("venue"), 1).otherwise(0)
+
+    def part(id_col, d, paper=0, author=0, venue=0):
+        return [id_col.alias("id"), d.cast("long").alias("d"),
+                F.lit(paper).alias("is_paper"), F.lit(author).alias("is_author"),
+                F.lit(venue).alias("is_venue")]
+
+    parts = (
+        per_paper.select(*part(F.col("id"), 2 * venue_flag + 2 * F.col("m") + F.size("cites"), paper=1))
+        .unionByName(per_paper.select(*part(F.explode("cites"), F.lit(1))))
+        .unionByName(per_paper.where(has_venue("venue")).select(
+            *part(F.col("venue"), 2 + 2 * F.col("m"), venue=1)))
+        .unionByName(slots.select(
+            *part(F.col("author_id"), 2 + 2 * venue_flag + 4 * (F.col("m") - F.col("c")), author=1)))
     )
+    return parts.groupBy("id").agg(
+        F.sum("d").alias("degree"),
+        F.max("is_paper").alias("is_paper"), F.max("is_author").alias("is_author"),
+        F.max("is_venue").alias("is_venue"),
+    ).where(F.col("degree") > 0)
 
 
 def publication_degrees(papers: DataFrame) -> DataFrame:
+    """In-degree plus out-degree of every endpoint of the publication graph."""
     recs = records(papers, "venue", "authors", "outCitations")
-    return publication_degrees_from(recs, slot_counts(recs))
+    return typed_degrees(recs, slot_counts(recs)).select("id", "degree")
 
 
 def publication_vertices(papers: DataFrame) -> DataFrame:

@@ -65,35 +65,12 @@ def build_from_records(recs: DataFrame, titles: DataFrame | None = None) -> Publ
         titles = recs.select("id", "title")
     recs = recs.select("id", "venue", "authors", "outCitations").persist(StorageLevel.MEMORY_AND_DISK)
     slots = graph.slot_counts(recs).persist(StorageLevel.MEMORY_AND_DISK)
-    per_paper = recs.select(
-        "id", "venue",
-        F.size(slot_ids("authors")).alias("m"),
-        cited_ids("outCitations").alias("cites"),
-    )
-    venue_flag = F.when(has_venue("venue"), 1).otherwise(0)
-
-    def part(id_col, d, paper=0, author=0, venue=0):
-        return [id_col.alias("id"), d.cast("long").alias("d"),
-                F.lit(paper).alias("is_paper"), F.lit(author).alias("is_author"),
-                F.lit(venue).alias("is_venue")]
-
-    parts = (
-        per_paper.select(*part(F.col("id"), 2 * venue_flag + 2 * F.col("m") + F.size("cites"), paper=1))
-        .unionByName(per_paper.select(*part(F.explode("cites"), F.lit(1))))
-        .unionByName(per_paper.where(has_venue("venue")).select(
-            *part(F.col("venue"), 2 + 2 * F.col("m"), venue=1)))
-        .unionByName(slots.select(
-            *part(F.col("author_id"), 2 + 2 * venue_flag + 4 * (F.col("m") - F.col("c")), author=1)))
-    )
-    per_id = parts.groupBy("id").agg(
-        F.sum("d").alias("degree"),
-        F.max("is_paper").alias("p"), F.max("is_author").alias("a"), F.max("is_venue").alias("v"),
-    ).where(F.col("degree") > 0)
+    per_id = graph.typed_degrees(recs, slots)
     types = F.filter(
         F.array(
-            F.when(F.col("p") == 1, F.lit(graph.PAPER)),
-            F.when(F.col("a") == 1, F.lit(graph.AUTHOR)),
-            F.when(F.col("v") == 1, F.lit(graph.VENUE)),
+            F.when(F.col("is_paper") == 1, F.lit(graph.PAPER)),
+            F.when(F.col("is_author") == 1, F.lit(graph.AUTHOR)),
+            F.when(F.col("is_venue") == 1, F.lit(graph.VENUE)),
         ),
         lambda t: t.isNotNull(),
     )
