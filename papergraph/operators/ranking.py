@@ -21,13 +21,14 @@ paper ``p``, ``S_p`` the sum of ``w`` over its slots:
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..functions.columns import cited_ids, slot_ids
+from ..functions import skew
+from ..functions.columns import cited_ids
 from ..session import cut_lineage
 from ..sources.corpus import has_venue, records
 from . import graph
@@ -47,19 +48,24 @@ class PublicationGraph:
     slots: DataFrame
     vertices: DataFrame
     titles: DataFrame
+    hot_venues: list = field(default_factory=list)
+    hot_authors: list = field(default_factory=list)
 
 
-def build(papers: DataFrame) -> PublicationGraph:
+def build(papers: DataFrame, hot_min_rows: int = skew.DEFAULT_MIN_ROWS) -> PublicationGraph:
     recs = records(papers, "venue", "authors", "outCitations")
-    return build_from_records(recs, titles=records(papers, "title"))
+    return build_from_records(recs, titles=records(papers, "title"), hot_min_rows=hot_min_rows)
 
 
-def build_from_records(recs: DataFrame, titles: DataFrame | None = None) -> PublicationGraph:
+def build_from_records(recs: DataFrame, titles: DataFrame | None = None,
+                       hot_min_rows: int = skew.DEFAULT_MIN_ROWS) -> PublicationGraph:
     """Degrees and vertex types of the graph over distinct records ``recs``.
 
     The records, slots and vertices are read by every branch of every step,
     so they are persisted (memory, spilling to disk) instead of being
-    recomputed from the corpus each time.
+    recomputed from the corpus each time.  Venues and authors holding a
+    large share of records or slots are listed once here; every step's
+    weight lookups spread those keys over many tasks.
     """
     if titles is None:
         titles = recs.select("id", "title")
@@ -76,7 +82,10 @@ def build_from_records(recs: DataFrame, titles: DataFrame | None = None) -> Publ
     )
     vertices = per_id.select("id", F.explode(types).alias("type"), "degree").persist(
         StorageLevel.MEMORY_AND_DISK)
-    return PublicationGraph(recs=recs, slots=slots, vertices=vertices, titles=titles)
+    hot_venues = skew.hot_keys(recs.where(has_venue("venue")).select("venue"), "venue", hot_min_rows)
+    hot_authors = skew.hot_keys(slots.select("author_id"), "author_id", hot_min_rows)
+    return PublicationGraph(recs=recs, slots=slots, vertices=vertices, titles=titles,
+                            hot_venues=hot_venues, hot_authors=hot_authors)
 
 
 def inflow(g: PublicationGraph, weight: DataFrame) -> tuple[DataFrame, list[DataFrame]]:
@@ -88,14 +97,16 @@ def inflow(g: PublicationGraph, weight: DataFrame) -> tuple[DataFrame, list[Data
     w = weight.groupBy("id").agg(F.sum("w").alias("w")).persist(StorageLevel.MEMORY_AND_DISK)
     wa = w.select(F.col("id").alias("author_id"), F.col("w").alias("wa"))
     slot_w = (
-        g.slots.select("paper_id", "author_id", "c").join(wa, "author_id", "left")
+        skew.salted_lookup(g.slots.select("paper_id", "author_id", "c"), wa, "author_id",
+                           g.hot_authors, spread="paper_id")
         .fillna(0.0, ["wa"]).persist(StorageLevel.MEMORY_AND_DISK)
     )
     s_p = slot_w.groupBy("paper_id").agg(F.sum("wa").alias("s"))
+    with_wp = g.recs.select("id", "venue", cited_ids("outCitations").alias("cites")).join(
+        w.select("id", F.col("w").alias("wp")), "id", "left")
     rec = (
-        g.recs.select("id", "venue", cited_ids("outCitations").alias("cites"))
-        .join(w.select("id", F.col("w").alias("wp")), "id", "left")
-        .join(w.select(F.col("id").alias("venue"), F.col("w").alias("wv")), "venue", "left")
+        skew.salted_lookup(with_wp, w.select(F.col("id").alias("venue"), F.col("w").alias("wv")), "venue",
+                           g.hot_venues, spread="id")
         .join(s_p.withColumnRenamed("paper_id", "id"), "id", "left")
         .select(
             "id", "venue", "cites",

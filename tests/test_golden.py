@@ -1,7 +1,6 @@
 """Hand-checked answers on the six-paper fixture and edge cases."""
 
 import pytest
-from pyspark.sql import functions as F
 
 from papergraph.operators import discovery, graph, leaderboards, ranking
 from papergraph.sources.schema import PAPER
@@ -148,3 +147,24 @@ def test_resumable_rank_continues_after_stop(spark, f1, tmp_path):
     resumed = {r.id: r.rank for r in ranking.vertex_rank_resumable(f1, folder, steps=3).collect()}
     for k, v in F1_RANK_3.items():
         assert resumed[k] == pytest.approx(v, abs=1e-6)
+
+
+def test_rank_with_every_key_salted(f1):
+    # A threshold of one row makes every venue and author hot, so all weight
+    # lookups take the salted path; the ranks must not change.
+    g = ranking.build(f1, hot_min_rows=1)
+    assert g.hot_venues and g.hot_authors
+    got = {r.id: r.rank for r in ranking.run_steps(g, 3).collect()}
+    for k, v in F1_RANK_3.items():
+        assert got[k] == pytest.approx(v, abs=1e-6)
+
+
+def test_salted_lookup_matches_plain_join(spark):
+    from papergraph.functions.skew import hot_keys, salted_lookup
+    big = spark.createDataFrame([(i, "hot" if i % 3 else f"k{i}") for i in range(300)], "rid int, key string")
+    table = spark.createDataFrame([("hot", 1.0), ("k0", 2.0), ("k3", 3.0)], "key string, w double")
+    hot = hot_keys(big, "key", min_rows=50)
+    assert hot == ["hot"]
+    got = sorted(tuple(r) for r in salted_lookup(big, table, "key", hot, spread="rid", buckets=4).collect())
+    want = sorted(tuple(r) for r in big.join(table, "key", "left").collect())
+    assert got == want
