@@ -82,8 +82,19 @@ def build_from_records(recs: DataFrame, titles: DataFrame | None = None,
     )
     vertices = per_id.select("id", F.explode(types).alias("type"), "degree").persist(
         StorageLevel.MEMORY_AND_DISK)
-    hot_venues = skew.hot_keys(recs.where(has_venue("venue")).select("venue"), "venue", hot_min_rows)
-    hot_authors = skew.hot_keys(slots.select("author_id"), "author_id", hot_min_rows)
+    # A venue's degree is at least twice its papers and an author's at least
+    # twice its slots, so keys at or above 2 * hot_min_rows by degree include
+    # every key holding hot_min_rows lookup rows.  At most MAX_KEYS reach the
+    # driver; any further hot key is still split by adaptive execution.
+    hot = (
+        vertices.where(F.col("type").isin(graph.VENUE, graph.AUTHOR) & (F.col("degree") >= 2 * hot_min_rows))
+        .orderBy(F.col("degree").desc(), F.col("id").asc())
+        .limit(skew.DEFAULT_MAX_KEYS)
+        .select("id", "type")
+        .collect()
+    )
+    hot_venues = [r["id"] for r in hot if r["type"] == graph.VENUE]
+    hot_authors = [r["id"] for r in hot if r["type"] == graph.AUTHOR]
     return PublicationGraph(recs=recs, slots=slots, vertices=vertices, titles=titles,
                             hot_venues=hot_venues, hot_authors=hot_authors)
 
