@@ -344,6 +344,30 @@ SELECT deg.a AS author_id, deg.d AS neighbours, coalesce(tri.t, 0) AS triangles,
        CASE WHEN deg.d >= 2 THEN coalesce(tri.t, 0) / (deg.d * (deg.d - 1) / 2) END AS clustering
 FROM deg LEFT JOIN tri ON tri.v = deg.a"""
 
+
+def _components(undirected: str, nodes: str, id_name: str) -> str:
+    """Connected components as the smallest reachable id, by recursive reachability."""
+    return GRAPH_CTES + f""",
+pa AS (SELECT DISTINCT paper_id, author_id FROM slots),
+links AS (SELECT DISTINCT src, dst FROM cites WHERE dst IN (SELECT id FROM recs) AND src <> dst),
+und AS ({undirected}),
+nodes AS ({nodes}),
+reach AS (SELECT * FROM (
+  WITH RECURSIVE r(node, comp) AS (
+    SELECT id, id FROM nodes UNION SELECT u.b, r.comp FROM r JOIN und u ON r.node = u.a)
+  SELECT * FROM r)),
+lab AS (SELECT node, min(comp) AS component FROM reach GROUP BY node),
+sizes AS (SELECT component, count(*) AS size FROM lab GROUP BY component)
+SELECT lab.node AS {id_name}, lab.component, sizes.size FROM lab JOIN sizes USING (component)"""
+
+
+COAUTHOR_COMPONENTS = _components(
+    "SELECT DISTINCT x.author_id AS a, y.author_id AS b FROM pa x JOIN pa y "
+    "ON x.paper_id = y.paper_id AND x.author_id <> y.author_id",
+    "SELECT DISTINCT author_id AS id FROM pa", "author_id")
+CITATION_WEAK_COMPONENTS = _components(
+    "SELECT src AS a, dst AS b FROM links UNION SELECT dst, src FROM links", "SELECT id FROM recs", "id")
+
 REFERENCE_SQL = {
     "paper_metadata": PAPER_METADATA,
     "symmetrize_edges": SYMMETRIZE_EDGES,
@@ -413,4 +437,6 @@ REFERENCE_SQL = {
     "corpus_quality_report": CORPUS_QUALITY_REPORT,
     "citation_reach_k_hops": CITATION_REACH_K_HOPS,
     "coauthor_triangles": COAUTHOR_TRIANGLES,
+    "coauthor_components": COAUTHOR_COMPONENTS,
+    "citation_weak_components": CITATION_WEAK_COMPONENTS,
 }
