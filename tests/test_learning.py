@@ -47,3 +47,27 @@ def test_topic_clustering_labels_every_paper(spark):
     out = learning.paper_topic_clustering(papers, k=5)
     assert out.count() == papers.select("id").distinct().count()
     assert out.select("cluster").distinct().count() <= 5
+
+
+def test_disambiguation_worked_example(spark):
+    # Bylines made up for the test.
+    from papergraph.sources.schema import PAPER
+    from tests.fixtures import _a, _p
+    rows = [
+        _p("q1", "T", "V", [_a(["a1"], "Ann Lee"), _a(["a2"], "Bo Park")], [], []),
+        _p("q2", "T", "V", [_a(["a1"], "Lee, Ann"), _a(["a3"], "Cy Ro")], [], []),
+        # two candidate ids, only a2 is a known author
+        _p("q3", "T", "V", [_a(["a2", "zz"], "Bo Park")], [], []),
+        # no id, name matches a1 by key; co-author a2 has worked with a1
+        _p("q4", "T", "V", [_a([], "ANN  LEE"), _a(["a2"], "Bo Park")], [], []),
+        # no id and an unknown name, twice: one new author for both
+        _p("q5", "T", "V", [_a([], "Dee Nu")], [], []),
+        _p("q6", "T", "V", [_a(None, "Nu, Dee")], [], []),
+    ]
+    out = {(r.paper_id, r.position): r for r in learning.author_disambiguation(
+        spark.createDataFrame(rows, PAPER)).collect()}
+    assert set(out) == {("q3", 0), ("q4", 0), ("q5", 0), ("q6", 0)}
+    assert out[("q3", 0)].author_id == "a2" and out[("q3", 0)].method == "single_candidate"
+    assert out[("q4", 0)].author_id == "a1"
+    assert out[("q5", 0)].author_id == out[("q6", 0)].author_id
+    assert out[("q5", 0)].author_id.startswith("new-") and out[("q5", 0)].method == "new_author"
