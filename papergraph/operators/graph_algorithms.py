@@ -119,35 +119,38 @@ def citation_hits(papers: DataFrame, tol: float = 1e-12, max_iter: int = 500) ->
     """Hub and authority scores (principal eigenvectors), each scaled to sum 1.
 
     Power iteration from all ones: authority = sum of citing hubs, hub = sum
-    of cited authorities, both renormalised every round.  Nodes without
-    edges score 0.
+    of cited authorities, both renormalised every round.  Each round saves
+    the raw sums once (lineage cut), takes their total from the saved copy
+    and normalises with a projection, so no join is computed twice.  Nodes
+    without edges score 0.
     """
     nodes, edges = citation_links(papers)
     links = edges.persist(StorageLevel.MEMORY_AND_DISK)
     hub = nodes.select("id", F.lit(1.0).alias("hub"))
     auth = None
-    for i in range(1, max_iter + 1):
-        a = links.join(hub.select(F.col("id").alias("src"), "hub"), "src").groupBy(
-            F.col("dst").alias("id")).agg(F.sum("hub").alias("a"))
-        a_total = a.agg(F.sum("a")).first()[0] or 0.0
+    for _ in range(max_iter):
+        a_raw = cut_lineage(
+            links.join(hub.select(F.col("id").alias("src"), "hub"), "src")
+            .groupBy(F.col("dst").alias("id")).agg(F.sum("hub").alias("a")))
+        a_total = a_raw.agg(F.sum("a")).first()[0] or 0.0
         if a_total == 0:
             break
-        a = _keep(a.select("id", (F.col("a") / a_total).alias("authority")), i)
-        h = links.join(a.select(F.col("id").alias("dst"), "authority"), "dst").groupBy(
-            F.col("src").alias("id")).agg(F.sum("authority").alias("h"))
-        h_total = h.agg(F.sum("h")).first()[0] or 0.0
-        h = _keep(h.select("id", (F.col("h") / h_total).alias("hub")), i)
+        a = a_raw.select("id", (F.col("a") / a_total).alias("authority"))
+        h_raw = cut_lineage(
+            links.join(a.select(F.col("id").alias("dst"), "authority"), "dst")
+            .groupBy(F.col("src").alias("id")).agg(F.sum("authority").alias("h")))
+        h_total = h_raw.agg(F.sum("h")).first()[0]
+        h = h_raw.select("id", (F.col("h") / h_total).alias("hub"))
+        change = None
         if auth is not None:
             change = (
                 a.join(auth.withColumnRenamed("authority", "prev"), "id", "full_outer")
                 .agg(F.sum(F.abs(F.coalesce("authority", F.lit(0.0)) - F.coalesce("prev", F.lit(0.0)))))
                 .first()[0]
             )
-            auth, hub = a, h
-            if change < tol:
-                break
-        else:
-            auth, hub = a, h
+        auth, hub = a, h
+        if change is not None and change < tol:
+            break
     result = nodes.join(hub, "id", "left")
     result = result.join(auth, "id", "left") if auth is not None else result.withColumn("authority", F.lit(None))
     return result.select(
