@@ -161,32 +161,40 @@ def citation_hits(papers: DataFrame, tol: float = 1e-12, max_iter: int = 500) ->
 
 # -------------------------------------------------------- connected components --
 
-def min_label_components(nodes: DataFrame, edges: DataFrame, max_iter: int = 100) -> DataFrame:
+def min_label_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """``(id, component)``: the smallest node id of each connected component.
 
     Labels start as the node ids.  Each round every node takes the smallest
-    label among itself and its neighbours, then jumps to its label's label
-    (pointer jumping), which shortcuts long paths.  Labels only fall and
-    stay inside the component, so at the fixed point every node carries the
-    component's smallest id.
+    label among itself and its neighbours, passes it on to the node that
+    owns its previous label, and jumps to its label's label.  Passing labels
+    to their owners joins whole label groups at once, so the rounds grow
+    with the logarithm of a chain's length.  Labels only fall and stay
+    inside the component; the loop ends when none has changed, which is when
+    every node carries the component's smallest id.
     """
-    und = edges.select("src", "dst").unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
-    und = und.persist(StorageLevel.MEMORY_AND_DISK)
-    labels = _keep(nodes.select("id", F.col("id").alias("label")), 1)
-    for i in range(1, max_iter + 1):
-        nb = und.join(labels.select(F.col("id").alias("src"), F.col("label").alias("nl")), "src").groupBy(
-            F.col("dst").alias("id")).agg(F.min("nl").alias("nl"))
-        step = labels.join(nb, "id", "left").select(
-            "id", F.least("label", F.coalesce("nl", F.col("label"))).alias("label"), F.col("label").alias("old"))
-        jumped = step.join(
-            step.select(F.col("id").alias("label"), F.col("label").alias("ll")), "label", "left"
-        ).select("id", F.least("label", F.coalesce("ll", F.col("label"))).alias("label"), "old")
-        jumped = _keep(jumped, i)
-        changed = jumped.where(F.col("label") != F.col("old")).limit(1).count()
+    both = cut_lineage(edges.select("src", "dst").unionByName(
+        edges.select(F.col("dst").alias("src"), F.col("src").alias("dst"))))
+    labels = nodes.select("id", F.col("id").alias("label"))
+    while True:
+        own = labels.select("id", F.col("label").alias("low"), F.col("label").alias("old"))
+        heard = both.join(labels.select(F.col("id").alias("src"), F.col("label").alias("low")), "src").select(
+            F.col("dst").alias("id"), "low", F.lit(None).alias("old"))
+        lowest = _lowest(own.unionByName(heard))
+        passed = lowest.where(F.col("low") < F.col("old")).select(
+            F.col("old").alias("id"), "low", F.lit(None).alias("old"))
+        step = _lowest(lowest.unionByName(passed))
+        owner = step.where(F.col("low") < F.col("id")).select(
+            F.col("id").alias("low"), F.col("low").alias("lower"))
+        jumped = cut_lineage(step.join(owner, "low", "left").select(
+            "id", F.coalesce("lower", "low").alias("label"), "old"))
         labels = jumped.drop("old")
-        if changed == 0:
-            break
-    return labels.select("id", F.col("label").alias("component"))
+        if jumped.where(F.col("label") != F.col("old")).isEmpty():
+            return labels.select("id", F.col("label").alias("component"))
+
+
+def _lowest(offers: DataFrame) -> DataFrame:
+    """Per node the lowest label offered, with its label before the round."""
+    return offers.groupBy("id").agg(F.min("low").alias("low"), F.max("old").alias("old"))
 
 
 def _with_sizes(labels: DataFrame) -> DataFrame:
