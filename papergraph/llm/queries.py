@@ -9,9 +9,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from . import simhash
+from . import secret_scan, simhash
 from .decontamination import benchmark_passages, covered_words
+from .licences import NAMES, licence_places
 from .packing import pack_sequences, token_pieces
+from .paragraph_sketch import edited_fingerprints
 from .token_counts import token_counts
 
 TOKEN_LIMIT = 2048
@@ -47,3 +49,41 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sha2(F.array_join(items, ","), 256).alias("items_sha256"),
         (F.size("spans") > 0).alias("contaminated"),
     )
+
+
+def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Secrets of every document: counts and places of the base kinds, and the places of all kinds."""
+    found = secret_scan.with_secrets(_read(spark, data_dir, "documents"))
+
+    def joined(secrets):
+        return F.array_join(F.transform(secrets, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    def of_rank(low, high):
+        return F.filter("secrets", lambda s: s["rank"].between(low, high))
+
+    counts = [F.size(of_rank(rank, rank)).cast("long").alias(f"n_{rule.kind}")
+              for rank, rule in enumerate(secret_scan.BASE_RULES)]
+    base = joined(of_rank(0, len(secret_scan.BASE_RULES) - 1))
+    return found.select("doc_id", *counts, F.sha2(base, 256).alias("base_sha256"), joined(F.col("secrets")).alias("spans"))
+
+
+def document_licences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Licences of every document: places of the four common names, and the labels of all licences found."""
+    found = licence_places(_read(spark, data_dir, "documents"))
+    names = F.array(*(F.lit(t.label) for t in NAMES))
+    base = found.withColumn("base", F.filter("places", lambda p: F.array_contains(names, p["label"])))
+
+    def labels(places):
+        return F.array_join(F.array_sort(F.array_distinct(F.col(places)["label"])), ",")
+
+    return base.select(
+        "doc_id", "n_words", F.size("base").cast("long").alias("n_base"),
+        F.array_min(F.col("base.start")).alias("first_word"), F.array_max(F.col("base.start")).alias("last_word"),
+        labels("base").alias("base_labels"), labels("places").alias("labels"),
+        F.coalesce(F.array_max(F.col("places.score")), F.lit(0.0)).alias("score"),
+    )
+
+
+def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's fingerprint, and how like it is to an edited version and to the next document."""
+    return edited_fingerprints(_read(spark, data_dir, "documents"))

@@ -31,6 +31,11 @@ def utf8(text: Column | str = "text") -> Column:
     return F.encode(F.coalesce(F.col(text) if isinstance(text, str) else text, F.lit("")), "UTF-8")
 
 
+def arrow_schema(schema: str) -> pa.Schema:
+    """The Arrow form of a schema written as ``name type, ...``."""
+    return to_arrow_schema(_parse_datatype_string(schema))
+
+
 def map_rows(df: DataFrame, schema: str, make: Callable[[], Callable]) -> DataFrame:
     """Rows made by Python from each row of ``df``, batch by batch.
 
@@ -38,7 +43,7 @@ def map_rows(df: DataFrame, schema: str, make: Callable[[], Callable]) -> DataFr
     one row's values and yields tuples in the order of ``schema``.  At most
     ``FLUSH`` result rows are held at a time, so one row may yield many.
     """
-    arrow = to_arrow_schema(_parse_datatype_string(schema))
+    arrow = arrow_schema(schema)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         row_function = make()
