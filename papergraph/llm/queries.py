@@ -13,8 +13,10 @@ from . import secret_scan, simhash
 from .decontamination import benchmark_passages, covered_words
 from .licences import NAMES, licence_places
 from .packing import pack_sequences, token_pieces
+from .page_text import page_texts
 from .paragraph_sketch import edited_fingerprints
 from .token_counts import token_counts
+from .toxicity import fit_severity, toxic_severity
 
 TOKEN_LIMIT = 2048
 
@@ -87,3 +89,16 @@ def document_licences(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's fingerprint, and how like it is to an edited version and to the next document."""
     return edited_fingerprints(_read(spark, data_dir, "documents"))
+
+
+def page_main_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every web page's main text."""
+    pages = _read(spark, data_dir, "pages")
+    texts = page_texts(pages.select(F.struct("page_id", "url").alias("page"), "html"), key="page")
+    return texts.select("page.page_id", "page.url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
+def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Expected severity of every document, from a model fitted on the labelled ones."""
+    docs = _read(spark, data_dir, "documents")
+    return toxic_severity(docs, fit_severity(docs, _read(spark, data_dir, "labels")))

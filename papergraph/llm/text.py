@@ -66,3 +66,38 @@ FLUSH = 4096
 def _batch(rows: list[tuple], schema: pa.Schema) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays(
         [pa.array(values, type=field.type) for values, field in zip(zip(*rows), schema)], schema=schema)
+
+
+def map_counts(df: DataFrame, make: Callable[[], Callable]) -> DataFrame:
+    """``(name, yes, no)``: how often each name was counted either way over all rows of ``df``.
+
+    ``make()`` returns a function that takes one row's values and yields
+    ``(name, yes, no)``.  Counts are summed in each task before the shuffle;
+    a task passes on what it has whenever it holds ``HELD_NAMES`` names.
+    """
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        count, counts = make(), {}
+
+        def summed():
+            return pa.RecordBatch.from_arrays(
+                [pa.array(list(counts)), *(pa.array([c[i] for c in counts.values()], pa.int64()) for i in (0, 1))],
+                ["name", "yes", "no"])
+
+        for batch in batches:
+            for row in zip(*(c.to_pylist() for c in batch.columns)):
+                for name, yes, no in count(*row):
+                    held = counts.setdefault(name, [0, 0])
+                    held[0] += yes
+                    held[1] += no
+                if len(counts) >= HELD_NAMES:
+                    yield summed()
+                    counts.clear()
+        if counts:
+            yield summed()
+
+    return df.mapInArrow(run, "name string, yes long, no long").groupBy("name").agg(
+        F.sum("yes").alias("yes"), F.sum("no").alias("no"))
+
+
+HELD_NAMES = 200_000
