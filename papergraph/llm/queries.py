@@ -15,6 +15,7 @@ from .licences import NAMES, licence_places
 from .packing import pack_sequences, token_pieces
 from .page_text import page_texts
 from .paragraph_sketch import edited_fingerprints
+from .surrogates import with_surrogates
 from .token_counts import token_counts
 from .toxicity import fit_severity, toxic_severity
 
@@ -102,3 +103,9 @@ def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Expected severity of every document, from a model fitted on the labelled ones."""
     docs = _read(spark, data_dir, "documents")
     return toxic_severity(docs, fit_severity(docs, _read(spark, data_dir, "labels")))
+
+
+def document_surrogates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document with its personal data replaced, under the key in ``spark.papergraph.surrogateKey``."""
+    secret = spark.conf.get("spark.papergraph.surrogateKey", "papergraph")
+    return with_surrogates(_read(spark, data_dir, "documents"), secret)

@@ -38,10 +38,11 @@ _SHRINK = 1e-4
 
 
 class Severity(NamedTuple):
-    """A fitted model: a weight per feature and an ascending threshold per grade."""
+    """A fitted model: a weight per feature, an ascending threshold per grade, and the least score of a toxic text."""
 
     weights: dict[str, float]
     thresholds: np.ndarray
+    toxic_score: float
 
     def chances(self, score: np.ndarray | float) -> np.ndarray:
         """``P(severity >= g)`` for each grade from 1."""
@@ -90,7 +91,7 @@ def fit_severity(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text:
         (rate * F.log(rate / other_rate)).desc(), "name").limit(FEATURES)
     names = [r["name"] for r in best.collect()]
     if not names:
-        return Severity({}, np.full(GRADES, 20.0))
+        return Severity({}, np.full(GRADES, 20.0), np.inf)
     number = {name: i for i, name in enumerate(names)}
 
     def present():
@@ -100,7 +101,17 @@ def fit_severity(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text:
     rows = map_rows(sample, "toxic boolean, features array<int>", present).collect()
     grades = severity_grades([r["toxic"] for r in rows], [len(r["features"]) for r in rows])
     weights, thresholds = fit_ordinal([r["features"] for r in rows], grades, len(names))
-    return Severity(dict(zip(names, weights.tolist())), thresholds)
+    scores = np.array([weights[r["features"]].sum() for r in rows])
+    return Severity(dict(zip(names, weights.tolist())), thresholds, best_cut(scores, grades > 0))
+
+
+def best_cut(scores: np.ndarray, toxic: np.ndarray) -> float:
+    """The score that parts toxic texts from others with the fewest errors, halfway between two texts' scores."""
+    levels, level = np.unique(scores, return_inverse=True)
+    gain = np.bincount(level, np.where(toxic, 1, -1), len(levels))
+    best = int(np.argmax(np.append(np.cumsum(gain[::-1])[::-1], 0)))
+    edges = np.concatenate([[-np.inf], (levels[1:] + levels[:-1]) / 2, [np.inf]])
+    return float(edges[best])
 
 
 def severity_grades(toxic: list[bool], held: list[int]) -> np.ndarray:
@@ -144,10 +155,10 @@ def fit_ordinal(rows: list[list[int]], grades: np.ndarray, n_features: int) -> t
 def toxic_severity(docs: DataFrame, model: Severity, key: str = "doc_id", text: str = "text") -> DataFrame:
     """``(key, expected_severity, grade, toxic)`` per row of ``docs``.
 
-    The expected severity is the sum of the chances to reach each grade;
-    the grade is the highest one reached with a chance of one half or more,
-    and a text with grade 1 or more is toxic.  Null and empty texts have no
-    features.
+    The expected severity is the sum of the chances to reach each grade.  A
+    text is toxic from the score that parts the training texts best; its
+    grade is then the highest one reached with a chance of one half or more,
+    1 at least.  Null and empty texts have no features.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
@@ -156,9 +167,10 @@ def toxic_severity(docs: DataFrame, model: Severity, key: str = "doc_id", text:
         by_word = _among(model.weights)
 
         def row(doc, body):
-            chances = model.chances(sum(model.weights[f] for f in sorted(_known(body, by_word))))
-            grade = int((chances >= 0.5).sum())
-            yield doc, float(chances.sum()), grade, grade > 0
+            score = sum(model.weights[f] for f in sorted(_known(body, by_word)))
+            chances = model.chances(score)
+            toxic = score >= model.toxic_score
+            yield doc, float(chances.sum()), max(1, int((chances >= 0.5).sum())) if toxic else 0, toxic
         return row
 
     kind = docs.schema[key].dataType.simpleString()
