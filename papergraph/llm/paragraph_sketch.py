@@ -31,6 +31,8 @@ _BREAK = re.compile(r"[\n\r]+|[.!?]+(?=\s)")
 #: Cells of a fingerprint in each of its three rows.
 FINGERPRINT_CELLS = 4
 _ROWS = 3
+_ROW = np.arange(_ROWS)[:, None]
+_SHIFTS = np.uint64(20) * _ROW.astype(np.uint64)  # each row picks its cell by other bits of the digest
 _CHECK = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -53,22 +55,15 @@ class Table:
         self.count = np.zeros(_ROWS * cells, np.int64)
         self.digest = np.zeros(_ROWS * cells, np.uint64)
         self.check = np.zeros(_ROWS * cells, np.uint64)
-        self._put(digests, np.ones(len(digests), np.int64))
-
-    def _put(self, digests: np.ndarray, times: np.ndarray) -> None:
-        where = np.concatenate([
-            (digests >> np.uint64(20 * row) & np.uint64(self.cells - 1)).astype(np.int64) + row * self.cells
-            for row in range(_ROWS)])
-        np.add.at(self.count, where, np.tile(times, _ROWS))
-        np.bitwise_xor.at(self.digest, where, np.tile(digests, _ROWS))
-        np.bitwise_xor.at(self.check, where, np.tile(_checks(digests), _ROWS))
-
-    def minus(self, other: Table) -> Table:
-        left = Table(np.empty(0, np.uint64), self.cells)
-        left.count = self.count - other.count
-        left.digest = self.digest ^ other.digest
-        left.check = self.check ^ other.check
-        return left
+        self.put(digests, 1)
+
+    def put(self, digests: np.ndarray, times: np.ndarray | int) -> None:
+        """Add each digest ``times`` times; -1 takes it out."""
+        cell = ((digests >> _SHIFTS & np.uint64(self.cells - 1)).view(np.int64) + _ROW * self.cells).ravel()
+        checks = _checks(digests)
+        np.add.at(self.count, cell, np.concatenate([times] * _ROWS) if np.ndim(times) else times)
+        np.bitwise_xor.at(self.digest, cell, np.concatenate([digests] * _ROWS))
+        np.bitwise_xor.at(self.check, cell, np.concatenate([checks] * _ROWS))
 
     def peel(self) -> tuple[np.ndarray, np.ndarray] | None:
         """Digests with a positive and with a negative count, or None if some can't be recovered."""
@@ -81,7 +76,7 @@ class Table:
             times = self.count[single][first]
             gained.append(digests[times > 0])
             lost.append(digests[times < 0])
-            self._put(digests, -times)
+            self.put(digests, -times)
         if self.count.any() or self.digest.any():
             return None
         none = [np.empty(0, np.uint64)]
@@ -104,7 +99,9 @@ def difference(old: np.ndarray, new: np.ndarray) -> tuple[np.ndarray, np.ndarray
     """``(removed, added)`` paragraph digests, from tables that grow until they can be peeled."""
     cells = 1 << max(2, (len(old) + len(new)).bit_length() - 2)
     while True:
-        found = Table(old, cells).minus(Table(new, cells)).peel()
+        table = Table(old, cells)
+        table.put(new, -1)
+        found = table.peel()
         if found is not None:
             return found
         cells *= 2
@@ -122,11 +119,14 @@ _COLUMNS = ("n_chars long, edited_sha256 string, fingerprint string, edited_fing
             "near_edited double, near_next double, n_paragraphs long")
 
 
-def _compare(text: str, after: str) -> tuple:
-    """Fingerprints of a text and of its edit, whose second half is the start of the text after it."""
+def _compare(text: str, own: np.ndarray, after: str, following: np.ndarray) -> tuple:
+    """Fingerprints of a text and of its edit, whose second half is the start of the text after it.
+
+    ``own`` and ``following`` are the paragraph digests of the two texts.
+    """
     half = len(text) // 2
     edited = text[:len(text) - half] + after[:half]
-    own, changed, following = map(paragraph_digests, (text, edited, after))
+    changed = paragraph_digests(edited)
     return (len(text), sha256(edited.encode()).hexdigest(), Table(own, FINGERPRINT_CELLS).text(),
             Table(changed, FINGERPRINT_CELLS).text(), likeness(own, changed), likeness(own, following), len(own))
 
@@ -151,9 +151,10 @@ def edited_fingerprints(docs: DataFrame, key: str = "doc_id", text: str = "text"
         held = []
 
         def row(doc, body):
+            digests = paragraph_digests(body)
             if held:
-                yield held[0], *_compare(held[1], body)
-            held[:] = doc, body
+                yield held[0], *_compare(*held[1:], body, digests)
+            held[:] = doc, body, digests
         return row
 
     edge_columns = f"task int, first string, key {kind}, text string"
@@ -176,5 +177,6 @@ def edited_fingerprints(docs: DataFrame, key: str = "doc_id", text: str = "text"
         F.lead("first").over(in_order),
         F.first("first").over(in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)))
     outer = map_rows(edges.select("key", "text", following.alias("after")), f"key {kind}, {_COLUMNS}",
-                     lambda: lambda doc, body, after: [(doc, *_compare(body, after))])
+                     lambda: lambda doc, body, after: [
+                         (doc, *_compare(body, paragraph_digests(body), after, paragraph_digests(after)))])
     return inner.unionByName(outer).withColumnRenamed("key", key)
