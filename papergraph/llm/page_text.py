@@ -4,9 +4,8 @@ Words score positive and tags negative, so the best part is long on prose
 and short on markup; one linear scan finds it.  The weights come from pages
 that label their own content with an ``article`` or ``main`` element: how
 many words and tags of each kind of surrounding stand inside it and
-outside.  A word inside a surrounding that is mostly outside, such as a
-menu or an advert, counts against a part, and is left out where the best
-part contains it.
+outside.  Text in a surrounding that is mostly outside, such as a menu or an
+advert, scores like a tag, and is left out where the best part contains it.
 """
 
 from __future__ import annotations
@@ -105,7 +104,9 @@ def _label_counts(html: str) -> Iterator[tuple[str, int, int]]:
         if piece.text is None:
             yield f"<{piece.tag}>", int(inside), int(not inside)
         elif n := len(piece.text.split()):
-            for name in set(piece.around):
+            # What stands in an advert or a form tells about that, not about the article around it.
+            first = next((i for i, name in enumerate(piece.around) if is_aside(name)), 0)
+            for name in set(piece.around[first:]):
                 yield name, n * inside, n * (not inside)
 
 
@@ -137,7 +138,7 @@ def main_text(html: str, weights: dict[str, float]) -> str:
             weight = known.get(piece.around)
             if weight is None:
                 weight = known[piece.around] = _word_weight(piece.around, weights)
-            score = weight * len(piece.text.split())
+            score = weight * len(piece.text.split()) if weight > 0 else -_TAG
             keep.append(weight > 0)
         if total <= 0:
             total, begin = 0.0, at

@@ -123,7 +123,8 @@ def _links(distinct: DataFrame, max_bits: int) -> DataFrame:
 
     def make():
         def row(*blobs):
-            a, ids_a, b, ids_b = (np.frombuffer(blob, np.int64) for blob in blobs)
+            a, b = (np.frombuffer(blob, np.uint64) for blob in blobs[::2])
+            ids_a, ids_b = (np.frombuffer(blob, np.int64) for blob in blobs[1::2])
             yield from compare_tiles(a, ids_a, b, ids_b, max_bits)
         return row
 
@@ -163,7 +164,10 @@ def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def compare_tiles(a: np.ndarray, ids_a: np.ndarray, b: np.ndarray, ids_b: np.ndarray,
                   max_bits: int) -> Iterator[tuple[int, int]]:
-    """A spanning set of links between two tiles: each linked key with the smallest key of its group here."""
+    """A spanning set of links between two tiles: each linked key with the smallest key of its group here.
+
+    ``a`` and ``b`` are unsigned: numpy counts the bits of a signed number's absolute value.
+    """
     ids = np.concatenate([ids_a, ids_b])
     tree = np.empty((2, 0), np.int64)
     for start in range(0, len(a), _SLICE):
