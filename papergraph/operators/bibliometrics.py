@@ -222,3 +222,40 @@ def venue_author_overlap(papers: DataFrame, min_authors: int = 20) -> DataFrame:
         F.col("together").alias("shared"),
         (F.col("together") / (F.col("size_a") + F.col("size_b") - F.col("together"))).alias("jaccard"),
     )
+
+
+def venue_impact_factor(papers: DataFrame) -> DataFrame:
+    """``(venue, year, items, citations, impact)``: the two-year impact factor.
+
+    ``items`` are a venue's papers of the two years before, ``citations`` what
+    the corpus's papers of the year cite of them.  Citations are counted per
+    (cited paper, year) before they meet the venues.
+    """
+    recs = records(papers, "venue", "year", "outCitations").where(F.col("year").isNotNull())
+    cited = recs.select("year", F.explode(cited_ids("outCitations")).alias("id")).groupBy("id", "year").agg(
+        F.count(F.lit(1)).alias("citations"))
+    published = recs.where(has_venue("venue")).select("id", "venue", F.col("year").alias("published"))
+    years = recs.select("year").distinct()
+    items = published.groupBy("venue", "published").agg(F.count(F.lit(1)).alias("items")).select(
+        "venue", F.explode(F.array(F.col("published") + 1, F.col("published") + 2)).alias("year"), "items"
+    ).groupBy("venue", "year").agg(F.sum("items").alias("items")).join(years, "year")
+    received = published.join(cited, "id").where(
+        F.col("year").between(F.col("published") + 1, F.col("published") + 2)
+    ).groupBy("venue", "year").agg(F.sum("citations").alias("citations"))
+    citations = F.coalesce("citations", F.lit(0))
+    return items.join(received, ["venue", "year"], "left").select(
+        "venue", "year", "items", citations.alias("citations"), (citations / F.col("items")).alias("impact"))
+
+
+def topic_citation_flow(papers: DataFrame) -> DataFrame:
+    """``(citing_topic, cited_topic, citations)``: how often papers of one topic cite papers of another.
+
+    Citations are first summed per (citing topic, cited paper), so a
+    much-cited paper's topics are joined once per citing topic.
+    """
+    recs = records(papers, "topics", "outCitations")
+    topics = F.array_compact(F.array_distinct("topics"))
+    by_topic = recs.select(F.explode(topics).alias("citing_topic"), cited_ids("outCitations").alias("ids")).select(
+        "citing_topic", F.explode("ids").alias("id")).groupBy("citing_topic", "id").agg(F.count(F.lit(1)).alias("n"))
+    return by_topic.join(recs.select("id", F.explode(topics).alias("cited_topic")), "id").groupBy(
+        "citing_topic", "cited_topic").agg(F.sum("n").alias("citations"))

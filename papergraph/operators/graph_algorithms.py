@@ -16,6 +16,8 @@ once from distinct byline sets.
 
 from __future__ import annotations
 
+from itertools import count
+
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -75,8 +77,7 @@ def both_ways(edges: DataFrame) -> DataFrame:
 
 # ------------------------------------------------------------------ PageRank --
 
-def citation_pagerank(papers: DataFrame, damping: float = 0.85, tol: float = 1e-9,
-                      max_iter: int = 200) -> DataFrame:
+def citation_pagerank(papers: DataFrame, damping: float = 0.85, tol: float = 1e-5) -> DataFrame:
     """Damped PageRank over distinct citations between records; scores sum to 1.
 
     Rank of nodes without out-links is spread evenly over all nodes.  Stops
@@ -91,7 +92,7 @@ def citation_pagerank(papers: DataFrame, damping: float = 0.85, tol: float = 1e-
         "id", F.coalesce("out", F.lit(0)).alias("out"), F.lit(1.0 / n).alias("pr")), 0)
     links = edges.persist(StorageLevel.MEMORY_AND_DISK)
     dangling = state.where(F.col("out") == 0).agg(F.sum("pr")).first()[0] or 0.0
-    for i in range(1, max_iter + 1):
+    for i in count(1):
         base = (1 - damping) / n + damping * dangling / n
         contrib = (
             links.join(state.where(F.col("out") > 0).select(
@@ -115,7 +116,7 @@ def citation_pagerank(papers: DataFrame, damping: float = 0.85, tol: float = 1e-
 
 # ---------------------------------------------------------------------- HITS --
 
-def citation_hits(papers: DataFrame, tol: float = 1e-12, max_iter: int = 500) -> DataFrame:
+def citation_hits(papers: DataFrame, tol: float = 1e-7) -> DataFrame:
     """Hub and authority scores (principal eigenvectors), each scaled to sum 1.
 
     Power iteration from all ones: authority = sum of citing hubs, hub = sum
@@ -123,12 +124,16 @@ def citation_hits(papers: DataFrame, tol: float = 1e-12, max_iter: int = 500) ->
     the raw sums once (lineage cut), takes their total from the saved copy
     and normalises with a projection, so no join is computed twice.  Nodes
     without edges score 0.
+
+    The changes of successive rounds shrink by a nearly constant factor, so
+    their sum over all later rounds estimates the error that is left.  The
+    loop ends when that is below ``tol``, however many rounds it takes.
     """
     nodes, edges = citation_links(papers)
     links = edges.persist(StorageLevel.MEMORY_AND_DISK)
     hub = nodes.select("id", F.lit(1.0).alias("hub"))
-    auth = None
-    for _ in range(max_iter):
+    auth, before = None, None
+    while True:
         a_raw = cut_lineage(
             links.join(hub.select(F.col("id").alias("src"), "hub"), "src")
             .groupBy(F.col("dst").alias("id")).agg(F.sum("hub").alias("a")))
@@ -149,8 +154,11 @@ def citation_hits(papers: DataFrame, tol: float = 1e-12, max_iter: int = 500) ->
                 .first()[0]
             )
         auth, hub = a, h
-        if change is not None and change < tol:
-            break
+        if change is not None:
+            left = change / (1 - change / before) if before and change < before else None
+            if change < 1e-15 or left is not None and left * change / before < tol:
+                break
+            before = change
     result = nodes.join(hub, "id", "left")
     result = result.join(auth, "id", "left") if auth is not None else result.withColumn("authority", F.lit(None))
     return result.select(
@@ -310,7 +318,7 @@ def _h_index_of_neighbours(und: DataFrame, est: DataFrame) -> DataFrame:
     )
 
 
-def coauthor_kcore(papers: DataFrame, max_iter: int = 200) -> DataFrame:
+def coauthor_kcore(papers: DataFrame) -> DataFrame:
     """Core number of every author in the simple co-author graph.
 
     Starts from each node's degree and repeatedly replaces it by the
@@ -323,7 +331,7 @@ def coauthor_kcore(papers: DataFrame, max_iter: int = 200) -> DataFrame:
     authors = paper_authors(papers).select(F.col("author_id").alias("id")).distinct()
     deg = und.groupBy(F.col("src").alias("id")).agg(F.count(F.lit(1)).alias("core"))
     est = _keep(deg, 1)
-    for i in range(1, max_iter + 1):
+    for i in count(1):
         h = _h_index_of_neighbours(und, est)
         nxt = est.join(h, "id", "left").select(
             "id", F.least("core", F.coalesce("h", F.lit(0))).alias("core"), F.col("core").alias("old"))

@@ -88,7 +88,7 @@ def field_classifier(papers: DataFrame, labels: DataFrame, num_features: int = 1
     test = labelled.where(F.col("held_out"))
     indexer = StringIndexer(inputCol="field", outputCol="label", handleInvalid="keep")
     pipeline = Pipeline(stages=[
-        RegexTokenizer(inputCol="text", outputCol="words", pattern=TOKEN_PATTERN, minTokenLength=2),
+        RegexTokenizer(inputCol="text", outputCol="words", pattern=TOKEN_PATTERN, minTokenLength=1),
         HashingTF(inputCol="words", outputCol="tf", numFeatures=num_features),
         indexer,
         NaiveBayes(featuresCol="tf", labelCol="label", modelType="multinomial", smoothing=0.1),
@@ -175,7 +175,8 @@ def author_disambiguation(papers: DataFrame) -> DataFrame:
     one point for a matching name key and one per co-author of the paper it
     has worked with before; the best score wins, ties to the smallest id.
     An element without candidates gets a new id derived from its name key,
-    so repeated unknown names map to one new author.  Output:
+    so repeated unknown names map to one new author; without a name it is a
+    new author of its own.  Output:
     ``(paper_id, position, name, author_id, method)``.
     """
     recs = records(papers, "authors").persist(StorageLevel.MEMORY_AND_DISK)
@@ -209,7 +210,9 @@ def author_disambiguation(papers: DataFrame) -> DataFrame:
         F.min_by("author_id", F.struct(-F.col("score"), F.col("author_id"))).alias("author_id"),
         F.max("score").alias("score"), F.count(F.lit(1)).alias("n"))
     chosen = unresolved.join(best, ["paper_id", "position"], "left")
-    new_id = F.concat(F.lit("new-"), F.lower(F.hex(F.xxhash64(F.coalesce("key", F.lit(""))))))
+    # Without a name there is nothing to tell two people are the same, so each such element is its own author.
+    identity = F.when(F.length("key") > 0, F.xxhash64("key")).otherwise(F.xxhash64("paper_id", "position"))
+    new_id = F.concat(F.lit("new-"), F.lower(F.hex(identity)))
     return chosen.select(
         "paper_id", "position", "name",
         F.coalesce("author_id", new_id).alias("author_id"),
@@ -229,7 +232,7 @@ def paper_topic_clustering(papers: DataFrame, k: int = 20, seed: int = 7) -> Dat
         F.lower(F.concat_ws(" ", F.coalesce("title", F.lit("")), F.coalesce("paperAbstract", F.lit("")))).alias("text"),
     )
     pipeline = Pipeline(stages=[
-        RegexTokenizer(inputCol="text", outputCol="words", pattern=TOKEN_PATTERN, minTokenLength=2),
+        RegexTokenizer(inputCol="text", outputCol="words", pattern=TOKEN_PATTERN, minTokenLength=1),
         HashingTF(inputCol="words", outputCol="tf", numFeatures=1 << 16),
         IDF(inputCol="tf", outputCol="tfidf"),
         Normalizer(inputCol="tfidf", outputCol="features"),

@@ -296,7 +296,8 @@ def _step_dirs(spark, state_dir: str) -> list[int]:
 
 def vertex_rank_resumable(papers: DataFrame, state_dir: str, steps: int = 10) -> DataFrame:
     """``steps`` rank steps that survive a stop: each finished step is written to
-    ``state_dir/step=<k>``; a rerun resumes from the last finished step.
+    ``state_dir/step=<k>``; a rerun resumes from the last finished step.  The
+    named ranks are written to ``state_dir/ranks-after=<steps>``.
 
     A step folder counts as finished only when Spark's commit marker
     (``_SUCCESS``) is present, so a step cut off mid-write is recomputed.
@@ -320,4 +321,6 @@ def vertex_rank_resumable(papers: DataFrame, state_dir: str, steps: int = 10) ->
             for df in cached:
                 df.unpersist()
             state = spark.read.parquet(f"{state_dir}/step={k + 1}")
-    return attach_names(g, state)
+    final = f"{state_dir}/ranks-after={steps}"
+    attach_names(g, state).write.mode("overwrite").parquet(final)
+    return spark.read.parquet(final)

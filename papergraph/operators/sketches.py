@@ -1,8 +1,7 @@
 """Approximate answers with stated error: distinct counts, quantiles, similar pairs.
 
-* Distinct authors per venue use HyperLogLog++ (``approx_count_distinct``,
-  1% relative standard error); venues whose estimate is small are then
-  counted exactly, which is cheap because they hold few slots.
+* Distinct authors per venue use Theta sketches, which are exact for small
+  venues.
 * Citation quantiles per venue use ``percentile_approx`` with a rank error
   of at most 1/10000 of the venue's paper count.
 * Similar venue pairs and near-duplicate titles use MinHash signatures with
@@ -16,29 +15,22 @@ from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ..functions.columns import normalized_title
+from ..functions.columns import normalized_title, slot_ids
 from ..sources.corpus import has_venue, records
 from .bibliometrics import paper_citations, venue_authors
 
-EXACT_BELOW = 1000
+def approx_distinct_authors_per_venue(papers: DataFrame, log_entries: int = 15) -> DataFrame:
+    """``(venue, authors)``: estimated distinct author ids per venue.
 
-
-def approx_distinct_authors_per_venue(papers: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """``(venue, authors)``: estimated distinct author ids per venue, exact when small."""
+    A Theta sketch keeps the smallest ``2 ** log_entries`` hashes.  It counts
+    exactly up to that many authors; beyond, its relative standard error is
+    ``2 ** (-log_entries / 2)``, about 0.6%.
+    """
     recs = records(papers, "venue", "authors").where(has_venue("venue"))
-    slots = recs.select("venue", F.explode(F.transform("authors", lambda a: F.when(F.size(a["ids"]) == 1, F.get(a["ids"], 0)))).alias("author_id")).where(
-        F.col("author_id").isNotNull()).persist(StorageLevel.MEMORY_AND_DISK)
-    est = slots.groupBy("venue").agg(F.approx_count_distinct("author_id", rsd).alias("est"))
-    all_venues = recs.select("venue").distinct()
-    small = est.where(F.col("est") < EXACT_BELOW).select("venue")
-    exact = (
-        slots.join(small, "venue", "left_semi").distinct()
-        .groupBy("venue").agg(F.count(F.lit(1)).alias("exact"))
-    )
-    return (
-        all_venues.join(est, "venue", "left").join(exact, "venue", "left")
-        .select("venue", F.coalesce("exact", "est", F.lit(0)).cast("long").alias("authors"))
-    )
+    slots = recs.select("venue", F.explode_outer(slot_ids("authors")).alias("author_id"))
+    return slots.groupBy("venue").agg(
+        F.coalesce(F.theta_sketch_estimate(F.theta_sketch_agg("author_id", log_entries)), F.lit(0))
+        .cast("long").alias("authors"))
 
 
 def approx_citation_quantiles(papers: DataFrame, accuracy: int = 10000) -> DataFrame:

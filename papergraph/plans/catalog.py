@@ -294,6 +294,14 @@ def author_top_venues(spark, data_dir):
     return profiles.author_top_venues(_papers(spark, data_dir))
 
 
+def venue_impact_factor(spark, data_dir):
+    return bib.venue_impact_factor(_papers(spark, data_dir))
+
+
+def topic_citation_flow(spark, data_dir):
+    return bib.topic_citation_flow(_papers(spark, data_dir))
+
+
 # --- ingest, revisions and streams -----------------------------------------------------
 
 def ingest_corpus_lines(spark, data_dir):
@@ -303,10 +311,11 @@ def ingest_corpus_lines(spark, data_dir):
     return spark.read.parquet(f"{out}/papers")
 
 
-def merge_paper_revisions(spark, data_dir):
+def merge_paper_revisions(spark, data_dir, job_dir=None):
+    """Pass the same ``job_dir`` again to apply only what arrived since; by default a run starts afresh."""
     from ..sources.revisions import run_merge_job
     return run_merge_job(spark, _papers(spark, data_dir), read_table(spark, data_dir, "paper_revisions"),
-                         fresh_dir(spark, "merged-papers"))
+                         job_dir or fresh_dir(spark, "merged-papers"))
 
 
 def refresh_ranks_after_revisions(spark, data_dir):
@@ -434,8 +443,9 @@ def near_duplicate_titles(spark, data_dir):
     return run(_papers(spark, data_dir))
 
 
-def vertex_rank_resumable(spark, data_dir):
-    return ranking.vertex_rank_resumable(_papers(spark, data_dir), fresh_dir(spark, "rank-steps"), 10)
+def vertex_rank_resumable(spark, data_dir, job_dir=None):
+    """Pass the ``job_dir`` of a stopped run to go on from its last finished step."""
+    return ranking.vertex_rank_resumable(_papers(spark, data_dir), job_dir or fresh_dir(spark, "rank-steps"), 10)
 
 
 # --- learning ------------------------------------------------------------------------------

@@ -36,13 +36,21 @@ def _count(spark: SparkSession, path: str) -> int:
     return _read(spark, path).count()
 
 
+def _built(spark: SparkSession, out_dir: str, vertices: str, edges: str) -> BuildResult:
+    """Count the written tables and write the counts as ``out_dir/counts``."""
+    result = BuildResult(vertices, edges, _count(spark, vertices), _count(spark, edges))
+    counts = [("vertices", result.vertices), ("edges", result.edges)]
+    _write(spark.createDataFrame(counts, "part string, rows long").coalesce(1), f"{out_dir}/counts")
+    return result
+
+
 def build_citation_graph(papers: DataFrame, out_dir: str) -> BuildResult:
     """Write the citation graph: vertices ``(id)`` and edges ``(src, dst)``."""
     spark = papers.sparkSession
     v, e = f"{out_dir}/vertices", f"{out_dir}/edges"
     _write(graph.citation_vertices(papers), v)
     _write(graph.citation_edges(papers), e)
-    return BuildResult(v, e, _count(spark, v), _count(spark, e))
+    return _built(spark, out_dir, v, e)
 
 
 def build_collaboration_graph(papers: DataFrame, out_dir: str) -> BuildResult:
@@ -51,7 +59,7 @@ def build_collaboration_graph(papers: DataFrame, out_dir: str) -> BuildResult:
     v, e = f"{out_dir}/vertices", f"{out_dir}/edges"
     _write(graph.collaboration_vertices(papers), v)
     _write(graph.collaboration_edges(papers), e)
-    return BuildResult(v, e, _count(spark, v), _count(spark, e))
+    return _built(spark, out_dir, v, e)
 
 
 def build_publication_graph(papers: DataFrame, out_dir: str) -> BuildResult:
@@ -70,7 +78,7 @@ def build_publication_graph(papers: DataFrame, out_dir: str) -> BuildResult:
         "id", "type", "degree", F.lit(None).cast("double").alias("rank"),
         F.lit(None).cast("double").alias("prev_rank"))).drop("rank", "prev_rank"), v)
     _write(graph.publication_edges(recs), e)
-    return BuildResult(v, e, _count(spark, v), _count(spark, e))
+    return _built(spark, out_dir, v, e)
 
 
 REPORT_BOARDS = ("paper_rank", "author_rank", "venue_rank", "most_cited_papers",

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import os
-import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,12 +11,12 @@ def storage_root(spark: SparkSession) -> str:
     """Return the shared folder the cluster names in ``spark.checkpoint.dir``.
 
     Job outputs and lineage cuts go there so that every executor can reach
-    them.  Only when nothing is configured (a laptop or a test) is a private
-    folder created and registered as the checkpoint directory.
+    them.  Where nothing is configured, a new folder in the warehouse, which
+    executors share too, becomes the checkpoint directory.
     """
     root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
-        root = tempfile.mkdtemp(prefix="papergraph-")
+        root = f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/papergraph-{uuid.uuid4().hex[:12]}"
         spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")
 
@@ -38,10 +36,6 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def table_path(base: str, name: str) -> str:
-    return os.path.join(base, name) if "://" not in base else f"{base.rstrip('/')}/{name}"
-
-
 # Starting settings for a large cluster (about 100 TB of corpus).  Adaptive
 # execution sizes the shuffles at run time: it coalesces small partitions to
 # the advisory size, splits skewed join partitions (a venue holding a tenth

@@ -91,21 +91,14 @@ def merge_paper_revisions(papers: DataFrame, revisions: DataFrame) -> DataFrame:
 def run_merge_job(spark: SparkSession, papers: DataFrame, revisions: DataFrame, out_dir: str) -> DataFrame:
     """Incremental merge job with a record of the last applied arrival.
 
-    ``out_dir`` holds numbered state versions and ``applied.json``: the
-    greatest ``(received_at, rev_id)`` applied so far.  A rerun applies only
-    events that arrived after it, so nothing is applied twice; the state's
-    per-paper versions order late arrivals correctly.
+    ``out_dir`` holds numbered state versions and, once a version is
+    complete, ``applied/v=<n>`` with the greatest ``(received_at, rev_id)``
+    it includes.  A rerun applies only events that arrived after the newest
+    complete version, so nothing is applied twice, and it overwrites a
+    version that a stop left unfinished.
     """
-    fs_path = spark._jvm.org.apache.hadoop.fs.Path(out_dir)
-    fs = fs_path.getFileSystem(spark._jsc.hadoopConfiguration())
-    marker = f"{out_dir}/applied.json"
-    version, last = 0, None
-    if fs.exists(spark._jvm.org.apache.hadoop.fs.Path(marker)):
-        last = json.loads(spark.read.text(marker).first()[0])
-        version = last["version"]
-        state = spark.read.parquet(f"{out_dir}/state/v={version}")
-    else:
-        state = initial_state(papers)
+    version, last = _applied(spark, out_dir)
+    state = spark.read.parquet(f"{out_dir}/state/v={version}") if last else initial_state(papers)
     pending = revisions
     if last is not None and last.get("received_at") is not None:
         pending = revisions.where(
@@ -117,9 +110,20 @@ def run_merge_job(spark: SparkSession, papers: DataFrame, revisions: DataFrame,
     if high is None and last is not None:
         return present(state)
     new_version = version + 1
-    apply_events(state, pending).write.parquet(f"{out_dir}/state/v={new_version}")
-    note = {"version": new_version,
-            "received_at": high["received_at"] if high else None,
-            "rev_id": high["rev_id"] if high else None}
-    spark.createDataFrame([(json.dumps(note),)], "value string").coalesce(1).write.mode("overwrite").text(marker)
+    apply_events(state, pending).write.mode("overwrite").parquet(f"{out_dir}/state/v={new_version}")
+    note = {"received_at": high["received_at"] if high else None, "rev_id": high["rev_id"] if high else None}
+    spark.createDataFrame([(json.dumps(note),)], "value string").coalesce(1).write.mode("overwrite").text(
+        f"{out_dir}/applied/v={new_version}")
     return present(spark.read.parquet(f"{out_dir}/state/v={new_version}"))
+
+
+def _applied(spark: SparkSession, out_dir: str) -> tuple[int, dict | None]:
+    """The newest complete version and its note; ``(0, None)`` before the first."""
+    path = spark._jvm.org.apache.hadoop.fs.Path
+    root = path(f"{out_dir}/applied")
+    fs = root.getFileSystem(spark._jsc.hadoopConfiguration())
+    found = [s.getPath() for s in fs.listStatus(root)] if fs.exists(root) else []
+    versions = [int(p.getName().split("=")[1]) for p in found if fs.exists(path(p, "_SUCCESS"))]
+    if not versions:
+        return 0, None
+    return max(versions), json.loads(spark.read.text(f"{out_dir}/applied/v={max(versions)}").first()[0])

@@ -44,6 +44,11 @@ def _run(query_builder, checkpoint: str, available_now: bool = True):
 
 
 def _batch_dirs(spark: SparkSession, path: str) -> list[int]:
+    """Finished batches under ``path``.
+
+    A batch that a stop cut off has no ``_SUCCESS`` marker.  It is neither
+    read nor folded into a base, and counts once its replay has finished.
+    """
     jvm = spark._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
     fs = p.getFileSystem(spark._jsc.hadoopConfiguration())
@@ -52,7 +57,7 @@ def _batch_dirs(spark: SparkSession, path: str) -> list[int]:
     ids = []
     for st in fs.listStatus(p):
         name = st.getPath().getName()
-        if name.startswith("batch="):
+        if name.startswith("batch=") and _finished(spark, f"{path}/{name}"):
             ids.append(int(name.split("=", 1)[1]))
     return sorted(ids)
 
