@@ -144,7 +144,10 @@ def test_metadata_needs_authors(spark):
 def test_resumable_rank_continues_after_stop(spark, f1, tmp_path):
     folder = str(tmp_path / "steps")
     ranking.vertex_rank_resumable(f1, folder, steps=2).collect()  # stopped after two steps
+    finished = [tmp_path / "steps" / f"step={k}" / "_SUCCESS" for k in (1, 2)]
+    written = [f.stat().st_mtime_ns for f in finished]
     resumed = {r.id: r.rank for r in ranking.vertex_rank_resumable(f1, folder, steps=3).collect()}
+    assert [f.stat().st_mtime_ns for f in finished] == written  # finished steps are not computed again
     for k, v in F1_RANK_3.items():
         assert resumed[k] == pytest.approx(v, abs=1e-6)
 

@@ -102,6 +102,8 @@ def test_label_propagation_partitions_authors(sample):
     nodes, adj = brute.coauthor_graph(recs)
     rows = ga.coauthor_label_propagation(papers, rounds=5).collect()
     assert {r.author_id for r in rows} == nodes
+    # Labels move, so there are fewer communities than authors.
+    assert len({r.community for r in rows}) < len(nodes)
     comps = brute.components(nodes, [(a, b) for a in adj for b in adj[a]])
     for r in rows:
         # a community never spans two connected components

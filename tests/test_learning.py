@@ -24,9 +24,18 @@ def test_global_rank_is_dense(spark):
 
 
 def test_link_prediction_excludes_existing_pairs(spark):
-    res = learning.coauthor_link_prediction(read_papers(spark, data_dir("sf0.01")), n=20)
-    rows = res.pairs.collect()
+    papers = read_papers(spark, data_dir("sf0.01"))
+    rows = learning.coauthor_link_prediction(papers, n=20).pairs.collect()
     assert len(rows) == 20 and all(r.author_a < r.author_b for r in rows)
+    dated = papers.select("id", "year", "authors").where("year is not null").distinct().collect()
+    # Pairs that wrote together in the first half of the years are in any history of 80%.
+    middle = sorted(p["year"] for p in dated)[len(dated) // 2]
+    together = set()
+    for p in dated:
+        if p["year"] <= middle:
+            ids = {a["ids"][0] for a in p["authors"] or [] if a["ids"] and len(a["ids"]) == 1}
+            together |= {(a, b) for a in ids for b in ids if a < b}
+    assert together and not together & {(r.author_a, r.author_b) for r in rows}
 
 
 def test_disambiguation_covers_unresolved_slots(spark):
@@ -46,7 +55,7 @@ def test_topic_clustering_labels_every_paper(spark):
     papers = read_papers(spark, data_dir("sf0.001"))
     out = learning.paper_topic_clustering(papers, k=5)
     assert out.count() == papers.select("id").distinct().count()
-    assert out.select("cluster").distinct().count() <= 5
+    assert 1 < out.select("cluster").distinct().count() <= 5
 
 
 def test_disambiguation_worked_example(spark):
