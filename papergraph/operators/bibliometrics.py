@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from ..functions.columns import cited_ids, slot_ids
 from ..sources.corpus import has_venue, records
 from .leaderboards import citation_counts
-from .pairs import all_pairs, top_pairs
+from .pairs import all_pairs, most_overlapping, top_pairs
 
 
 def _h_index(pairs: DataFrame, key: str, value: str) -> DataFrame:
@@ -186,7 +186,7 @@ def bibliographic_coupling_pairs(papers: DataFrame, n: int = 100) -> DataFrame:
     inc = records(papers, "outCitations").select(
         F.explode(cited_ids("outCitations")).alias("group"), F.col("id").alias("item")
     )
-    return top_pairs(inc, n).select(
+    return most_overlapping(inc, n).select(
         F.col("a").alias("paper_a"), F.col("b").alias("paper_b"), F.col("together").alias("shared")
     )
 

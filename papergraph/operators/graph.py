@@ -216,15 +216,41 @@ def paper_paper_edges(papers: DataFrame) -> DataFrame:
     return citation_edges(papers).withColumn("type", F.lit(PAPER_TO_PAPER))
 
 
-def publication_edges(papers: DataFrame) -> DataFrame:
-    """All five edge types of the publication graph (UNION ALL)."""
-    return (
-        paper_venue_edges(papers)
-        .unionByName(paper_author_edges(papers))
-        .unionByName(author_venue_edges(papers))
-        .unionByName(author_author_edges(papers))
-        .unionByName(paper_paper_edges(papers))
+def publication_edges(papers: DataFrame, deduplicated: bool = False) -> DataFrame:
+    """All five edge types of the publication graph, from one pass over the records.
+
+    Each record first gives one row per link source (itself, its venue, each
+    author slot) and then one row per target, so no row holds all pairs of a
+    long byline.  Citations run one way; all other links run both ways.
+    """
+    recs = records(papers, "venue", "authors", "outCitations", deduplicated=deduplicated).select(
+        "id", F.when(has_venue("venue"), F.col("venue")).alias("venue"),
+        slot_ids("authors").alias("ids"), cited_ids("outCitations").alias("cites"),
+    )
+
+    def source(edge_type, src):
+        return F.struct(F.lit(edge_type).alias("type"), src.alias("src"))
+
+    sources = F.concat(
+        F.array(source(PAPER_TO_VENUE, F.col("id")), source(PAPER_TO_AUTHOR, F.col("id")),
+                source(AUTHOR_TO_VENUE, F.col("venue")), source(PAPER_TO_PAPER, F.col("id"))),
+        F.transform("ids", lambda author: source(AUTHOR_TO_AUTHOR, author)),
+    )
+    edge_type = F.col("type")
+    targets = (
+        F.when(edge_type == PAPER_TO_VENUE, F.array("venue"))
+        .when(edge_type == AUTHOR_TO_AUTHOR, F.filter("ids", lambda other: other != F.col("src")))
+        .when(edge_type == PAPER_TO_PAPER, F.col("cites"))
+        .otherwise(F.col("ids"))
+    )
+    links = (
+        recs.select("venue", "ids", "cites", F.inline(sources))
+        .select("type", "src", F.explode(targets).alias("dst"))
+        .where(F.col("src").isNotNull() & F.col("dst").isNotNull())
     )
+    there = F.struct("src", "dst", "type")
+    back = F.struct(F.col("dst").alias("src"), F.col("src").alias("dst"), "type")
+    return links.select(F.inline(F.when(edge_type == PAPER_TO_PAPER, F.array(there)).otherwise(F.array(there, back))))
 
 
 # -------------------------------------------------------------- degrees --
@@ -339,9 +365,9 @@ def edge_count(recs: DataFrame) -> DataFrame:
 def graph_size(papers: DataFrame) -> DataFrame:
     """``(vertices, edges)`` of the publication graph, counted without building edges."""
     recs = records(papers, "venue", "authors", "outCitations")
-    edges = edge_count(recs)
-    vertices = publication_vertices(papers).agg(F.count(F.lit(1)).alias("vertices"))
-    return _one_row(vertices, edges)
+    vertices = typed_degrees(recs, slot_counts(recs)).agg(
+        F.sum(F.col("is_paper") + F.col("is_author") + F.col("is_venue")).alias("vertices"))
+    return _one_row(vertices, edge_count(recs))
 
 
 def _one_row(vertices: DataFrame, edges: DataFrame) -> DataFrame:

@@ -164,6 +164,10 @@ def ranking_report_run(spark, data_dir):
     return jobs.ranking_report(_papers(spark, data_dir), fresh_dir(spark, "ranking-report"))
 
 
+def leaderboards_against_ranks(spark, data_dir):
+    return jobs.counts_beside_ranks(ranking_report_run(spark, data_dir))
+
+
 # --- leaderboards and discovery ---------------------------------------------------
 
 def most_cited_papers(spark, data_dir):

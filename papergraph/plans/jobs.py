@@ -77,7 +77,7 @@ def build_publication_graph(papers: DataFrame, out_dir: str) -> BuildResult:
     _write(ranking.attach_names(g, g.vertices.select(
         "id", "type", "degree", F.lit(None).cast("double").alias("rank"),
         F.lit(None).cast("double").alias("prev_rank"))).drop("rank", "prev_rank"), v)
-    _write(graph.publication_edges(recs), e)
+    _write(graph.publication_edges(recs, deduplicated=True), e)
     return _built(spark, out_dir, v, e)
 
 
@@ -141,6 +141,31 @@ def ranking_report(papers: DataFrame, out_dir: str, n: int = 50) -> DataFrame:
     return _read(spark, report_path)
 
 
+#: Which ranking lists the same kind of vertex as a leaderboard of counts.
+RANKING_OF = {"most_cited_papers": "paper_rank", "most_popular_authors": "author_rank",
+              "most_cited_authors": "author_rank", "most_popular_venues": "venue_rank"}
+
+
+def counts_beside_ranks(report: DataFrame) -> DataFrame:
+    """Each count leaderboard of a ranking report next to the vertex ranking of the same kind.
+
+    One row per leaderboard and id that is on either list:
+    ``(board, id, name, count_position, count, rank_position, rank)``, with
+    nulls for the list that the id is not on.
+    """
+    counts = report.where(F.col("board").isin(*RANKING_OF)).select(
+        "board", "id", F.col("name").alias("count_name"), F.col("position").alias("count_position"),
+        F.col("value").cast("long").alias("count"))
+    boards = F.array(*(F.struct(F.lit(board).alias("board"), F.lit(ranking_board).alias("ranking"))
+                       for board, ranking_board in RANKING_OF.items()))
+    ranks = report.select(
+        F.inline(F.filter(boards, lambda b: b["ranking"] == F.col("board"))), "id",
+        F.col("name").alias("rank_name"), F.col("position").alias("rank_position"), F.col("value").alias("rank"))
+    return counts.join(ranks.drop("ranking"), ["board", "id"], "full_outer").select(
+        "board", "id", F.coalesce("count_name", "rank_name").alias("name"),
+        "count_position", "count", "rank_position", "rank")
+
+
 def _order_window(order):
     from pyspark.sql import Window
     # Each board holds at most n rows, so a window over the whole board is small.

@@ -112,16 +112,25 @@ class RecordsTable:
     def create(self, papers: DataFrame) -> None:
         rev.initial_state(papers).write.parquet(f"{self.bases}/upto=-1")
 
-    def state(self, spark: SparkSession, before_batch: int | None = None) -> DataFrame:
-        """Merged state (tombstones included) as of just before ``before_batch``."""
+    def state(self, spark: SparkSession, before_batch: int | None = None,
+              only: DataFrame | None = None) -> DataFrame:
+        """Merged state (tombstones included) as of just before ``before_batch``.
+
+        ``only``: papers ``(id)`` to look up; base and changes are cut down
+        to them before they are merged.
+        """
         limit = before_batch if before_batch is not None else None
         usable = [u for u in _bases(spark, self.bases) if limit is None or u < limit]
         upto = usable[-1]
         state = spark.read.parquet(f"{self.bases}/upto={upto}")
+        if only is not None:
+            state = state.join(only, "id", "left_semi")
         ids = [b for b in _batch_dirs(spark, self.changes) if b > upto and (limit is None or b < limit)]
         if not ids:
             return state
         changes = spark.read.parquet(*[_batch_path(self.changes, b) for b in ids])
+        if only is not None:
+            changes = changes.join(only.select(F.col("id").alias("paper_id")), "paper_id", "left_semi")
         return rev.apply_events(state, changes)
 
     def current(self, spark: SparkSession) -> DataFrame:
@@ -229,8 +238,7 @@ def stream_citation_counts(feed: DataFrame, table: RecordsTable, deltas_dir: str
         latest = _latest_in_batch(batch)
         latest.write.mode("overwrite").parquet(_batch_path(table.changes, batch_id))
         latest = spark.read.parquet(_batch_path(table.changes, batch_id))
-        before = table.state(spark, before_batch=batch_id).join(
-            latest.select(F.col("paper_id").alias("id")), "id", "left_semi")
+        before = table.state(spark, before_batch=batch_id, only=latest.select(F.col("paper_id").alias("id")))
         old = before.select(
             "id", F.col("changed_at").alias("c_old"), F.col("rev_id").alias("r_old"),
             F.when(~F.col("deleted"), cited_ids("outCitations")).alias("cites_old"),

@@ -2,7 +2,8 @@
 
 import pytest
 
-from papergraph.operators import discovery, graph, leaderboards, ranking
+from papergraph.operators import discovery, graph, leaderboards, pairs, ranking
+from papergraph.plans import jobs
 from papergraph.sources.schema import PAPER
 from tests.fixtures import F1_DEGREES, F1_RANK_1, F1_RANK_3, _a, _p
 
@@ -171,3 +172,24 @@ def test_salted_lookup_matches_plain_join(spark):
     got = sorted(tuple(r) for r in salted_lookup(big, table, "key", hot, spread="rid", buckets=4).collect())
     want = sorted(tuple(r) for r in big.join(table, "key", "left").collect())
     assert got == want
+
+
+def test_leaderboards_beside_ranks(f1, tmp_path):
+    rows = jobs.counts_beside_ranks(jobs.ranking_report(f1, str(tmp_path / "report"), n=2)).collect()
+    got = {(r.board, r.id): (r.count_position, r["count"], r.rank_position) for r in rows}
+    assert got == {
+        ("most_cited_papers", "p1"): (1, 4, 2), ("most_cited_papers", "p2"): (2, 1, None),
+        ("most_cited_papers", "p3"): (None, None, 1),
+        ("most_popular_authors", "a2"): (1, 3, 1), ("most_popular_authors", "a1"): (2, 2, 2),
+        ("most_cited_authors", "a2"): (1, 6, 1), ("most_cited_authors", "a1"): (2, 5, 2),
+        ("most_popular_venues", "V1"): (1, 2, 1), ("most_popular_venues", "V2"): (2, 1, 2),
+    }
+
+
+@pytest.mark.parametrize("n", [1, 5, 100])
+def test_most_overlapping_lists(spark, n):
+    refs = {f"p{i:02d}": {f"r{j}" for j in range(60) if (i * j + j) % (3 + i % 5) == 0 or j < i % 4} for i in range(40)}
+    rows = [(g, item) for item, groups in refs.items() for g in groups] * 2 + [(None, "p00"), ("r1", None)]
+    want = sorted((-len(refs[a] & refs[b]), a, b) for a in refs for b in refs if a < b and refs[a] & refs[b])[:n]
+    got = pairs.most_overlapping(spark.createDataFrame(rows, "group string, item string"), n).collect()
+    assert [(-r.together, r.a, r.b) for r in got] == want

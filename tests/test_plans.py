@@ -31,3 +31,10 @@ def test_scan_reads_only_needed_columns(papers):
 def test_top_k_is_not_a_global_sort(papers):
     p = plan(leaderboards.most_popular_venues(papers))
     assert "TakeOrderedAndProject" in p
+
+
+def test_publication_edges_read_and_deduplicate_once(spark, papers):
+    spark.catalog.clearCache()  # a cached table's own plan would be printed too
+    p = plan(graph.publication_edges(papers))
+    assert p.count("FileScan parquet") == 1
+    assert p.count("Exchange hashpartitioning") == 1
