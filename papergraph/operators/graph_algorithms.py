@@ -77,40 +77,49 @@ def both_ways(edges: DataFrame) -> DataFrame:
 
 # ------------------------------------------------------------------ PageRank --
 
-def citation_pagerank(papers: DataFrame, damping: float = 0.85, tol: float = 1e-5) -> DataFrame:
+def citation_pagerank(papers: DataFrame, damping: float = 0.85, tol: float = 1e-5,
+                      topic: str | None = None) -> DataFrame:
     """Damped PageRank over distinct citations between records; scores sum to 1.
 
-    Rank of nodes without out-links is spread evenly over all nodes.  Stops
-    when no score changes by more than ``tol`` relative to itself.
+    The walk restarts, and goes on from records that cite none, at any record
+    or, where ``topic`` is given, at one of that topic's records (no rows if
+    it has none).  Stops when no score changes by more than ``tol`` relative
+    to itself.
     """
     nodes, edges = citation_links(papers)
+    starts = nodes if topic is None else records(papers, "topics").where(
+        F.array_contains("topics", topic)).select("id")
     out = edges.groupBy(F.col("src").alias("id")).agg(F.count(F.lit(1)).alias("out"))
-    n = nodes.count()
+    n = starts.count()
     if n == 0:
-        return nodes.select("id", F.lit(None).cast("double").alias("pagerank"))
-    state = _keep(nodes.join(out, "id", "left").select(
-        "id", F.coalesce("out", F.lit(0)).alias("out"), F.lit(1.0 / n).alias("pr")), 0)
+        return nodes.limit(0).select("id", F.lit(None).cast("double").alias("pagerank"))
+    state = _keep(
+        nodes.join(out, "id", "left").join(starts.withColumn("restart", F.lit(1.0 / n)), "id", "left").select(
+            "id", F.coalesce("out", F.lit(0)).alias("out"), F.coalesce("restart", F.lit(0.0)).alias("restart"),
+        ).withColumn("pr", F.col("restart")), 0)
     links = edges.persist(StorageLevel.MEMORY_AND_DISK)
     dangling = state.where(F.col("out") == 0).agg(F.sum("pr")).first()[0] or 0.0
     for i in count(1):
-        base = (1 - damping) / n + damping * dangling / n
         contrib = (
             links.join(state.where(F.col("out") > 0).select(
                 F.col("id").alias("src"), (F.col("pr") / F.col("out")).alias("share")), "src")
             .groupBy(F.col("dst").alias("id")).agg(F.sum("share").alias("c"))
         )
+        restarted = F.lit(1 - damping + damping * dangling) * F.col("restart")
         nxt = _keep(state.join(contrib, "id", "left").select(
-            "id", "out",
-            (F.lit(base) + damping * F.coalesce("c", F.lit(0.0))).alias("pr"),
+            "id", "out", "restart",
+            (restarted + damping * F.coalesce("c", F.lit(0.0))).alias("pr"),
             F.col("pr").alias("old"),
         ), i)
+        # A score of 0 (out of the walk's reach) has no relative change and stays 0.
         stats = nxt.agg(
-            F.max(F.abs(F.col("pr") - F.col("old")) / F.col("pr")).alias("change"),
+            F.max(F.try_divide(F.abs(F.col("pr") - F.col("old")), F.col("pr"))).alias("change"),
             F.sum(F.when(F.col("out") == 0, F.col("pr")).otherwise(0.0)).alias("dangling"),
         ).first()
         state, dangling = nxt.drop("old"), stats["dangling"] or 0.0
         if stats["change"] is not None and stats["change"] < tol:
             break
+    links.unpersist()
     return state.select("id", F.col("pr").alias("pagerank"))
 
 

@@ -368,7 +368,67 @@ COAUTHOR_COMPONENTS = _components(
 CITATION_WEAK_COMPONENTS = _components(
     "SELECT src AS a, dst AS b FROM links UNION SELECT dst, src FROM links", "SELECT id FROM recs", "id")
 
+RANK_COMPARISON_REPORT = _ranked(1) + """,
+counts AS (
+  SELECT 'most_cited_papers' AS board, id, citations AS n FROM paper_cites
+  UNION ALL SELECT 'most_popular_authors', author_id, count(*) FROM slots GROUP BY author_id
+  UNION ALL SELECT 'most_cited_authors', s.author_id, sum(c.citations)
+    FROM slots s JOIN paper_cites c ON c.id = s.paper_id GROUP BY s.author_id
+  UNION ALL SELECT 'most_popular_venues', venue, count(*) FROM recs WHERE venue <> '' GROUP BY venue),
+boards(board, type) AS (VALUES ('most_cited_papers', 'Paper'), ('most_popular_authors', 'Author'),
+  ('most_cited_authors', 'Author'), ('most_popular_venues', 'Venue')),
+items AS (
+  SELECT b.board, s.id, s.name, s.rank, CAST(coalesce(c.n, 0) AS BIGINT) AS count
+  FROM s1 s JOIN boards b ON b.type = s.type LEFT JOIN counts c ON c.board = b.board AND c.id = s.id),
+placed AS (
+  SELECT *, row_number() OVER (PARTITION BY board ORDER BY count DESC, id) AS count_position,
+    row_number() OVER (PARTITION BY board ORDER BY round(rank, 6) DESC, id) AS rank_position
+  FROM items)
+SELECT * FROM placed WHERE count_position <= 50 OR rank_position <= 50"""
+
+REVIEWER_SUGGESTIONS = GRAPH_CTES + """,
+own AS (SELECT DISTINCT paper_id, author_id FROM slots),
+candidates AS (
+  SELECT c.src AS paper_id, o.author_id, count(DISTINCT c.dst) AS cited_papers
+  FROM cites c JOIN own o ON o.paper_id = c.dst GROUP BY c.src, o.author_id),
+colleagues AS (SELECT DISTINCT a.author_id AS x, b.author_id AS y FROM own a JOIN own b USING (paper_id)),
+barred AS (SELECT DISTINCT o.paper_id, c.x AS author_id FROM own o JOIN colleagues c ON c.y = o.author_id)
+SELECT paper_id, author_id, cited_papers,
+  row_number() OVER (PARTITION BY paper_id ORDER BY cited_papers DESC, author_id) AS position
+FROM candidates ANTI JOIN barred USING (paper_id, author_id) QUALIFY position <= 5"""
+
+PAPER_HISTORY_TABLE = """
+WITH events AS (
+  SELECT paper_id AS id, changed_at AS valid_from, op, title, venue, year, authors, outCitations, topics
+  FROM paper_revisions
+  QUALIFY row_number() OVER (PARTITION BY paper_id, changed_at ORDER BY rev_id DESC) = 1),
+versions AS (
+  SELECT DISTINCT id, NULL AS valid_from, 'upsert' AS op, title, venue, year, authors, outCitations, topics
+  FROM papers WHERE id IS NOT NULL
+  UNION ALL SELECT * FROM events),
+timed AS (
+  SELECT *, lead(valid_from) OVER (PARTITION BY id ORDER BY valid_from NULLS FIRST) AS valid_to FROM versions)
+SELECT * EXCLUDE (op) FROM timed WHERE op <> 'delete'"""
+
+VENUE_IMPACT_FACTOR = GRAPH_CTES + """,
+years AS (SELECT DISTINCT year AS y FROM recs WHERE year IS NOT NULL),
+items AS (SELECT r.id, r.venue, y FROM recs r JOIN years ON r.year IN (y - 1, y - 2) WHERE r.venue <> ''),
+cited AS (SELECT r.year AS y, c.dst AS id, count(*) AS n FROM cites c JOIN recs r ON r.id = c.src GROUP BY ALL)
+SELECT venue, y AS year, count(*) AS items, CAST(coalesce(sum(n), 0) AS BIGINT) AS citations,
+  coalesce(sum(n), 0) / count(*) AS impact
+FROM items LEFT JOIN cited USING (id, y) GROUP BY venue, y"""
+
+TOPIC_CITATION_FLOW = GRAPH_CTES + """,
+tagged AS (SELECT DISTINCT r.id, t FROM recs r, UNNEST(r.topics) AS u(t) WHERE t IS NOT NULL)
+SELECT a.t AS citing_topic, b.t AS cited_topic, count(*) AS citations
+FROM cites c JOIN tagged a ON a.id = c.src JOIN tagged b ON b.id = c.dst GROUP BY ALL"""
+
 REFERENCE_SQL = {
+    "rank_comparison_report": RANK_COMPARISON_REPORT,
+    "reviewer_suggestions": REVIEWER_SUGGESTIONS,
+    "paper_history_table": PAPER_HISTORY_TABLE,
+    "venue_impact_factor": VENUE_IMPACT_FACTOR,
+    "topic_citation_flow": TOPIC_CITATION_FLOW,
     "paper_metadata": PAPER_METADATA,
     "symmetrize_edges": SYMMETRIZE_EDGES,
     "rank_inflow": RANK_INFLOW,

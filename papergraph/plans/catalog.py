@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ..operators import bibliometrics as bib
-from ..operators import discovery, graph, leaderboards, profiles, ranking
+from ..operators import discovery, graph, leaderboards, profiles, rank_studies, ranking
 from ..session import fresh_dir
 from ..sources.corpus import read_papers, read_table
 from . import jobs
@@ -168,6 +168,34 @@ def leaderboards_against_ranks(spark, data_dir):
     return jobs.counts_beside_ranks(ranking_report_run(spark, data_dir))
 
 
+def _written(df: DataFrame, name: str) -> DataFrame:
+    """Write a result table to a folder of its own and read it back."""
+    out = fresh_dir(df.sparkSession, name)
+    df.write.parquet(out)
+    return df.sparkSession.read.parquet(out)
+
+
+def rank_comparison_report(spark, data_dir):
+    """Writes the comparison and, beside it, how many items lead both lists of each board."""
+    out = fresh_dir(spark, "rank-comparison")
+    rank_studies.rank_comparison(_papers(spark, data_dir)).write.parquet(f"{out}/items")
+    items = spark.read.parquet(f"{out}/items")
+    rank_studies.leaders_shared(items).write.parquet(f"{out}/shared")
+    return items
+
+
+def venue_rank_over_years(spark, data_dir):
+    return rank_studies.venue_rank_over_years(_papers(spark, data_dir))
+
+
+def author_rank_stability(spark, data_dir):
+    return rank_studies.author_rank_stability(_papers(spark, data_dir))
+
+
+def rank_model_backtest(spark, data_dir):
+    return _written(rank_studies.rank_model_backtest(_papers(spark, data_dir)), "rank-backtest")
+
+
 # --- leaderboards and discovery ---------------------------------------------------
 
 def most_cited_papers(spark, data_dir):
@@ -198,6 +226,15 @@ def top_papers_for_topic(spark, data_dir):
     return discovery.top_papers_for_topic(_papers(spark, data_dir))
 
 
+def reviewer_suggestions(spark, data_dir):
+    return _written(discovery.reviewer_suggestions(_papers(spark, data_dir)), "reviewers")
+
+
+def paper_search_index(spark, data_dir):
+    from ..operators.search import write_search_index
+    return write_search_index(_papers(spark, data_dir), fresh_dir(spark, "search-index"))
+
+
 # --- bibliometrics -----------------------------------------------------------------
 
 def dangling_citations(spark, data_dir):
@@ -298,6 +335,10 @@ def author_top_venues(spark, data_dir):
     return profiles.author_top_venues(_papers(spark, data_dir))
 
 
+def venue_spelling_map(spark, data_dir):
+    return profiles.venue_spelling_map(_papers(spark, data_dir))
+
+
 def venue_impact_factor(spark, data_dir):
     return bib.venue_impact_factor(_papers(spark, data_dir))
 
@@ -322,6 +363,12 @@ def merge_paper_revisions(spark, data_dir, job_dir=None):
                          job_dir or fresh_dir(spark, "merged-papers"))
 
 
+def paper_history_table(spark, data_dir):
+    from ..sources.revisions import paper_history
+    return _written(paper_history(_papers(spark, data_dir), read_table(spark, data_dir, "paper_revisions")),
+                    "paper-history")
+
+
 def refresh_ranks_after_revisions(spark, data_dir):
     from ..sources.revisions import run_merge_job
     merged = run_merge_job(spark, _papers(spark, data_dir), read_table(spark, data_dir, "paper_revisions"),
@@ -385,6 +432,11 @@ def citation_pagerank(spark, data_dir):
     return run(_papers(spark, data_dir))
 
 
+def citation_pagerank_personalized(spark, data_dir):
+    from ..operators.graph_algorithms import citation_pagerank as run
+    return run(_papers(spark, data_dir), topic="Machine Learning", tol=1e-6)
+
+
 def citation_hits(spark, data_dir):
     from ..operators.graph_algorithms import citation_hits as run
     return run(_papers(spark, data_dir))

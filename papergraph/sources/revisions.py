@@ -16,7 +16,7 @@ from __future__ import annotations
 
 import json
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from .corpus import records
@@ -88,6 +88,28 @@ def merge_paper_revisions(papers: DataFrame, revisions: DataFrame) -> DataFrame:
     return present(apply_events(initial_state(papers), revisions))
 
 
+def paper_history(papers: DataFrame, revisions: DataFrame) -> DataFrame:
+    """Every version of every paper: ``(id, valid_from, valid_to, fields...)`` without the abstract.
+
+    The corpus gives a paper's first version (``valid_from`` null) and each
+    upsert a further one; a version lasts until the paper's next event.  Of
+    events with the same time only the one with the greatest ``rev_id``
+    counts.  The versions with ``valid_to`` null are the current records.
+    """
+    fields = [f for f in FIELDS if f != "paperAbstract"]
+    event = F.struct("rev_id", "op", *fields)
+    changes = revisions.groupBy(F.col("paper_id").alias("id"), F.col("changed_at").alias("valid_from")).agg(
+        F.max(event).alias("e")).select("id", "valid_from", "e.op", *[f"e.{f}" for f in fields])
+    first = records(papers, *fields).withColumns(
+        {"valid_from": F.lit(None).cast("timestamp"), "op": F.lit("upsert")})
+    in_time = Window.partitionBy("id").orderBy(F.col("valid_from").asc_nulls_first())
+    return (
+        first.unionByName(changes).withColumn("valid_to", F.lead("valid_from").over(in_time))
+        .where(F.col("op") != "delete")
+        .select("id", "valid_from", "valid_to", "title", "venue", "year", "authors", "outCitations", "topics")
+    )
+
+
 def run_merge_job(spark: SparkSession, papers: DataFrame, revisions: DataFrame, out_dir: str) -> DataFrame:
     """Incremental merge job with a record of the last applied arrival.
 
