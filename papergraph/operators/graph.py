@@ -333,9 +333,33 @@ def publication_degrees(papers: DataFrame) -> DataFrame:
     return typed_degrees(recs, slot_counts(recs)).select("id", "degree")
 
 
+def typed_vertices(recs: DataFrame, slots: DataFrame) -> DataFrame:
+    """``(id, type, degree)`` of every publication vertex that has edges."""
+    types = F.array_compact(F.array(
+        F.when(F.col("is_paper") == 1, F.lit(PAPER)),
+        F.when(F.col("is_author") == 1, F.lit(AUTHOR)),
+        F.when(F.col("is_venue") == 1, F.lit(VENUE)),
+    ))
+    return typed_degrees(recs, slots).select("id", F.explode(types).alias("type"), "degree")
+
+
+def with_names(vertices: DataFrame, titles: DataFrame, slots: DataFrame) -> DataFrame:
+    """Add ``name`` to typed vertices: the title for papers, the display name for authors."""
+    paper_names = titles.select("id", F.col("title").alias("pname"))
+    names = author_names(slots).select("id", F.col("name").alias("aname"))
+    name = F.when(F.col("type") == PAPER, F.col("pname")).when(F.col("type") == AUTHOR, F.col("aname"))
+    return vertices.join(paper_names, "id", "left").join(names, "id", "left").withColumn(
+        "name", name.cast("string")).drop("pname", "aname")
+
+
 def publication_vertices(papers: DataFrame) -> DataFrame:
-    """Typed vertices with their degree; vertices without edges are dropped."""
-    return all_vertices(papers).join(publication_degrees(papers), "id", "inner")
+    """Typed vertices with their degree; vertices without edges are dropped.
+
+    Every branch reads the same distinct records, so they are shuffled once.
+    """
+    recs = records(papers, "title", "venue", "authors", "outCitations")
+    slots = slot_counts(recs)
+    return with_names(typed_vertices(recs, slots), recs, slots).select("id", "name", "type", "degree")
 
 
 def edge_count(recs: DataFrame) -> DataFrame:

@@ -71,17 +71,7 @@ def build_from_records(recs: DataFrame, titles: DataFrame | None = None,
         titles = recs.select("id", "title")
     recs = recs.select("id", "venue", "authors", "outCitations").persist(StorageLevel.MEMORY_AND_DISK)
     slots = graph.slot_counts(recs).persist(StorageLevel.MEMORY_AND_DISK)
-    per_id = graph.typed_degrees(recs, slots)
-    types = F.filter(
-        F.array(
-            F.when(F.col("is_paper") == 1, F.lit(graph.PAPER)),
-            F.when(F.col("is_author") == 1, F.lit(graph.AUTHOR)),
-            F.when(F.col("is_venue") == 1, F.lit(graph.VENUE)),
-        ),
-        lambda t: t.isNotNull(),
-    )
-    vertices = per_id.select("id", F.explode(types).alias("type"), "degree").persist(
-        StorageLevel.MEMORY_AND_DISK)
+    vertices = graph.typed_vertices(recs, slots).persist(StorageLevel.MEMORY_AND_DISK)
     # A venue's degree is at least twice its papers and an author's at least
     # twice its slots, so keys at or above 2 * hot_min_rows by degree include
     # every key holding hot_min_rows lookup rows.  At most MAX_KEYS reach the
@@ -209,19 +199,7 @@ def run_steps(g: PublicationGraph, steps: int, state: DataFrame | None = None,
 
 def attach_names(g: PublicationGraph, scores: DataFrame) -> DataFrame:
     """Add ``name``: the title for papers, the display name for authors."""
-    paper_names = g.titles.select("id", F.col("title").alias("pname"))
-    author_names = graph.author_names(g.slots).select("id", F.col("name").alias("aname"))
-    return (
-        scores.join(paper_names, "id", "left")
-        .join(author_names, "id", "left")
-        .select(
-            "id",
-            F.when(F.col("type") == graph.PAPER, F.col("pname"))
-            .when(F.col("type") == graph.AUTHOR, F.col("aname"))
-            .cast("string").alias("name"),
-            "type", "degree", "rank", "prev_rank",
-        )
-    )
+    return graph.with_names(scores, g.titles, g.slots).select("id", "name", "type", "degree", "rank", "prev_rank")
 
 
 def vertex_rank(papers: DataFrame, steps: int = 1) -> DataFrame:

@@ -74,9 +74,7 @@ def build_publication_graph(papers: DataFrame, out_dir: str) -> BuildResult:
     recs = _read(spark, recs_path)
     g = ranking.build_from_records(recs)
     v, e = f"{out_dir}/vertices", f"{out_dir}/edges"
-    _write(ranking.attach_names(g, g.vertices.select(
-        "id", "type", "degree", F.lit(None).cast("double").alias("rank"),
-        F.lit(None).cast("double").alias("prev_rank"))).drop("rank", "prev_rank"), v)
+    _write(graph.with_names(g.vertices, g.titles, g.slots).select("id", "name", "type", "degree"), v)
     _write(graph.publication_edges(recs, deduplicated=True), e)
     return _built(spark, out_dir, v, e)
 
