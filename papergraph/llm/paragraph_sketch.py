@@ -1,6 +1,10 @@
-"""Which paragraphs differ between two versions of a text, from invertible Bloom lookup tables.
+"""Which passages differ between two versions of a text, from invertible Bloom lookup tables.
 
-A text's table adds the digest of each paragraph to three cells.  Taking one
+Passages are paragraphs and sentences, and long ones are cut further at
+places that the characters there decide.  So what an edit leaves alone is
+cut alike in both versions, also in a text without any line break.
+
+A text's table adds the digest of each passage to three cells.  Taking one
 version's table from the other's cancels what they share.  Cells left with a
 single digest give it away; taking that digest out of its other cells frees
 more ("peeling"), until all differing digests are known.  If peeling gets
@@ -19,15 +23,18 @@ from hashlib import sha256
 
 import numpy as np
 import pyarrow as pa
-import xxhash
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from xxhash import xxh64_intdigest as _digest
 
 from .text import arrow_schema, map_rows
 
-# A paragraph ends at a line break or at the end of a sentence.
-_BREAK = re.compile(r"[\n\r]+|[.!?]+(?=\s)")
+# A passage ends at a line break or at the end of a sentence.
+_BREAK = re.compile(r"\s(?:(?<=[\n\r])|(?<=[.!?]\s))\s*")
+#: Fewest and most characters of a passage that is cut off a longer one.
+SHORTEST, LONGEST = 16, 64
+_MIX = np.array([0x9E3779B1, 0x85EBCA77, 0xC2B2AE3D, 0x27D4EB2F], np.uint32)
 #: Cells of a fingerprint in each of its three rows.
 FINGERPRINT_CELLS = 4
 _ROWS = 3
@@ -36,14 +43,43 @@ _SHIFTS = np.uint64(20) * _ROW.astype(np.uint64)  # each row picks its cell by o
 _CHECK = np.uint64(0x9E3779B97F4A7C15)
 
 
-def paragraph_digests(text: str) -> np.ndarray:
-    """Distinct 64-bit digests of the paragraphs that are not blank; repeats of one are told apart by their number."""
+def _cuts(text: str) -> list[int]:
+    """Places where a long passage may be cut, about one in 16, each chosen by the four characters before it."""
+    codes = np.frombuffer(text.encode("utf-32-le"), np.uint32)
+    if len(codes) <= SHORTEST:
+        return []
+    mixed = codes[3:] * _MIX[0] + codes[2:-1] * _MIX[1] + codes[1:-2] * _MIX[2] + codes[:-3] * _MIX[3]
+    return (np.flatnonzero((mixed ^ mixed >> np.uint32(15)) * _MIX[1] < 1 << 28) + 4).tolist()
+
+
+def passages(text: str) -> list[str]:
+    """The parts of a text that are compared, without white space around them; some may be empty."""
+    text = text.strip()
+    cuts = [*_cuts(text), len(text) + SHORTEST]
+    found = []
+    start = at = 0
+    for end, following in [*(m.span() for m in _BREAK.finditer(text)), (len(text), 0)]:
+        while end - start > SHORTEST:
+            while cuts[at] < start + SHORTEST:
+                at += 1
+            cut = cuts[at] if cuts[at] < start + LONGEST else start + LONGEST
+            if cut >= end:
+                break
+            found.append(text[start:cut].strip())
+            start = cut
+        found.append(text[start:end].strip())
+        start = following
+    return found
+
+
+def passage_digests(text: str) -> np.ndarray:
+    """Distinct 64-bit digests of the passages that are not blank; repeats of one are told apart by their number."""
     seen: dict[str, int] = {}
     digests = []
-    for paragraph in map(str.strip, _BREAK.split(text)):
-        if paragraph:
-            seen[paragraph] = number = seen.get(paragraph, -1) + 1
-            digests.append(xxhash.xxh64_intdigest(paragraph.encode(), seed=number))
+    for passage in passages(text):
+        if passage:
+            seen[passage] = number = seen.get(passage, -1) + 1
+            digests.append(_digest(passage, number))
     return np.unique(np.array(digests, np.uint64))  # a digest given twice would cancel itself in a table
 
 
@@ -96,7 +132,7 @@ def _checks(digests: np.ndarray) -> np.ndarray:
 
 
 def difference(old: np.ndarray, new: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """``(removed, added)`` paragraph digests, from tables that grow until they can be peeled."""
+    """``(removed, added)`` passage digests, from tables that grow until they can be peeled."""
     cells = 1 << max(2, (len(old) + len(new)).bit_length() - 2)
     while True:
         table = Table(old, cells)
@@ -108,7 +144,7 @@ def difference(old: np.ndarray, new: np.ndarray) -> tuple[np.ndarray, np.ndarray
 
 
 def likeness(old: np.ndarray, new: np.ndarray) -> float:
-    """Share of both versions' paragraphs that the other also has; 1 for two texts without paragraphs."""
+    """Share of both versions' passages that the other also has; 1 for two texts without passages."""
     total = len(old) + len(new)
     return 1 - sum(map(len, difference(old, new))) / total if total else 1.0
 
@@ -116,17 +152,17 @@ def likeness(old: np.ndarray, new: np.ndarray) -> float:
 # ---------------------------------------------------------------- next versions --
 
 _COLUMNS = ("n_chars long, edited_sha256 string, fingerprint string, edited_fingerprint string, "
-            "near_edited double, near_next double, n_paragraphs long")
+            "near_edited double, near_next double, n_passages long")
 
 
 def _compare(text: str, own: np.ndarray, after: str, following: np.ndarray) -> tuple:
     """Fingerprints of a text and of its edit, whose second half is the start of the text after it.
 
-    ``own`` and ``following`` are the paragraph digests of the two texts.
+    ``own`` and ``following`` are the passage digests of the two texts.
     """
     half = len(text) // 2
     edited = text[:len(text) - half] + after[:half]
-    changed = paragraph_digests(edited)
+    changed = passage_digests(edited)
     return (len(text), sha256(edited.encode()).hexdigest(), Table(own, FINGERPRINT_CELLS).text(),
             Table(changed, FINGERPRINT_CELLS).text(), likeness(own, changed), likeness(own, following), len(own))
 
@@ -151,7 +187,7 @@ def edited_fingerprints(docs: DataFrame, key: str = "doc_id", text: str = "text"
         held = []
 
         def row(doc, body):
-            digests = paragraph_digests(body)
+            digests = passage_digests(body)
             if held:
                 yield held[0], *_compare(*held[1:], body, digests)
             held[:] = doc, body, digests
@@ -178,5 +214,5 @@ def edited_fingerprints(docs: DataFrame, key: str = "doc_id", text: str = "text"
         F.first("first").over(in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)))
     outer = map_rows(edges.select("key", "text", following.alias("after")), f"key {kind}, {_COLUMNS}",
                      lambda: lambda doc, body, after: [
-                         (doc, *_compare(body, paragraph_digests(body), after, paragraph_digests(after)))])
+                         (doc, *_compare(body, passage_digests(body), after, passage_digests(after)))])
     return inner.unionByName(outer).withColumnRenamed("key", key)

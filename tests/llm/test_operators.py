@@ -221,6 +221,18 @@ def test_peeling_recovers_all_differences():
         assert set(gone) == set(old) - set(new) and set(come) == set(new) - set(old)
 
 
+@pytest.mark.parametrize("letters", ["abcdefgh   ", "春夏秋冬山川草木日月火水", "a"])
+def test_texts_without_breaks_share_their_unchanged_part(letters):
+    rng = random.Random(4)
+    first, second, other = ("".join(rng.choices(letters, k=1500)) for _ in range(3))
+    old, new = (paragraph_sketch.passage_digests(t) for t in (first + second, first + other[:700]))
+    assert 0.35 < paragraph_sketch.likeness(old, new) <= 1
+    if len(letters) > 1:  # text put in front moves no cut for long
+        moved = paragraph_sketch.passage_digests(other[:333] + first + second)
+        assert paragraph_sketch.likeness(old, moved) > 0.8
+    assert "".join("".join(paragraph_sketch.passages(first)).split()) == "".join(first.split())
+
+
 def test_edits_take_the_next_text(docs, texts, empty):
     found = by_id(paragraph_sketch.edited_fingerprints(docs))
     for i, text in enumerate(texts):
