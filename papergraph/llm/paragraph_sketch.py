@@ -12,12 +12,14 @@ stuck the table was too small, and both versions are tabled again at twice
 the size.
 
 Small tables of this kind also serve as fingerprints: equal texts have
-equal ones, and their size does not grow with the text.
+equal ones, and their size is bounded.  Two stored ones can be subtracted and
+peeled without the texts, as long as these don't differ in too many passages.
 """
 
 from __future__ import annotations
 
 import re
+from base64 import b64decode, b64encode
 from collections.abc import Iterator
 from hashlib import sha256
 
@@ -35,8 +37,9 @@ _BREAK = re.compile(r"\s(?:(?<=[\n\r])|(?<=[.!?]\s))\s*")
 #: Fewest and most characters of a passage that is cut off a longer one.
 SHORTEST, LONGEST = 16, 64
 _MIX = np.array([0x9E3779B1, 0x85EBCA77, 0xC2B2AE3D, 0x27D4EB2F], np.uint32)
-#: Cells of a fingerprint in each of its three rows.
-FINGERPRINT_CELLS = 4
+#: Fewest and most cells of a fingerprint in each of its three rows; the most tell about 150 differing passages.
+FEWEST_CELLS, MOST_CELLS = 4, 64
+_CELL = np.dtype([("count", "<i4"), ("digest", "<u8"), ("check", "<u8")])
 _ROWS = 3
 _ROW = np.arange(_ROWS)[:, None]
 _SHIFTS = np.uint64(20) * _ROW.astype(np.uint64)  # each row picks its cell by other bits of the digest
@@ -118,12 +121,33 @@ class Table:
         none = [np.empty(0, np.uint64)]
         return np.concatenate(gained or none), np.concatenate(lost or none)
 
+    def minus(self, other: Table) -> Table:
+        """What this table has more (or less) than the other; the larger one is folded to the smaller one's size."""
+        left = Table(np.empty(0, np.uint64), min(self.cells, other.cells))
+        own, others = ([getattr(t, name).reshape(_ROWS, -1, left.cells) for name in _CELL.names] for t in (self, other))
+        left.count = (own[0].sum(1) - others[0].sum(1)).ravel()
+        left.digest, left.check = (
+            (np.bitwise_xor.reduce(a, 1) ^ np.bitwise_xor.reduce(b, 1)).ravel() for a, b in zip(own[1:], others[1:]))
+        return left
+
     def text(self) -> str:
-        """The cells as hexadecimal digits: count, digest and check of each, shortened to 2, 4 and 2 bytes."""
-        cells = np.zeros(len(self.count), [("count", ">u2"), ("digest", ">u4"), ("check", ">u2")])
-        cells["count"], cells["digest"], cells["check"] = (
-            self.count & 0xFFFF, self.digest & np.uint64(0xFFFFFFFF), self.check & np.uint64(0xFFFF))
-        return cells.tobytes().hex()
+        """The whole cells in Base64, for ``stored``."""
+        cells = np.empty(len(self.count), _CELL)
+        cells["count"], cells["digest"], cells["check"] = self.count, self.digest, self.check
+        return b64encode(cells.tobytes()).decode()
+
+
+def stored(text: str) -> Table:
+    """The table that ``Table.text`` wrote."""
+    cells = np.frombuffer(b64decode(text), _CELL)
+    table = Table(np.empty(0, np.uint64), len(cells) // _ROWS)
+    table.count, table.digest, table.check = cells["count"].astype(np.int64), cells["digest"].copy(), cells["check"].copy()
+    return table
+
+
+def fingerprint(digests: np.ndarray) -> Table:
+    """A table large enough to tell a text from a version that shares half of it, up to ``MOST_CELLS``."""
+    return Table(digests, min(MOST_CELLS, max(FEWEST_CELLS, 1 << (len(digests) // 2).bit_length())))
 
 
 def _checks(digests: np.ndarray) -> np.ndarray:
@@ -143,10 +167,14 @@ def difference(old: np.ndarray, new: np.ndarray) -> tuple[np.ndarray, np.ndarray
         cells *= 2
 
 
-def likeness(old: np.ndarray, new: np.ndarray) -> float:
-    """Share of both versions' passages that the other also has; 1 for two texts without passages."""
+def likeness(old: np.ndarray, new: np.ndarray, left: Table | None = None) -> float:
+    """Share of both versions' passages that the other also has; 1 for two texts without passages.
+
+    ``left`` is the difference of their fingerprints; larger tables are made only if it can't be peeled.
+    """
     total = len(old) + len(new)
-    return 1 - sum(map(len, difference(old, new))) / total if total else 1.0
+    found = left and left.peel() or difference(old, new)
+    return 1 - sum(map(len, found)) / total if total else 1.0
 
 
 # ---------------------------------------------------------------- next versions --
@@ -155,16 +183,21 @@ _COLUMNS = ("n_chars long, edited_sha256 string, fingerprint string, edited_fing
             "near_edited double, near_next double, n_passages long")
 
 
-def _compare(text: str, own: np.ndarray, after: str, following: np.ndarray) -> tuple:
+def _sketch(text: str) -> tuple[np.ndarray, Table]:
+    digests = passage_digests(text)
+    return digests, fingerprint(digests)
+
+
+def _compare(text: str, own: tuple[np.ndarray, Table], after: str, following: tuple[np.ndarray, Table]) -> tuple:
     """Fingerprints of a text and of its edit, whose second half is the start of the text after it.
 
-    ``own`` and ``following`` are the passage digests of the two texts.
+    ``own`` and ``following`` are the passage digests and fingerprints of the two texts.
     """
     half = len(text) // 2
     edited = text[:len(text) - half] + after[:half]
-    changed = passage_digests(edited)
-    return (len(text), sha256(edited.encode()).hexdigest(), Table(own, FINGERPRINT_CELLS).text(),
-            Table(changed, FINGERPRINT_CELLS).text(), likeness(own, changed), likeness(own, following), len(own))
+    changed = _sketch(edited)
+    near = (likeness(own[0], other[0], own[1].minus(other[1])) for other in (changed, following))
+    return len(text), sha256(edited.encode()).hexdigest(), own[1].text(), changed[1].text(), *near, len(own[0])
 
 
 def edited_fingerprints(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -187,10 +220,10 @@ def edited_fingerprints(docs: DataFrame, key: str = "doc_id", text: str = "text"
         held = []
 
         def row(doc, body):
-            digests = passage_digests(body)
+            sketch = _sketch(body)
             if held:
-                yield held[0], *_compare(*held[1:], body, digests)
-            held[:] = doc, body, digests
+                yield held[0], *_compare(*held[1:], body, sketch)
+            held[:] = doc, body, sketch
         return row
 
     edge_columns = f"task int, first string, key {kind}, text string"
@@ -214,5 +247,5 @@ def edited_fingerprints(docs: DataFrame, key: str = "doc_id", text: str = "text"
         F.first("first").over(in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)))
     outer = map_rows(edges.select("key", "text", following.alias("after")), f"key {kind}, {_COLUMNS}",
                      lambda: lambda doc, body, after: [
-                         (doc, *_compare(body, passage_digests(body), after, passage_digests(after)))])
+                         (doc, *_compare(body, _sketch(body), after, _sketch(after)))])
     return inner.unionByName(outer).withColumnRenamed("key", key)

@@ -221,6 +221,18 @@ def test_peeling_recovers_all_differences():
         assert set(gone) == set(old) - set(new) and set(come) == set(new) - set(old)
 
 
+def test_stored_fingerprints_tell_what_differs():
+    values = np.unique(np.random.default_rng(6).integers(0, 1 << 63, 400).astype(np.uint64))
+    np.random.default_rng(7).shuffle(values)
+    for old, new in [(values[:300], values[40:310]), (values[:40], values[20:60]), (values[:9], values[:200][:100])]:
+        tables = [paragraph_sketch.stored(paragraph_sketch.fingerprint(v).text()) for v in (old, new)]
+        if len(old) == 9:  # too different for the smaller one
+            assert tables[0].minus(tables[1]).peel() is None
+            continue
+        gone, come = tables[0].minus(tables[1]).peel()
+        assert set(gone) == set(old) - set(new) and set(come) == set(new) - set(old)
+
+
 @pytest.mark.parametrize("letters", ["abcdefgh   ", "春夏秋冬山川草木日月火水", "a"])
 def test_texts_without_breaks_share_their_unchanged_part(letters):
     rng = random.Random(4)
