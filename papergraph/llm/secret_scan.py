@@ -38,6 +38,12 @@ BASE_RULES = (
     Rule("access", r"AKIA[A-Z0-9]+", 0, 18),
     Rule("hex", r"[0-9a-f]{16,}"),
 )
+# What follows the header of a private key: all up to its END line, or where that is missing its fields, its lines of
+# Base64 and a shorter last one.  Line breaks may be written as \n.  Possessive repeats keep the search linear.
+_LINE = r"(?:[\x20\t\r\n>]|\\[nrt])++"
+_KEY_BODY = (r"(?:[^-]*+(?:-(?!----)[^-]*+)*+-----END [A-Z ]*PRIVATE KEY-----"
+             rf"|(?:{_LINE}(?:Proc-Type|DEK-Info):[^\r\n\\]*+)*+(?:{_LINE}[A-Za-z0-9+/]{{40,}}+={{0,2}}+)*+"
+             rf"(?:{_LINE}[A-Za-z0-9+/]++(?:={{1,2}}+|(?=[\r\n\\\"'])|(?![\s\S])))?+)")
 #: Formats of well-known services' keys, beside the base rules.
 SERVICE_RULES = (
     Rule("github", r"gh[pousr]_[A-Za-z0-9]{36,}"),
@@ -45,7 +51,7 @@ SERVICE_RULES = (
     Rule("google", r"AIza[A-Za-z0-9_-]{35}"),
     Rule("stripe", r"[rs]k_live_[A-Za-z0-9]{16,}"),
     Rule("jwt", r"eyJ[A-Za-z0-9_-]{8,}\.eyJ[A-Za-z0-9_-]{8,}\.[A-Za-z0-9_-]+"),
-    Rule("private_key", r"-----BEGIN [A-Z ]*PRIVATE KEY-----"),
+    Rule("private_key", r"-----BEGIN [A-Z ]*PRIVATE KEY-----" + _KEY_BODY),
 )
 RULES = BASE_RULES + SERVICE_RULES
 

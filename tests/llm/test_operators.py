@@ -197,6 +197,31 @@ def test_masking_replaces_secrets_only(spark):
     assert secret_scan.with_secrets(row).select(secret_scan.masked()).first()[0] == "é [assign] end"
 
 
+def test_private_keys_are_masked_whole(spark):
+    # Made-up keys: random characters between the usual lines.
+    rng = random.Random(8)
+    lines = ["".join(rng.choices("ABCDwxyz0189+/", k=64)) for _ in range(20)] + ["Qx7/zz9A=="]
+    begin, end = "-----BEGIN RSA PRIVATE KEY-----", "-----END RSA PRIVATE KEY-----"
+    fields = "Proc-Type: 4,ENCRYPTED\nDEK-Info: AES-128-CBC,00FF\n"
+    hyphens = "a-b " * 50_000
+    cases = {
+        "\n".join(["see", begin, *lines, end, "so it ends"]): "see\n[private_key]\nso it ends",
+        "\n".join([begin, fields, *lines, end, begin, *lines, end]): "[private_key]\n[private_key]",
+        "\\n".join([begin, *lines, end]) + '"}': '[private_key]"}',
+        " ".join([begin, *lines, end, "more"]): "[private_key] more",
+        "\n".join([begin, *lines, "", "So it was cut off."]): "[private_key]\n\nSo it was cut off.",
+        "\n".join([begin, fields, *lines[:7], lines[7][:30]]): "[private_key]",
+        f"{begin} {hyphens}": f"[private_key] {hyphens}",
+    }
+    docs = spark.createDataFrame(list(enumerate(cases)), "doc_id long, text string")
+    found = secret_scan.with_secrets(docs).select("doc_id", secret_scan.masked().alias("text"), "secrets").collect()
+    assert [r["text"] for r in sorted(found, key=lambda r: r["doc_id"])] == list(cases.values())
+    for r in found:
+        rule = next(rule for rule in secret_scan.RULES if rule.kind == "private_key")
+        spans = [m.span() for m in re.finditer(rule.pattern, list(cases)[r["doc_id"]])]
+        assert spans == [(s["start"], s["end"]) for s in r["secrets"] if s["kind"] == "private_key"]
+
+
 # ------------------------------------------------------------------------- licences --
 
 def test_licence_names_count_wherever_they_stand(spark, empty):
