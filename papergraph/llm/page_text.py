@@ -6,11 +6,16 @@ that label their own content with an ``article`` or ``main`` element: how
 many words and tags of each kind of surrounding stand inside it and
 outside.  Text in a surrounding that is mostly outside, such as a menu or an
 advert, scores like a tag, and is left out where the best part contains it.
+
+Names such as "sidebar" mark a surrounding as outside where no page has told
+otherwise.  They don't count where they surround the page's own article or
+most of its words, as on ``<body class="no-sidebar">``.
 """
 
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 from html import unescape
 from math import log
@@ -51,35 +56,45 @@ _LEAST_TAG = 0.05
 
 
 class Piece(NamedTuple):
-    """A tag (``text`` is None) or a run of text, with the names of everything around it."""
+    """A tag (``text`` is None) or a run of text, with its number of words and the names of everything around it.
+
+    ``part`` numbers the outermost ``article`` around it, or else the
+    outermost ``main``, which has a negative number; 0 stands for neither.
+    """
 
     tag: str
     text: str | None
+    words: int
     around: tuple[str, ...]
+    part: int
 
 
 def pieces(html: str) -> Iterator[Piece]:
     """Tags and texts in order; scripts, styles and comments are skipped, unclosed elements end with their holder."""
-    stack: list[tuple[str, tuple[str, ...]]] = []
+    stack: list[tuple[str, tuple[str, ...], int]] = []
     around: tuple[str, ...] = ()
+    part = parts = 0
     for match in _TOKEN.finditer(html):
         text = match["text"]
         if text is not None:
-            yield Piece("", text, around)
+            yield Piece("", text, len(text.split()), around, part)
             continue
         if match["tag"] is None:
             continue
         tag = match["tag"].lower()
         if tag in HOLDERS:
             if not match["close"]:
-                stack.append((tag, around))
+                stack.append((tag, around, part))
                 around += _names(tag, match["rest"])
-            elif any(tag == open_tag for open_tag, _ in stack):
+                if tag == "article" and part <= 0 or tag == "main" and not part:
+                    parts += 1
+                    part = parts if tag == "article" else -parts
+            elif any(tag == open_tag for open_tag, *_ in stack):
                 while True:
-                    open_tag, around = stack.pop()
+                    open_tag, around, part = stack.pop()
                     if open_tag == tag:
                         break
-        yield Piece(tag, None, around)
+        yield Piece(tag, None, 0, around, part)
 
 
 def _names(tag: str, attributes: str) -> tuple[str, ...]:
@@ -94,20 +109,48 @@ def is_aside(name: str) -> bool:
     return name in _ASIDE_TAGS if name[0] != "." else not ASIDE.isdisjoint(re.split(r"[^a-z]+", name))
 
 
+def _holders(found: list[Piece]) -> tuple[set[str], set[str]]:
+    """Names around all of the page's own article, and names around most of its words.
+
+    The article is the longest one, or else the longest ``main``; a page
+    without either has no names of the first kind, and all its words count.
+    """
+    words: Counter = Counter()
+    parts: Counter = Counter()
+    for piece in found:
+        if piece.words:
+            words[piece.part, piece.around] += piece.words
+            parts[piece.part] += piece.words
+    own = max(parts, key=lambda part: ((part > 0) - (part == 0), parts[part]), default=0)
+    total = parts[own]
+    held: Counter = Counter()
+    for (part, around), n in words.items():
+        if part == own:
+            for name in set(around):
+                held[name] += n
+    return {name for name, n in held.items() if own and n == total}, {name for name, n in held.items() if 2 * n > total}
+
+
 def _label_counts(html: str) -> Iterator[tuple[str, int, int]]:
     """Words by surrounding and tags by name, inside and outside the content of a page that labels it."""
     found = list(pieces(html))
     if not any(p.tag in _CONTENT_TAGS for p in found):
         return
+    whole, most = _holders(found)
+
+    def aside(name: str) -> bool:
+        return name not in most and is_aside(name)
+
     for piece in found:
-        inside = any(name in _CONTENT_TAGS for name in piece.around) and not any(map(is_aside, piece.around))
+        inside = any(name in _CONTENT_TAGS for name in piece.around) and not any(map(aside, piece.around))
         if piece.text is None:
             yield f"<{piece.tag}>", int(inside), int(not inside)
-        elif n := len(piece.text.split()):
+        elif n := piece.words:
             # What stands in an advert or a form tells about that, not about the article around it.
-            first = next((i for i, name in enumerate(piece.around) if is_aside(name)), 0)
+            first = next((i for i, name in enumerate(piece.around) if aside(name)), 0)
             for name in set(piece.around[first:]):
-                yield name, n * inside, n * (not inside)
+                if inside or name not in whole:  # what is around the article as well tells nothing about the rest
+                    yield name, n * inside, n * (not inside)
 
 
 def learn_weights(pages: DataFrame, html: str = "html") -> dict[str, float]:
@@ -117,15 +160,20 @@ def learn_weights(pages: DataFrame, html: str = "html") -> dict[str, float]:
     return {r["name"]: log((r["yes"] + 0.5) / (r["no"] + 0.5)) for r in top}
 
 
-def _word_weight(around: tuple[str, ...], weights: dict[str, float]) -> float:
-    """The lowest weight of any surrounding; words in no telling one are content."""
-    own = (min(weights.get(name, _WORD), -_WORD if is_aside(name) else _WORD) for name in around)
-    return max(-_WORD, min(own, default=_WORD))
+def _word_weight(around: tuple[str, ...], weights: dict[str, float], whole: set[str], most: set[str]) -> float:
+    """The lowest weight of any surrounding; words in no telling one are content.
+
+    Learned weights go before what a name says by itself.
+    """
+    own = (weights[name] if name in weights else -_WORD if name not in most and is_aside(name) else _WORD
+           for name in around if name not in whole)
+    return max(-_WORD, min(_WORD, min(own, default=_WORD)))
 
 
 def main_text(html: str, weights: dict[str, float]) -> str:
     """The text blocks of the best-scoring part, with single spaces inside and a blank line between them."""
     found = list(pieces(html))
+    whole, most = _holders(found)
     best = total = 0.0
     begin = first = last = 0
     keep = []
@@ -137,8 +185,8 @@ def main_text(html: str, weights: dict[str, float]) -> str:
         else:
             weight = known.get(piece.around)
             if weight is None:
-                weight = known[piece.around] = _word_weight(piece.around, weights)
-            score = weight * len(piece.text.split()) if weight > 0 else -_TAG
+                weight = known[piece.around] = _word_weight(piece.around, weights, whole, most)
+            score = weight * piece.words if weight > 0 else -_TAG
             keep.append(weight > 0)
         if total <= 0:
             total, begin = 0.0, at

@@ -297,6 +297,20 @@ def test_main_text_leaves_out_what_surrounds_it(spark):
     assert "" in [r["text"] for r in found if r["page_id"] == 9]
 
 
+def test_names_around_the_whole_page_do_not_hide_it(spark):
+    # Made-up pages; some label their content.
+    prose = "".join(f"<p>Sentence number {i} says a few plain words more.</p>" for i in range(9))
+    wanted = "\n\n".join(f"Sentence number {i} says a few plain words more." for i in range(9))
+    menu = "<div class=sidebar><ul><li><a href=/>Other things to read on this site today</a></ul></div>"
+    widgets = prose.replace("<p>", "<div class='widget widget-text'><p>").replace("</p>", "</p></div>")
+    pages = [f"<body class=no-sidebar>{menu}<article>{prose}</article></body>", f"<body class=no-sidebar>{menu}{prose}</body>",
+             f"<body>{menu}<div class=has-sidebar><main>{prose}</main></div></body>", f"<body>{menu}{widgets}</body>",
+             f"<body>{menu}<article class='post share'>{widgets}</article></body>", f"<form id=login>{menu}{prose}</form>"]
+    for group in [pages, *([page] for page in pages)]:
+        weights = page_text.learn_weights(spark.createDataFrame([(page,) for page in group], "html string"))
+        assert [page_text.main_text(page, weights) for page in group] == [wanted] * len(group)
+
+
 # ------------------------------------------------------------------------- toxicity --
 
 def test_severity_on_held_out_texts(spark, empty):
