@@ -9,6 +9,10 @@ never share one, and no entity is its own surrogate, without any table that
 would have to be kept or shuffled.  By chance a surrogate may be the real
 data of someone else in the same text; this is checked, and the text's
 entities are then all permuted once more.
+
+A person is found by a common given name or surname, a title or initials.
+Given names and surnames have surrogates of their own, so a text that goes on
+with one of them alone still speaks of the same person.
 """
 
 from __future__ import annotations
@@ -24,17 +28,48 @@ from pyspark.sql import functions as F
 
 from .text import map_rows
 
-#: Common given names by script and gender; a capitalised word after one is a surname.
+#: Common given names by script and gender; a capitalised word after one is a surname.  Others are found by ``SURNAMES``,
+#: ``TITLES`` or an initial beside them.
 GIVEN_NAMES = {
     ("latin", "female"): "Alice Anna Barbara Carmen Charlotte Claire Elena Elizabeth Emma Hannah Ingrid Isabel Jennifer "
-                         "Julia Karen Laura Linda Lucia Maria Mary Olivia Patricia Sarah Sofia Susan Ursula".split(),
+                         "Julia Karen Laura Linda Lucia Maria Mary Olivia Patricia Sarah Sofia Susan Ursula "
+                          "Abigail Agnes Aisha Alexandra Amanda Amelia Amy Ana Andrea Angela Anita Anne Ashley Beatriz "
+                          "Brenda Camille Carol Caroline Catherine Chloe Christina Christine Cynthia Deborah Diana "
+                          "Donna Dorothy Eleanor Ellen Emily Eva Fatima Fiona Françoise Gabriela Gloria Greta Heather "
+                          "Heike Helen Helena Irene Isabella Jane Janet Jessica Joan Johanna Josephine Judith Julie "
+                          "Katharina Katherine Kathleen Kimberly Lisa Louise Lucy Margaret Marie Marta Martha Megan "
+                          "Melissa Mia Michelle Monika Nancy Natalie Nicole Nina Pamela Petra Pilar Priya Rachel Rebecca "
+                          "Renate Rosa Ruth Sabine Samantha Sandra Sharon Silvia Sophia Sophie Stephanie Teresa Valentina "
+                          "Vanessa Victoria Virginia Yolanda Zoe".split(),
     ("latin", "male"): "Andrew Antonio Carlos Charles Daniel David François George Hans Henry Jacques James Javier John "
-                       "Jürgen Karl Luis Michael Miguel Paul Peter Pierre Richard Robert Thomas William".split(),
+                       "Jürgen Karl Luis Michael Miguel Paul Peter Pierre Richard Robert Thomas William "
+                        "Aaron Adam Ahmed Alan Albert Alejandro Alexander Ali André Anthony Arthur Benjamin Bernd Brandon "
+                        "Brian Bruce Christian Christopher Dennis Diego Donald Douglas Edward Emmanuel Eric Ethan "
+                        "Felix Fernando Francisco Frank Franz Fritz Gary Gerald Gregory Harold Harry Hassan Heinrich Hugo "
+                        "Ian Ibrahim Jack Jacob Jason Jean Jeffrey Jeremy Jerry Jesús Joe Johannes Jonathan Jorge José "
+                        "Joseph Joshua Juan Justin Keith Kenneth Kevin Klaus Larry Lars Lawrence Liam Louis Lucas Manuel "
+                        "Marco Mario Martin Matthew Max Mohamed Mohammed Muhammad Nathan Nicholas Noah Oliver Oscar Otto "
+                        "Pablo Patrick Pedro Philip Philippe Rafael Ralph Raj Raymond Roger Ronald Ryan Samuel Scott Sean "
+                        "Sebastian Simon Stefan Stephen Steven Timothy Tyler Victor Vincent Walter Wolfgang Zachary".split(),
     ("cyrillic", "female"): "Анна Елена Ирина Мария Наталья Ольга Светлана Татьяна".split(),
     ("cyrillic", "male"): "Александр Алексей Владимир Дмитрий Иван Николай Павел Сергей".split(),
     ("greek", "female"): "Αικατερίνη Βασιλική Ελένη Μαρία Σοφία".split(),
     ("greek", "male"): "Γεώργιος Δημήτριος Ιωάννης Κωνσταντίνος Νικόλαος".split(),
 }
+#: Common surnames that are no other word; a capitalised word before one is a given name.
+SURNAMES = frozenset(
+    "Smith Johnson Williams Jones Davis Miller Wilson Anderson Taylor Thomas Moore Jackson Thompson Harris Robinson Lewis "
+    "Clark Allen Wright Scott Adams Nelson Mitchell Roberts Campbell Phillips Evans Edwards Collins Stewart Morris Murphy "
+    "Kennedy Kelly O'Brien O'Connor Sullivan García Garcia Martínez Martinez Rodríguez Rodriguez López Lopez Hernández "
+    "Hernandez González Gonzalez Pérez Perez Sánchez Sanchez Ramírez Ramirez Torres Fernández Fernandez Müller Schmidt "
+    "Schneider Fischer Weber Meyer Wagner Becker Schulz Hoffmann Dubois Durand Lefebvre Moreau Bernard Nguyen Patel Singh "
+    "Kumar Khan Kim Chen Wang Zhang Rossi Ferrari Silva Santos Иванов Петров Сидоров Смирнов Кузнецов".split())
+TITLES = frozenset("Mr Mrs Ms Miss Mister Dr Prof Professor Sir Herr Frau Señor Señora Sr Sra Monsieur Madame Mme".split())
+_NO_NAMES = frozenset(
+    "A After All Also An And Are As At Be Because Before But By Can Dear Did Do Does During For From Had Has Have He Her "
+    "Here Hello Hi His How However I If In Into Is It Its May My No Not Now Of On Or Our She Since So Some Than That The Their "
+    "Then There These They This Those Though To Today Was We Were What When Where Which While Who Why Will With Yes Yesterday "
+    "Yet You Your".split())
 #: Letters and digits that may stand for each other; all other characters stay.
 ALPHABETS = ("0123456789", "aeiou", "bcdfghjklmnpqrstvwxyz", "àáâãäåèéêëìíîïòóôõöøùúûü", "аеёиоуыэюя",
              "бвгджзйклмнпрстфхцчшщ", "αεηιουω", "βγδζθκλμνξπρστφχψ")
@@ -47,8 +82,14 @@ _ENTITY = re.compile(
     r"|(?<![\w+])(?P<card>\d{4}(?P<gap>[ -]?)\d{4}(?P=gap)\d{4}(?P=gap)\d{1,7})(?!\w)"
     r"|(?<![\w+])(?P<phone>\+\d{1,3}[ .-]?(?:\(\d{1,4}\)[ .-]?)?\d{2,4}(?:[ .-]?\d{2,4}){1,4}"
     r"|(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4})(?!\w)"
-    r"|(?<!\w)(?P<ssn>\d{3}-\d{2}-\d{4})(?!\w)"
-    rf"|\b(?P<given>{'|'.join(sorted(_GIVEN, key=len, reverse=True))}) (?P<surname>[^\W\d_a-zа-яα-ω][^\W\d_]+)\b")
+    r"|(?<!\w)(?P<ssn>\d{3}-\d{2}-\d{4})(?!\w)")
+_CAPITAL = f"[{''.join(c for c in map(chr, range(0x530)) if c.isupper())}]"
+_PART = rf"{_CAPITAL}(?:\.|(?:['’]{_CAPITAL})?[^\W\d_]++(?:[-'’]{_CAPITAL}[^\W\d_]++)*+)"
+_PARTICLES = frozenset("van von der den de la del di da bin al".split())
+_JOIN = rf"(?: (?:(?:{'|'.join(_PARTICLES)}) ){{0,3}}|(?<=\.))"
+_CAPITALISED = re.compile(rf"(?<!\w){_PART}(?:{_JOIN}{_PART})*+")
+_NAME_PART = re.compile(_PART)
+_TITLE_BEFORE = re.compile(rf"(?<!\w)(?:{'|'.join(TITLES)})\. ?\Z")
 _ROUNDS = 6
 #: How often a text's entities are permuted again; a text that names every entity of a small form never comes clear.
 _RETRIES = 8
@@ -115,10 +156,15 @@ class Surrogates:
                 return self.word(entity, kind)
             number = self.permute(int.from_bytes(bytes(parts), "big"), 1 << 32, kind)
             return ".".join(map(str, number.to_bytes(4, "big")))
-        if kind == "name":
-            given, surname = entity.split(" ")
-            names = _GIVEN[given]
-            return f"{names[self.permute(names.index(given), len(names), kind)]} {self.word(surname, kind)}"
+        if kind == "surname":
+            return self.word(entity, "name")
+        if kind == "given":
+            name = _plain(entity)
+            if name not in _GIVEN:
+                return self.word(entity, "name")
+            names = _GIVEN[name]
+            new = names[self.permute(names.index(name), len(names), "name")]
+            return new.upper() if entity.isupper() else new
         digits = re.sub(r"\D", "", entity)
         kept = max(0, len(digits) - 10) if kind == "phone" else 0
         if kind == "card":
@@ -136,11 +182,70 @@ def _check_digit(digits: str) -> int:
     return -sum(doubled) % 10
 
 
+def _plain(name: str) -> str:
+    """A name without its capitals, except for the first letter of each part."""
+    return name.title() if name.isupper() else name
+
+
+def _person(parts: list[str], titled: bool, opens: bool) -> tuple[int, int] | None:
+    """Which of some capitalised words in a row, the first and the last, are a person's name.
+
+    Where they open a sentence, a single letter may be a sentence of its own instead of an initial.
+    """
+    plain = [_plain(p) for p in parts]
+    initial = [p[1] == "." for p in parts]
+    if titled:
+        return None if plain[0] in _NO_NAMES else (0, min(len(parts), 4) - 1)
+    for first, name in enumerate(plain):
+        if name in TITLES and first + 1 < len(parts):
+            return first + 1, min(len(parts) - 1, first + 4)
+        if name in _NO_NAMES:
+            continue
+        last = first + 1
+        while last < len(parts) and (initial[last] or plain[last] in _GIVEN and last + 1 < len(parts)):
+            last += 1
+        if last >= len(parts) or plain[last] in _NO_NAMES:
+            continue
+        if name in _GIVEN or initial[first] and (last > first + 1 or first or not opens) or not initial[first] and last > first + 1 and initial[last - 1] or plain[last] in SURNAMES:
+            return first, last + (last + 1 < len(parts) and plain[last + 1] in SURNAMES)
+    return None
+
+
+def _people(text: str) -> Iterator[tuple[int, int, str]]:
+    """Given names, initials and surnames of the people in a text, and where one of their names stands alone."""
+    known: dict[str, str] = {}
+    runs = []
+    for match in _CAPITALISED.finditer(text):
+        start, end = match.span()
+        places = [m.span() for m in _NAME_PART.finditer(text, start, end)]
+        parts = [text[a:b] for a, b in places]
+        titled = text[start - 2:start] == ". " and _TITLE_BEFORE.search(text, max(0, start - 12), start)
+        opens = text[max(0, start - 3):start].rstrip(" \"'")[-1:] in ("", "\n", ".", "!", "?")
+        found = _person(parts, bool(titled), opens) if titled or len(parts) > 1 else None
+        kinds = {}
+        if found:
+            first, last = found
+            for i in range(first, last + 1):
+                surname = i == last or i > first and _plain(parts[i]) not in _GIVEN and parts[i][1] != "."
+                kinds[i] = "surname" if surname else "given"
+                if parts[i][1] != ".":
+                    known.setdefault(_plain(parts[i]), kinds[i])
+        runs.append((places, parts, kinds))
+    if known:
+        for places, parts, kinds in runs:
+            for i, (place, part) in enumerate(zip(places, parts)):
+                if kind := kinds.get(i) or known.get(_plain(part)):
+                    yield *place, kind
+
+
 def entities(text: str) -> Iterator[tuple[int, int, str]]:
-    """``(start, end, kind)`` of each entity, in order."""
-    for match in _ENTITY.finditer(text):
-        kind = match.lastgroup if match["given"] is None else "name"
-        yield match.start(), match.end(), "card" if kind == "gap" else kind
+    """``(start, end, kind)`` of each entity, in order; given names and surnames are entities of their own."""
+    found = [(*m.span(), "card" if m.lastgroup == "gap" else m.lastgroup) for m in _ENTITY.finditer(text)]
+    at = 0
+    for start, end, kind in sorted([*found, *_people(text)], key=lambda e: (e[0], -e[1])):
+        if start >= at:
+            yield start, end, kind
+            at = end
 
 
 def pseudonymise(text: str, surrogates: Surrogates) -> tuple[str, list[str]]:
@@ -156,7 +261,13 @@ def pseudonymise(text: str, surrogates: Surrogates) -> tuple[str, list[str]]:
     for start, end, kind in found:
         out += text[at:start], new[kind, text[start:end]]
         at = end
-    return "".join([*out, text[at:]]), [kind for _, _, kind in found]
+    kinds = []
+    for i, (start, _, kind) in enumerate(found):
+        if kind not in ("given", "surname"):
+            kinds.append(kind)
+        elif not i or found[i - 1][2] != "given" or not _PARTICLES.issuperset(text[found[i - 1][1]:start].split()):
+            kinds.append("name")  # a given name and what follows it are one
+    return "".join([*out, text[at:]]), kinds
 
 
 def with_surrogates(docs: DataFrame, secret: str, key: str = "doc_id", text: str = "text") -> DataFrame:

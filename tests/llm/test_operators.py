@@ -345,6 +345,23 @@ def test_permutations_move_every_number(size):
     assert sorted(moved) == list(range(size)) and all(a != b for a, b in enumerate(moved))
 
 
+def test_people_are_found_in_every_form_and_stay_the_same():
+    # Made-up people.
+    hide = surrogates.Surrogates(b"key")
+    text = "Anna Smith called. Smith said that Anna's friend, SMITH, left."
+    new, kinds = surrogates.pseudonymise(text, hide)
+    given, surname = new.split()[:2]
+    assert new == f"{given} {surname} called. {surname} said that {given}'s friend, {surname.upper()}, left."
+    assert kinds == ["name"] * 4 and given != "Anna" and surname != "Smith"
+    for name in ("Emily Smith", "John F. Kennedy", "JOHN SMITH", "J. F. Kennedy", "J.F. Kennedy", "Zelda Jones", "Xaver Q. Tromp",
+                 "Anna O'Hara-Lund", "Vincent van Dorp"):
+        new, kinds = surrogates.pseudonymise(f"Yesterday {name} came.", hide)
+        assert kinds == ["name"] and not set(re.findall(r"\w{4,}", name)) & set(re.findall(r"\w+", new)), new
+    assert "Tromp" not in surrogates.pseudonymise("We met Dr. Tromp and Mrs Tromp.", hide)[0]
+    for other in ("This is the MIT License. The New York Times wrote it.", "Take plan B. Then go."):
+        assert surrogates.pseudonymise(other, hide) == (other, [])
+
+
 def test_surrogates_keep_form_and_identity(spark, empty):
     # Made-up people and numbers.
     text = "John Smith, +1 (743) 555-3824 or 743-555-3824, 4111 1111 1111 1111, Ann.Lee@mail.example.com; John Smith"
