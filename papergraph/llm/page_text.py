@@ -15,8 +15,8 @@ most of its words, as on ``<body class="no-sidebar">``.
 from __future__ import annotations
 
 import re
-from collections import Counter
-from collections.abc import Iterator
+from collections import ChainMap, Counter
+from collections.abc import Iterator, Mapping
 from html import unescape
 from math import log
 from typing import NamedTuple
@@ -24,6 +24,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ..session import cut_lineage
 from .text import map_counts, map_rows
 
 _TOKEN = re.compile(
@@ -49,7 +50,7 @@ ASIDE = frozenset("ad ads advert advertisement advertising banner breadcrumb bre
 _ASIDE_TAGS = SECTIONS - {"article", "header", "main"}
 _CONTENT_TAGS = ("article", "main")
 
-#: Most names with a weight; the most frequent ones are kept.
+#: Most names whose weights are sent to every task; pages are joined with the weights of their rarer ones.
 MOST_NAMES = 10_000
 _WORD, _TAG = 5.0, 1.0
 _LEAST_TAG = 0.05
@@ -153,14 +154,22 @@ def _label_counts(html: str) -> Iterator[tuple[str, int, int]]:
                     yield name, n * inside, n * (not inside)
 
 
-def learn_weights(pages: DataFrame, html: str = "html") -> dict[str, float]:
-    """Log odds of standing inside the labelled content, per surrounding and per ``<tag>``, over all pages."""
-    counts = map_counts(pages.where(F.col(html).isNotNull()).select(html), lambda: _label_counts)
-    top = counts.orderBy((F.col("yes") + F.col("no")).desc(), "name").limit(MOST_NAMES).collect()
-    return {r["name"]: log((r["yes"] + 0.5) / (r["no"] + 0.5)) for r in top}
+def name_counts(pages: DataFrame, html: str = "html") -> DataFrame:
+    """``(name, yes, no)``: words or tags inside and outside labelled content, per surrounding and per ``<tag>``."""
+    return map_counts(pages.where(F.col(html).isNotNull()).select(html), lambda: _label_counts)
 
 
-def _word_weight(around: tuple[str, ...], weights: dict[str, float], whole: set[str], most: set[str]) -> float:
+def log_odds(rows) -> dict[str, float]:
+    """Weights of names from their counts: the log odds of standing inside the labelled content."""
+    return {r["name"]: log((r["yes"] + 0.5) / (r["no"] + 0.5)) for r in rows}
+
+
+def _page_names(html: str) -> set[str]:
+    found = list(pieces(html))
+    return {f"<{p.tag}>" for p in found if p.text is None}.union(*{p.around for p in found})
+
+
+def _word_weight(around: tuple[str, ...], weights: Mapping[str, float], whole: set[str], most: set[str]) -> float:
     """The lowest weight of any surrounding; words in no telling one are content.
 
     Learned weights go before what a name says by itself.
@@ -170,7 +179,7 @@ def _word_weight(around: tuple[str, ...], weights: dict[str, float], whole: set[
     return max(-_WORD, min(_WORD, min(own, default=_WORD)))
 
 
-def main_text(html: str, weights: dict[str, float]) -> str:
+def main_text(html: str, weights: Mapping[str, float]) -> str:
     """The text blocks of the best-scoring part, with single spaces inside and a blank line between them."""
     found = list(pieces(html))
     whole, most = _holders(found)
@@ -212,7 +221,19 @@ def page_texts(pages: DataFrame, key: str = "page_id", html: str = "html") -> Da
 
     A null or empty page, or one without words of its own, has the empty text.
     """
-    shared = pages.sparkSession.sparkContext.broadcast(learn_weights(pages, html))
-    kind = pages.schema[key].dataType.simpleString()
-    return map_rows(pages.select(key, F.coalesce(html, F.lit(""))), f"`{key}` {kind}, text string",
-                    lambda: lambda page, body: [(page, main_text(body, shared.value))])
+    counts = cut_lineage(name_counts(pages, html))
+    top = counts.orderBy((F.col("yes") + F.col("no")).desc(), "name").limit(MOST_NAMES + 1).collect()
+    shared = pages.sparkSession.sparkContext.broadcast(log_odds(top[:MOST_NAMES]))
+    schema = f"`{key}` {pages.schema[key].dataType.simpleString()}, text string"
+    bodies = pages.select(key, F.coalesce(html, F.lit("")).alias("_html"))
+    if len(top) <= MOST_NAMES:
+        return map_rows(bodies, schema, lambda: lambda page, body: [(page, main_text(body, shared.value))])
+    # Pages with the same source have the same names, so its digest is the key.
+    bodies = bodies.withColumn("_source", F.sha2("_html", 256))
+    used = map_rows(bodies.select("_source", "_html"), "_source string, name string", lambda: lambda source, body: [
+        (source, name) for name in _page_names(body) if name not in shared.value])
+    rare = used.distinct().join(counts, "name").groupBy("_source").agg(
+        F.collect_list(F.struct("name", "yes", "no")).alias("_rare"))
+    return map_rows(bodies.join(rare, "_source", "left").select(key, "_html", "_rare"), schema,
+                    lambda: lambda page, body, own: [
+                        (page, main_text(body, ChainMap(log_odds(own), shared.value) if own else shared.value))])

@@ -307,10 +307,20 @@ def test_names_around_the_whole_page_do_not_hide_it(spark):
              f"<body>{menu}<div class=has-sidebar><main>{prose}</main></div></body>", f"<body>{menu}{widgets}</body>",
              f"<body>{menu}<article class='post share'>{widgets}</article></body>", f"<form id=login>{menu}{prose}</form>"]
     for group in [pages, *([page] for page in pages)]:
-        weights = page_text.learn_weights(spark.createDataFrame([(page,) for page in group], "html string"))
+        counts = page_text.name_counts(spark.createDataFrame([(page,) for page in group], "html string"))
+        weights = page_text.log_odds(counts.collect())
         assert [page_text.main_text(page, weights) for page in group] == [wanted] * len(group)
 
 
+def test_rare_names_keep_their_weight(spark, monkeypatch):
+    # Made-up pages of many small sites, each with a name of its own for its menu.
+    pages = [(2 * i + labelled, f"<div class=m{i}>Some words of the menu here</div><{tag}><p>The text of page {i} is this one.</{tag}>")
+             for i in range(12) for labelled, tag in enumerate(["div", "article"])]
+    monkeypatch.setattr(page_text, "MOST_NAMES", 5)
+    found = page_text.page_texts(spark.createDataFrame(pages, "page_id long, html string")).collect()
+    assert {r["page_id"]: r["text"] for r in found} == {i: f"The text of page {i // 2} is this one." for i, _ in pages}
+
+
 # ------------------------------------------------------------------------- toxicity --
 
 def test_severity_on_held_out_texts(spark, empty):
