@@ -39,6 +39,7 @@ SHORTEST, LONGEST = 16, 64
 _MIX = np.array([0x9E3779B1, 0x85EBCA77, 0xC2B2AE3D, 0x27D4EB2F], np.uint32)
 #: Fewest and most cells of a fingerprint in each of its three rows; the most tell about 150 differing passages.
 FEWEST_CELLS, MOST_CELLS = 4, 64
+_FULL = 0.97  # a table with fewer empty cells can hardly be peeled
 _CELL = np.dtype([("count", "<i4"), ("digest", "<u8"), ("check", "<u8")])
 _ROWS = 3
 _ROW = np.arange(_ROWS)[:, None]
@@ -157,7 +158,7 @@ def _checks(digests: np.ndarray) -> np.ndarray:
 
 def difference(old: np.ndarray, new: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """``(removed, added)`` passage digests, from tables that grow until they can be peeled."""
-    cells = 1 << max(2, (len(old) + len(new)).bit_length() - 2)
+    cells = 1 << max(2, (len(old) + len(new)).bit_length() - 1)
     while True:
         table = Table(old, cells)
         table.put(new, -1)
@@ -173,6 +174,8 @@ def likeness(old: np.ndarray, new: np.ndarray, left: Table | None = None) -> flo
     ``left`` is the difference of their fingerprints; larger tables are made only if it can't be peeled.
     """
     total = len(old) + len(new)
+    if left and np.count_nonzero(left.digest) > _FULL * len(left.digest):
+        left = None
     found = left and left.peel() or difference(old, new)
     return 1 - sum(map(len, found)) / total if total else 1.0
 
