@@ -12,9 +12,12 @@ from pyspark.sql import functions as F
 from . import secret_scan, simhash
 from .decontamination import benchmark_passages, covered_words
 from .licences import NAMES, licence_places
+from .merkle import merkle_proofs, row_digest
 from .packing import pack_sequences, token_pieces
 from .page_text import page_texts
 from .paragraph_sketch import edited_fingerprints
+from .source_audit import source_divergence
+from .subwords import encoded_texts
 from .surrogates import with_surrogates
 from .token_counts import token_counts
 from .toxicity import fit_severity, toxic_severity
@@ -109,3 +112,36 @@ def document_surrogates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document with its personal data replaced, under the key in ``spark.papergraph.surrogateKey``."""
     secret = spark.conf.get("spark.papergraph.surrogateKey", "papergraph")
     return with_surrogates(_read(spark, data_dir, "documents"), secret)
+
+
+def document_subwords(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's subword ids and the text they give back, as digests."""
+    found = encoded_texts(_read(spark, data_dir, "documents"), decoded=True)
+    return found.select(
+        "doc_id", F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def document_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's Merkle proof, and whether a copy of it passes the check.
+
+    Copies of the documents whose id has an even CRC-32 have lost their line
+    breaks, so those that had any must fail.
+    """
+    docs = _read(spark, data_dir, "documents")
+    row = [F.col(c) for c in ("doc_id", "source", "lang", "n_chars")]
+    copied = F.when(F.crc32(F.col("doc_id").cast("string")) % 2 == 0, F.replace("text", F.lit("\n"), F.lit("")))
+    leaf = row_digest(*row, F.col("text"))
+    changed = copied.isNotNull() & F.contains("text", F.lit("\n"))
+    leaves = docs.select("doc_id", "source", leaf.alias("leaf"), F.when(changed, row_digest(*row, copied)).alias("copy"))
+    proofs = merkle_proofs(leaves.select("doc_id", "source", "leaf", F.coalesce("copy", "leaf").alias("claimed")))
+    beside = F.flatten(F.zip_with("left", "right", lambda a, b: F.array(a, b)))
+    return proofs.select(
+        "doc_id", "leaf", "subroot", "root", F.sha2(F.array_join(beside, ""), 256).alias("proof_sha256"),
+        "folded_root", (F.col("folded_root") == F.col("root")).alias("verified"))
+
+
+def source_word_divergence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far the sources of each language differ in their words, and by which words."""
+    return source_divergence(_read(spark, data_dir, "documents"))
