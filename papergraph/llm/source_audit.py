@@ -19,6 +19,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -93,7 +94,7 @@ def _slices(batches: Iterator[pa.RecordBatch], most: int) -> Iterator[pa.Table]:
     """Rows joined or cut to tables of at most ``most`` bytes of text (a longer text stays whole)."""
     held, size = [], 0
     for batch in batches:
-        lengths = np.array(pa.compute.binary_length(batch.column(2)).fill_null(0))
+        lengths = np.array(pc.binary_length(batch.column(2)).fill_null(0))
         at = 0
         while at < len(lengths):
             room = np.searchsorted(np.cumsum(lengths[at:]), most - size, "right")
