@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from ..session import cut_lineage
 
 #: Bytes of text whose words are sorted together.
-SLICE_BYTES = 16 << 20
+SLICE_BYTES = 8 << 20
 #: Table cells (words times sources) compared at once.
 CELLS = 1 << 20
 SCALE = 1000
@@ -219,8 +219,10 @@ def source_divergence(docs: DataFrame, least_docs: int = 10, top: int = 10) -> D
         F.col("source") != F.col("item")).join(sums, ["lang", "source", "item"], "left").select(
         "lang", "source", F.lit("pair").alias("part"), "item", F.coalesce("value", F.lit(0)).alias("value"))
     order = Window.partitionBy("lang", "source", "part").orderBy(F.desc("value"), F.asc("item"))
-    return pairs.unionByName(compared.where("part = 'term'")).withColumn("rank", F.row_number().over(order)).where(
-        (F.col("part") == "pair") | (F.col("rank") <= top))
+    rank = F.row_number().over(order)
+    # Ranked apart, so that tasks drop all but a source's best words before the exchange.
+    terms = compared.where("part = 'term'").withColumn("rank", rank).where(F.col("rank") <= top)
+    return pairs.withColumn("rank", rank).unionByName(terms)
 
 
 def _compared(lang: str, rows: list, places: dict[str, int], total: np.ndarray, terms: int,
