@@ -26,8 +26,8 @@ from pyspark.sql import functions as F
 from ..session import cut_lineage
 
 WIDTH = 3
-#: Levels of one superblock: 3 ** 9 = 19,683 leaves.
-LEVELS = 9
+#: Levels of one superblock: 3 ** 7 = 2,187 leaves.
+LEVELS = 7
 
 
 def row_digest(*columns: Column) -> Column:
