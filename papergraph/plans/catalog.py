@@ -499,6 +499,39 @@ def near_duplicate_titles(spark, data_dir):
     return run(_papers(spark, data_dir))
 
 
+def citation_cycles(spark, data_dir):
+    from ..operators.citation_paths import citation_cycles as run
+    return run(_papers(spark, data_dir))
+
+
+def citation_main_path(spark, data_dir):
+    from ..operators.citation_paths import citation_main_path as run
+    return run(_papers(spark, data_dir))
+
+
+def author_brokerage(spark, data_dir):
+    from ..operators.author_networks import author_brokerage as run
+    return run(_papers(spark, data_dir))
+
+
+def author_reach_profile(spark, data_dir):
+    from ..operators.author_networks import author_reach_profile as run
+    return run(_papers(spark, data_dir))
+
+
+# --- the corpus along time -----------------------------------------------------------------
+
+def topic_bursts(spark, data_dir):
+    from ..operators.over_time import topic_bursts as run
+    return run(_papers(spark, data_dir))
+
+
+def citations_as_of(spark, data_dir):
+    from ..operators.over_time import citations_as_of as run
+    return _written(run(read_table(spark, data_dir, "field_labels"), _papers(spark, data_dir),
+                        read_table(spark, data_dir, "paper_revisions")), "labels-as-of")
+
+
 def vertex_rank_resumable(spark, data_dir, job_dir=None):
     """Pass the ``job_dir`` of a stopped run to go on from its last finished step."""
     return ranking.vertex_rank_resumable(_papers(spark, data_dir), job_dir or fresh_dir(spark, "rank-steps"), 10)

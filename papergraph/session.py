@@ -36,6 +36,19 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def saved(df: DataFrame) -> DataFrame:
+    """Write ``df`` as a table of its own in shared storage and read it back.
+
+    For loops that join their state with itself.  Spark plans later steps
+    with the table's real size.  A checkpoint keeps the size guessed before
+    it instead; such a guess is squared every round, until working out the
+    number takes longer than the job.
+    """
+    folder = fresh_dir(df.sparkSession, "step")
+    df.write.parquet(folder)
+    return df.sparkSession.read.schema(df.schema).parquet(folder)
+
+
 # Starting settings for a large cluster (about 100 TB of corpus).  Adaptive
 # execution sizes the shuffles at run time: it coalesces small partitions to
 # the advisory size, splits skewed join partitions (a venue holding a tenth
