@@ -46,8 +46,10 @@ HOLDERS = SECTIONS | frozenset("body div dl ol section table ul".split())
 ASIDE = frozenset("ad ads advert advertisement advertising banner breadcrumb breadcrumbs comment comments cookie cookies "
                   "consent disqus footer form login menu modal nav navbar navigation newsletter notice notification "
                   "pagination popup promo promoted related share sharing sidebar signup social sponsor sponsored subscribe "
-                  "toolbar widget".split())
-_ASIDE_TAGS = SECTIONS - {"article", "header", "main"}
+                  "toolbar widget reply replies respond responses".split())
+#: The name of a ``header`` element inside an article or ``main``; it holds the title and not the site's own header.
+TITLE_HEADER = "header of an article"
+_ASIDE_TAGS = SECTIONS - {"article", "main"}
 _CONTENT_TAGS = ("article", "main")
 
 #: Most names whose weights are sent to every task; pages are joined with the weights of their rarer ones.
@@ -86,7 +88,7 @@ def pieces(html: str) -> Iterator[Piece]:
         if tag in HOLDERS:
             if not match["close"]:
                 stack.append((tag, around, part))
-                around += _names(tag, match["rest"])
+                around += _names(TITLE_HEADER if tag == "header" and part else tag, match["rest"])
                 if tag == "article" and part <= 0 or tag == "main" and not part:
                     parts += 1
                     part = parts if tag == "article" else -parts
@@ -99,7 +101,7 @@ def pieces(html: str) -> Iterator[Piece]:
 
 
 def _names(tag: str, attributes: str) -> tuple[str, ...]:
-    found = [tag] if tag in SECTIONS else []
+    found = [tag] if tag in SECTIONS or tag == TITLE_HEADER else []
     for values in _NAMES.findall(attributes) if attributes else ():
         found += ["." + name for name in "".join(values).lower().split()]
     return tuple(found)

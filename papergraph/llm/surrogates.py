@@ -2,7 +2,7 @@
 
 Each detected entity becomes another that looks alike: a phone number keeps
 its punctuation and country code, a card number its valid check digit, a
-name its gender, script and capitals.  The replacement is a keyed
+name its gender, script and capitals, an account number its country.  The replacement is a keyed
 permutation of all entities of that form.  So the same entity gets the same
 surrogate in every text, whatever its punctuation or capitals, two entities
 never share one, and no entity is its own surrogate, without any table that
@@ -78,6 +78,7 @@ _GIVEN = {name: names for names in GIVEN_NAMES.values() for name in names}
 
 _ENTITY = re.compile(
     r"(?P<email>[\w.+-]+@[\w-]+(?:\.[\w-]+)+)"
+    r"|(?<!\w)(?P<iban>[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?)(?!\w)"
     r"|(?<![\w.])(?P<ip>(?:\d{1,3}\.){3}\d{1,3})(?![\w]|\.\d)"
     r"|(?<![\w+])(?P<card>\d{4}(?P<gap>[ -]?)\d{4}(?P=gap)\d{4}(?P=gap)\d{1,7})(?!\w)"
     r"|(?<![\w+])(?P<phone>\+\d{1,3}[ .-]?(?:\(\d{1,4}\)[ .-]?)?\d{2,4}(?:[ .-]?\d{2,4}){1,4}"
@@ -146,6 +147,23 @@ class Surrogates:
         return "".join(out)
 
     def replace(self, kind: str, entity: str) -> str:
+        """The surrogate of an entity; digits of other scripts count as 0 to 9 and keep their script."""
+        zeros = [ord(c) - int(c) for c in entity if c.isdecimal() and not c.isascii()]
+        if not zeros:
+            return self._replace(kind, entity)
+        new = self._replace(kind, re.sub(r"\d", lambda digit: str(int(digit[0])), entity))
+        same_form = len(new) == len(entity)
+        return "".join(
+            c if not c.isdecimal() or same_form and entity[i].isascii()
+            else chr(int(c) + (ord(entity[i]) - int(entity[i]) if same_form and entity[i].isdecimal() else zeros[0]))
+            for i, c in enumerate(new))
+
+    def _replace(self, kind: str, entity: str) -> str:
+        if kind == "iban":
+            plain = entity.replace(" ", "")
+            new = self.word(plain[4:], f"{kind} {plain[:2]}")
+            signs = iter(f"{plain[:2]}{98 - _remainder(f'{new}{plain[:2]}00'):02}{new}")
+            return re.sub(r"\S", lambda _: next(signs), entity)
         if kind == "email":
             name, domain = entity.split("@")
             host, _, top = domain.rpartition(".")
@@ -182,6 +200,15 @@ def _check_digit(digits: str) -> int:
     return -sum(doubled) % 10
 
 
+def _valid_account(account: str) -> bool:
+    return _remainder(account[4:] + account[:4]) == 1
+
+
+def _remainder(account: str) -> int:
+    """An account number's remainder by 97, letters counting from 10; 1 for a valid one turned to its check digits."""
+    return int("".join(str(int(c, 36)) for c in account)) % 97
+
+
 def _plain(name: str) -> str:
     """A name without its capitals, except for the first letter of each part."""
     return name.title() if name.isupper() else name
@@ -240,7 +267,8 @@ def _people(text: str) -> Iterator[tuple[int, int, str]]:
 
 def entities(text: str) -> Iterator[tuple[int, int, str]]:
     """``(start, end, kind)`` of each entity, in order; given names and surnames are entities of their own."""
-    found = [(*m.span(), "card" if m.lastgroup == "gap" else m.lastgroup) for m in _ENTITY.finditer(text)]
+    found = [(*m.span(), "card" if m.lastgroup == "gap" else m.lastgroup) for m in _ENTITY.finditer(text)
+             if m.lastgroup != "iban" or _valid_account(m[0].replace(" ", ""))]
     at = 0
     for start, end, kind in sorted([*found, *_people(text)], key=lambda e: (e[0], -e[1])):
         if start >= at:

@@ -27,6 +27,11 @@ REMEMBERED = 300_000
 _PLAIN = re.compile(r"[!-&(-~À-ÖØ-öø-ÿ]+")
 _PARTS = re.compile(r"[a-zß-öø-ÿ]+|[0-9]|[!-&(-/:-@\[-`{-~]+")
 
+# Byte-level tokenizers write each byte as a printable character: itself, or for the others the next one from U+0100.
+_PRINTABLE = [*range(33, 127), *range(161, 173), *range(174, 256)]
+_BYTE_SIGNS = {b: b for b in _PRINTABLE} | {
+    b: 256 + i for i, b in enumerate(b for b in range(256) if b not in _PRINTABLE)}
+
 
 def default_file() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
@@ -84,9 +89,9 @@ class WordEncoder:
         return self._encode(s)
 
     def _part(self, part: str) -> bytes:
-        if part.isascii():  # the byte alphabet leaves printable ASCII as it is
-            return pack(token.id for token in self.tokenizer.model.tokenize(part))
-        return self._encode(part)
+        if not part.isascii():  # printable ASCII is written as it is
+            part = part.encode().decode("latin-1").translate(_BYTE_SIGNS)
+        return pack([token.id for token in self.tokenizer.model.tokenize(part)])
 
     def _encode(self, text: str) -> bytes:
         return pack(self.tokenizer.encode(text, add_special_tokens=False).ids)

@@ -387,3 +387,44 @@ def test_surrogates_keep_form_and_identity(spark, empty):
     assert surrogates._check_digit(digits[:-1]) == int(digits[-1])
     assert not any(old in new[0] for old in ("Smith", "555", "4111", "Lee@"))
     assert surrogates.with_surrogates(empty, "key").count() == 0
+
+
+def test_digits_of_any_script_keep_their_form():
+    # Made-up numbers.
+    own = surrogates.Surrogates(b"key")
+    for text in ("Card ４１１１ １１１１ １１１１ １１１１ now", "٤١١١١١١١١١١١١١١١", "+81 ９０-１２３４-５６７８", "１０.0.0.1",
+                 "DE89 3704 0044 0532 0130 00"):
+        new, kinds = surrogates.pseudonymise(text, own)
+        assert new != text and len(kinds) == 1
+        if "." not in text:
+            assert [ord(c) - int(c) if c.isdecimal() else c for c in new] == [
+                ord(c) - int(c) if c.isdecimal() else c for c in text]
+    plain, wide = (surrogates.pseudonymise(t, own)[0] for t in ("4111111111111111", "４１１１１１１１１１１１１１１１"))
+    assert plain == "".join(str(int(c)) for c in wide)
+    new, kinds = surrogates.pseudonymise("Pay GB82 WEST 1234 5698 7654 32 today", own)
+    account = new[4:-6].replace(" ", "")
+    assert kinds == ["iban"] and account[:2] == "GB" and surrogates._valid_account(account)
+
+
+def test_random_signs_never_stop_the_replacement():
+    rng = random.Random(13)
+    own = surrogates.Surrogates(b"key")
+    signs = "0123456789٠٣٩０５９𝟎𝟗५²½ǅßİŉAaZz@.+-() '’,\n:ÉéЖжΩω日本\u0301\u200d"
+    for _ in range(3000):
+        text = "".join(rng.choices(signs, k=rng.randint(1, 60)))
+        text += rng.choice(["", " 4111 1111 1111 1111", " Anna " + rng.choice(signs) + "İx", " +49 30 ५५५५ 1234"])
+        surrogates.pseudonymise(text, own)
+
+
+def test_articles_keep_their_own_header():
+    # Made-up pages with a header for the site and one for the article, then with reader comments.
+    page = ("<body><header class=top>Our Site</header><article><header><h1>The title</h1></header><p>{} words of the text."
+            "</p><div class=replies><p>I like it</p></div></article></body>")
+    pages = [page.format(i) for i in range(4)]
+    weights = page_text.log_odds(
+        {"name": n, "yes": sum(y for m, y, _ in found if m == n), "no": sum(o for m, _, o in found if m == n)}
+        for found in [[c for p in pages for c in page_text._label_counts(p)]] for n in {m for m, *_ in found})
+    for known in (weights, {}):
+        assert page_text.main_text(pages[1], known) == "The title\n\n1 words of the text."
+    plain = "<body><header>Our Site</header><div><h1>The title</h1><p>Some words of the text.</p></div></body>"
+    assert page_text.main_text(plain, {}) == "The title\n\nSome words of the text."
