@@ -125,7 +125,7 @@ def citation_pagerank(papers: DataFrame, damping: float = 0.85, tol: float = 1e-
 
 # ---------------------------------------------------------------------- HITS --
 
-def citation_hits(papers: DataFrame, tol: float = 1e-7) -> DataFrame:
+def citation_hits(papers: DataFrame, tol: float = 1e-7, most_rounds: int = 2000) -> DataFrame:
     """Hub and authority scores (principal eigenvectors), each scaled to sum 1.
 
     Power iteration from all ones: authority = sum of citing hubs, hub = sum
@@ -142,7 +142,7 @@ def citation_hits(papers: DataFrame, tol: float = 1e-7) -> DataFrame:
     links = edges.persist(StorageLevel.MEMORY_AND_DISK)
     hub = nodes.select("id", F.lit(1.0).alias("hub"))
     auth, before = None, None
-    while True:
+    for _ in range(most_rounds):
         a_raw = cut_lineage(
             links.join(hub.select(F.col("id").alias("src"), "hub"), "src")
             .groupBy(F.col("dst").alias("id")).agg(F.sum("hub").alias("a")))
@@ -168,6 +168,8 @@ def citation_hits(papers: DataFrame, tol: float = 1e-7) -> DataFrame:
             if change < 1e-15 or left is not None and left * change / before < tol:
                 break
             before = change
+    else:
+        raise ArithmeticError(f"hub and authority scores did not settle within {most_rounds} rounds")
     result = nodes.join(hub, "id", "left")
     result = result.join(auth, "id", "left") if auth is not None else result.withColumn("authority", F.lit(None))
     return result.select(

@@ -76,11 +76,16 @@ class ClassifierResult:
 
 
 def field_classifier(papers: DataFrame, labels: DataFrame, num_features: int = 1 << 16) -> ClassifierResult:
-    """Train on two thirds of the labelled papers, report accuracy on the rest, predict all."""
+    """Train on two thirds of the labelled papers, report accuracy on the rest, predict all.
+
+    Without a labelled paper there is nothing to learn from, so no paper gets a field.
+    """
     recs = records(papers, "title", "paperAbstract", "topics")
     docs = recs.select("id", paper_text(recs).alias("text")).persist(StorageLevel.MEMORY_AND_DISK)
     resolved = resolve_labels(labels).join(docs.select(F.col("id").alias("paper_id")), "paper_id", "left_semi")
     n = resolved.count()
+    if not n:
+        return ClassifierResult(docs.select("id", F.lit(None).cast("string").alias("field")).limit(0), 0.0, 0.0)
     ranked = global_rank(resolved, "paper_id")
     labelled = ranked.join(docs.withColumnRenamed("id", "paper_id"), "paper_id").select(
         "paper_id", "text", "field", (F.col("rank") < n // 3).alias("held_out"))
@@ -125,7 +130,8 @@ def coauthor_link_prediction(papers: DataFrame, n: int = 100, history_share: flo
     operator, so no author's whole neighbourhood is paired up.
     """
     recs = records(papers, "year", "authors").where(F.col("year").isNotNull())
-    cutoff = int(recs.approxQuantile("year", [history_share], 0.001)[0])
+    years = recs.approxQuantile("year", [history_share], 0.001)
+    cutoff = int(years[0]) if years else 0
     pa = recs.select("id", "year", F.explode(F.array_distinct(slot_ids("authors"))).alias("author_id")).persist(
         StorageLevel.MEMORY_AND_DISK)
 

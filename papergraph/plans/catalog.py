@@ -519,6 +519,21 @@ def author_reach_profile(spark, data_dir):
     return run(_papers(spark, data_dir))
 
 
+def coauthor_modularity_groups(spark, data_dir):
+    """Writes the groups and, beside them, the modularity reached."""
+    from ..operators.author_groups import coauthor_modularity_groups as run
+    found = run(_papers(spark, data_dir))
+    out = fresh_dir(spark, "author-groups")
+    found.groups.write.parquet(out)
+    spark.createDataFrame([(found.modularity,)], "modularity double").write.parquet(f"{out}-quality")
+    return spark.read.parquet(out)
+
+
+def cocitation_backbone(spark, data_dir):
+    from ..operators.backbone import cocitation_backbone as run
+    return run(_papers(spark, data_dir))
+
+
 # --- the corpus along time -----------------------------------------------------------------
 
 def topic_bursts(spark, data_dir):

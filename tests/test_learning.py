@@ -80,3 +80,11 @@ def test_disambiguation_worked_example(spark):
     assert out[("q4", 0)].author_id == "a1"
     assert out[("q5", 0)].author_id == out[("q6", 0)].author_id
     assert out[("q5", 0)].author_id.startswith("new-") and out[("q5", 0)].method == "new_author"
+
+
+def test_no_papers_give_no_predictions(spark):
+    from papergraph.sources.schema import PAPER
+    papers = spark.createDataFrame([], PAPER)
+    labels = spark.createDataFrame([], "paper_id string, field string, annotator string, labeled_at timestamp")
+    assert learning.field_classifier(papers, labels).predictions.count() == 0
+    assert learning.coauthor_link_prediction(papers).pairs.count() == 0
