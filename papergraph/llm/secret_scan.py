@@ -130,14 +130,16 @@ def with_secrets(docs: DataFrame, rules: tuple[Rule, ...] = RULES, key: str = "d
     and the ``rank`` of its rule.  Each rule finds its leftmost matches that
     don't overlap; secrets of different rules may.  A null text has none.
     Repeated and null keys are allowed.  A column that has the new one's name
-    is replaced.
+    is replaced; others may have any name.
     """
     queries = {rule.kind: trigram_query(rule.pattern) for rule in rules}
     indexed = {kind: query for kind, query in queries.items() if query}
-    searched = docs.drop(column)
-    columns = searched.columns
+    columns = docs.drop(column).columns
+    own = [f"own{i}" for i in range(len(columns))]
+    key, text = own[columns.index(key)], own[columns.index(text)]
+    searched = docs.drop(column).toDF(*own)
     if indexed:
-        chosen = cut_lineage(candidates(docs, indexed, key, text))
+        chosen = cut_lineage(candidates(searched, indexed, key, text))
         if chosen.count() <= BROADCAST_ROWS:
             chosen = F.broadcast(chosen)
         searched = searched.join(chosen, F.col(key).eqNullSafe(F.col("_key")), "left")
@@ -147,7 +149,8 @@ def with_secrets(docs: DataFrame, rules: tuple[Rule, ...] = RULES, key: str = "d
             matches = F.when(F.array_contains("_rules", rule.kind), matches)
         searched = searched.withColumn(f"_found{rank}", matches)
     spans = [_spans(rule, rank, text, f"_found{rank}") for rank, rule in enumerate(rules)]
-    return searched.select(*columns, F.array_sort(F.concat(*spans)).alias(column))
+    named = [F.col(c).alias(name) for c, name in zip(own, columns)]
+    return searched.select(*named, F.array_sort(F.concat(*spans)).alias(column))
 
 
 def _spans(rule: Rule, rank: int, text: str, matches: str) -> Column:
