@@ -21,28 +21,36 @@ from papergraph.session import fresh_dir
 SEQUENCE_TOKENS = 2048
 
 
-def _without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
-    """The documents whose key is not among the rejected ones."""
-    return docs.join(rejected.select(F.col("doc_id").alias("_rejected")), F.col("doc_id") == F.col("_rejected"),
-                     "left_anti")
+def _whole_rows(docs: DataFrame) -> DataFrame:
+    """Each document as one value ``doc`` beside its text.
+
+    With the row itself as their key, operators judge each row on its own,
+    also where ids are null or repeat, and no join has to find it again.
+    """
+    return docs.select(F.struct("*").alias("doc"), "text")
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents that the severity model, fitted on the labelled ones, does not find toxic."""
     model = fit_severity(docs, spark.read.parquet(f"{data_dir}/labels.parquet"))
-    return _without(docs, toxic_severity(docs, model).where("toxic"))
+    return toxic_severity(_whole_rows(docs), model, key="doc").where(~F.col("toxic")).select("doc.*")
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """One document, the one with the smallest id, of each group of near-duplicates."""
+    """One document, the one with the smallest id, of each group of near-duplicates.
+
+    Rows without an id stay.  Rows that share an id count as one document:
+    all of them go if one repeats a document with a smaller id.
+    """
     groups = near_duplicate_groups(fingerprints(docs, shingle=3), max_bits=2)
-    return _without(docs, groups.where(F.col("doc_id") != F.col("component_id")))
+    rejected = groups.where(F.col("doc_id") != F.col("component_id")).select(F.col("doc_id").alias("_rejected"))
+    return docs.join(rejected, F.col("doc_id") == F.col("_rejected"), "left_anti")
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents that repeat no passage of a benchmark item."""
-    found = benchmark_passages(docs, spark.read.parquet(f"{data_dir}/benchmark.parquet"))
-    return _without(docs, found.where(F.size("spans") > 0))
+    found = benchmark_passages(_whole_rows(docs), spark.read.parquet(f"{data_dir}/benchmark.parquet"), key="doc")
+    return found.where(F.size("spans") == 0).select("doc.*")
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
