@@ -24,8 +24,9 @@ from pyspark.sql import functions as F
 from .text import map_rows, utf8, words
 
 WINDOW = 10
-#: Benchmark text that one search table may hold; a larger benchmark is searched in several blocks.
-BLOCK_BYTES = 32 << 20
+#: Benchmark text that one search may hold (about 25 times that in memory while it is built); a larger benchmark is
+#: searched in several blocks.
+BLOCK_BYTES = 16 << 20
 
 _SPANS = "spans array<struct<start:long,end:long,item:string>>"
 
