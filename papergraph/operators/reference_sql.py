@@ -423,6 +423,21 @@ tagged AS (SELECT DISTINCT r.id, t FROM recs r, UNNEST(r.topics) AS u(t) WHERE t
 SELECT a.t AS citing_topic, b.t AS cited_topic, count(*) AS citations
 FROM cites c JOIN tagged a ON a.id = c.src JOIN tagged b ON b.id = c.dst GROUP BY ALL"""
 
+STREAM_WITHDRAWAL_ALERTS = """
+WITH events AS (SELECT DISTINCT rev_id, paper_id, op, changed_at FROM paper_revisions),
+ordered AS (
+    SELECT *, lag(op) OVER (PARTITION BY paper_id ORDER BY changed_at, rev_id) AS before FROM events)
+SELECT rev_id, paper_id, changed_at AS withdrawn_at
+FROM ordered d
+WHERE op = 'delete'
+  AND (before = 'upsert' OR (before IS NULL AND paper_id IN (SELECT id FROM papers WHERE id IS NOT NULL)))
+  AND NOT EXISTS (
+    SELECT 1 FROM events u
+    WHERE u.paper_id = d.paper_id AND u.op = 'upsert' AND u.changed_at <= d.changed_at + INTERVAL 30 DAY
+      AND (u.changed_at > d.changed_at OR (u.changed_at = d.changed_at AND u.rev_id > d.rev_id)))
+  AND changed_at + INTERVAL 30 DAY <= (SELECT max(changed_at) FROM events)
+"""
+
 REFERENCE_SQL = {
     "rank_comparison_report": RANK_COMPARISON_REPORT,
     "reviewer_suggestions": REVIEWER_SUGGESTIONS,
@@ -492,6 +507,7 @@ REFERENCE_SQL = {
     "stream_dedup_revisions": STREAM_DEDUP_REVISIONS,
     "stream_venue_daily_events": STREAM_VENUE_DAILY_EVENTS,
     "stream_citation_counts": STREAM_CITATION_COUNTS,
+    "stream_withdrawal_alerts": STREAM_WITHDRAWAL_ALERTS,
     "refresh_ranks_after_revisions": REFRESH_RANKS_AFTER_REVISIONS,
     "ranking_report_run": RANKING_REPORT_RUN,
     "corpus_quality_report": CORPUS_QUALITY_REPORT,

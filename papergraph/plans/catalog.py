@@ -425,6 +425,14 @@ def approx_top_cited_stream(spark, data_dir):
     return st.read_top_cited(spark, f"{base}/summary")
 
 
+def stream_withdrawal_alerts(spark, data_dir):
+    from ..streaming import withdrawals as st
+    base = fresh_dir(spark, "withdrawal-alerts")
+    st.stream_withdrawal_alerts(_feed(spark, data_dir), f"{data_dir.rstrip('/')}/papers.parquet", base,
+                                f"{base}/checkpoint")
+    return st.read_withdrawal_alerts(spark, base)
+
+
 # --- graph algorithms ----------------------------------------------------------------
 
 def citation_pagerank(spark, data_dir):
@@ -577,3 +585,8 @@ def author_disambiguation(spark, data_dir):
 def paper_topic_clustering(spark, data_dir):
     from ..operators.learning import paper_topic_clustering as run
     return run(_papers(spark, data_dir))
+
+
+def paper_walk_vectors(spark, data_dir):
+    from ..operators.walks import paper_walk_vectors as run
+    return run(_papers(spark, data_dir))

@@ -7,12 +7,13 @@ rather than recomputing the lineage from the raw corpus.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators import graph, leaderboards, ranking
+from ..session import cut_lineage
 from ..sources.corpus import records
 
 
@@ -108,8 +109,11 @@ def ranking_report(papers: DataFrame, out_dir: str, n: int = 50) -> DataFrame:
         )
 
     rank_order = [F.round("rank", 6).desc(), F.col("id").asc()]
-    named = ranking.attach_names(g, scores.join(
-        F.broadcast(_top_ids(scores, n)), ["id", "type"], "left_semi"))
+    winners = cut_lineage(_top_vertices(scores, n))
+    winners_slots = g.slots.join(
+        F.broadcast(winners.where(F.col("type") == graph.AUTHOR).select(F.col("id").alias("author_id"))),
+        "author_id", "left_semi")
+    named = ranking.attach_names(replace(g, slots=winners_slots), winners)
     parts = []
     for bname, vtype in (("paper_rank", graph.PAPER), ("author_rank", graph.AUTHOR), ("venue_rank", graph.VENUE)):
         parts.append(board(bname, named.where(F.col("type") == vtype), F.col("id"),
@@ -170,10 +174,7 @@ def _order_window(order):
     return Window.partitionBy(F.lit(1)).orderBy(*order)
 
 
-def _top_ids(scores: DataFrame, n: int) -> DataFrame:
-    """``(id, type)`` of the top ``n`` vertices of each type (3n rows at most)."""
-    from functools import reduce
-    order = [F.round("rank", 6).desc(), F.col("id").asc()]
-    tops = [scores.where(F.col("type") == t).orderBy(*order).limit(n).select("id", "type")
-            for t in (graph.PAPER, graph.AUTHOR, graph.VENUE)]
-    return reduce(lambda a, b: a.unionByName(b), tops)
+def _top_vertices(scores: DataFrame, n: int) -> DataFrame:
+    """The top ``n`` vertices of each type (3n rows at most)."""
+    papers, authors, venues = (ranking._top(scores, t, n) for t in (graph.PAPER, graph.AUTHOR, graph.VENUE))
+    return papers.unionByName(authors).unionByName(venues)

@@ -324,6 +324,7 @@ def stream_top_cited(feed: DataFrame, out_dir: str, checkpoint: str, capacity: i
             batch.where(F.col("op") == "upsert")
             .select(F.explode(cited_ids("outCitations")).alias("cited_id"))
             .groupBy("cited_id").agg(F.count(F.lit(1)).alias("c"))
+            .persist()  # read twice below; the batch and its de-duplication then run once
         )
         prior = [b for b in _batch_dirs(spark, out_dir) if b < batch_id]
         if prior:
@@ -342,6 +343,7 @@ def stream_top_cited(feed: DataFrame, out_dir: str, checkpoint: str, capacity: i
             .withColumn("total", F.lit(total).cast("long"))
         )
         merged.write.mode("overwrite").parquet(_batch_path(out_dir, batch_id))
+        counts.unpersist()
 
     return _run(feed.dropDuplicates(["rev_id"]).writeStream.foreachBatch(update), checkpoint, available_now)
 

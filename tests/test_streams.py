@@ -1,6 +1,8 @@
 """Streaming jobs: same answer as the batch merge, however the feed is cut and restarted."""
 
+import datetime
 import os
+import random
 import tempfile
 
 import duckdb
@@ -13,6 +15,7 @@ from papergraph.operators.reference_sql import (MERGE_PAPER_REVISIONS, STREAM_CI
 from papergraph.sources.corpus import read_papers, read_table
 from papergraph.sources.revisions import merge_paper_revisions, run_merge_job
 from papergraph.streaming import revisions as st
+from papergraph.streaming import withdrawals as wd
 from tests.compare import assert_same, data_dir, duck
 
 SAMPLE = "odd"
@@ -118,3 +121,31 @@ def test_merge_job_applies_nothing_twice(spark):
     rerun = run_merge_job(spark, papers, feed, out)
     assert_same(rerun, con, MERGE_PAPER_REVISIONS)
     assert_same(merge_paper_revisions(papers, feed), con, MERGE_PAPER_REVISIONS)
+
+
+def test_withdrawal_alerts_survive_late_events_and_restarts(spark):
+    """Invented events, some delivered twice, shuffled over three files and three runs."""
+    rng = random.Random(6)
+    start = datetime.datetime(2026, 1, 1, tzinfo=datetime.timezone.utc)
+    rows = [(i, f"p{rng.randint(0, 9)}", rng.choice(["upsert", "delete"]),
+             start + datetime.timedelta(days=rng.randint(0, 240))) for i in range(90)]
+    rows += rows[:9]
+    rng.shuffle(rows)
+    base = tempfile.mkdtemp(prefix="alerts-")
+    known = {f"p{i}" for i in range(0, 10, 2)}
+    spark.createDataFrame([(k,) for k in known], "id string").write.parquet(f"{base}/papers")
+    for part in range(3):
+        delivered = spark.createDataFrame(rows[part::3], "rev_id long, paper_id string, op string, changed_at timestamp")
+        delivered.coalesce(1).write.mode("append").parquet(f"{base}/inbox")
+        wd.stream_withdrawal_alerts(st.read_feed(spark, f"{base}/inbox"), f"{base}/papers", f"{base}/out", f"{base}/cp")
+        seen = {r for p in range(part + 1) for r in rows[p::3]}
+        wanted, month = set(), datetime.timedelta(days=30)
+        for paper in {r[1] for r in seen}:
+            present, events = paper in known, sorted((r[3], r[0], r[2]) for r in seen if r[1] == paper)
+            for i, (at, rev, op) in enumerate(events):
+                restored = any(o == "upsert" and t <= at + month for t, _, o in events[i + 1:])
+                if op == "delete" and present and not restored and at + month <= max(r[3] for r in seen):
+                    wanted.add((rev, paper))
+                present = op == "upsert"
+        found = [(r["rev_id"], r["paper_id"]) for r in wd.read_withdrawal_alerts(spark, f"{base}/out").collect()]
+        assert wanted and sorted(found) == sorted(wanted)
