@@ -196,6 +196,24 @@ def rank_model_backtest(spark, data_dir):
     return _written(rank_studies.rank_model_backtest(_papers(spark, data_dir)), "rank-backtest")
 
 
+def future_citation_rank(spark, data_dir):
+    """Writes the scores and, beside them, how well they and the plain rankings foretell later citations."""
+    from ..operators.future_citations import future_citation_rank as run
+    from ..operators.future_citations import score_correlation
+    papers = _papers(spark, data_dir)
+    out = fresh_dir(spark, "future-citations")
+    run(papers).write.parquet(out)
+    scores = spark.read.parquet(out)
+    score_correlation(scores, papers).unionByName(rank_studies.rank_model_backtest(papers)).write.parquet(f"{out}-quality")
+    return scores
+
+
+def corpus_release_run(spark, data_dir):
+    from .release import release_corpus
+    return release_corpus(_papers(spark, data_dir), read_table(spark, data_dir, "corpus_lines"),
+                          read_table(spark, data_dir, "paper_revisions"), fresh_dir(spark, "corpus-release"))
+
+
 # --- leaderboards and discovery ---------------------------------------------------
 
 def most_cited_papers(spark, data_dir):
@@ -230,6 +248,11 @@ def reviewer_suggestions(spark, data_dir):
     return _written(discovery.reviewer_suggestions(_papers(spark, data_dir)), "reviewers")
 
 
+def missing_references(spark, data_dir):
+    from ..operators.citation_context import missing_references as run
+    return _written(run(_papers(spark, data_dir)), "missing-references")
+
+
 def paper_search_index(spark, data_dir):
     from ..operators.search import write_search_index
     return write_search_index(_papers(spark, data_dir), fresh_dir(spark, "search-index"))
@@ -339,6 +362,17 @@ def venue_spelling_map(spark, data_dir):
     return profiles.venue_spelling_map(_papers(spark, data_dir))
 
 
+def clean_corpus_build(spark, data_dir):
+    """Writes the cleaned corpus and, beside it, how many records each repair changed."""
+    from ..sources.cleaning import build_clean_corpus
+    return build_clean_corpus(_papers(spark, data_dir), fresh_dir(spark, "clean-corpus")).papers
+
+
+def paper_disruption_index(spark, data_dir):
+    from ..operators.citation_context import paper_disruption_index as run
+    return run(_papers(spark, data_dir))
+
+
 def venue_impact_factor(spark, data_dir):
     return bib.venue_impact_factor(_papers(spark, data_dir))
 
