@@ -108,12 +108,48 @@ def _literals(parsed) -> list[str]:
 
 # ----------------------------------------------------------------------- search --
 
+_COMMON_LETTERS = "etaoinsrhldcumfpgwybvkxjqz"
+
+
+def _rarity(trigram: str) -> int:
+    """Greater for trigrams that ordinary texts hold less often: of rare letters and signs."""
+    return sum(_COMMON_LETTERS.find(letter) % 27 for letter in trigram)
+
+
+def leading_trigrams(alternatives: list[set[str]]) -> list[str]:
+    """One trigram for each alternative, as few different ones as possible and rare ones first."""
+    leads: dict[int, str] = {}
+    while len(leads) < len(alternatives):
+        left = [i for i in range(len(alternatives)) if i not in leads]
+        best = max(sorted({t for i in left for t in alternatives[i]}),
+                   key=lambda t: (sum(t in alternatives[i] for i in left), _rarity(t)))
+        leads |= {i: best for i in left if best in alternatives[i]}
+    return [leads[i] for i in range(len(alternatives))]
+
+
 def candidates(docs: DataFrame, rules: dict[str, list[set[str]]], key: str, text: str) -> DataFrame:
-    """``(_key, _rules)``: the rules whose trigram query each document meets, where there are any."""
-    trigrams = sorted({t for query in rules.values() for alternative in query for t in alternative})
+    """``(_key, _rules)``: the rules whose trigram query each document meets, where there are any.
+
+    Every text is searched for the leading trigrams only.  A further trigram
+    is listed where a leading one that it goes with is found.
+    """
+    alternatives = [alternative for query in rules.values() for alternative in query]
+    leads = leading_trigrams(alternatives)
+    led_by: dict[str, set[str]] = {}
+    for lead, alternative in zip(leads, alternatives):
+        for trigram in alternative - set(leads):
+            led_by.setdefault(trigram, set()).add(lead)
+
+    def holds(trigram: str) -> Column:
+        return F.contains("_text", F.lit(trigram))
+
     lower = docs.select(F.col(key).alias("_key"), F.lower(text).alias("_text"))
-    held = F.array_compact(F.array(*(F.when(F.contains("_text", F.lit(t)), F.lit(t)) for t in trigrams)))
-    postings = lower.select("_key", F.explode(held).alias("trigram"))
+    led = lower.withColumn("_leads", F.array_compact(F.array(*(F.when(holds(t), F.lit(t)) for t in sorted(set(leads))))))
+    further = F.array_compact(F.array(*(
+        F.when(F.arrays_overlap("_leads", F.array(*map(F.lit, sorted(by)))) & holds(t), F.lit(t))
+        for t, by in sorted(led_by.items()))))
+    postings = led.select("_key", F.explode(
+        F.when(F.size("_leads") > 0, F.concat("_leads", further))).alias("trigram"))
     documents = postings.groupBy("_key").agg(F.collect_set("trigram").alias("held"))
     met = F.array_compact(F.array(*(
         F.when(reduce(Column.__or__, (

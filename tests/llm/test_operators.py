@@ -192,6 +192,19 @@ def test_trigram_queries_hold_for_every_match():
     assert secret_scan.trigram_query("api_?key") == [{"api", "pik", "ike", "key"}, {"api", "pi_", "i_k", "_ke", "key"}]
 
 
+def test_candidates_hold_all_trigrams_of_an_alternative(spark):
+    """Random texts made of pieces of trigrams, against a plain look at every trigram."""
+    rng = random.Random(5)
+    queries = {r.kind: q for r in secret_scan.RULES if (q := secret_scan.trigram_query(r.pattern))}
+    pieces = sorted({t for q in queries.values() for alternative in q for t in alternative})
+    texts = ["", None, *("|".join(rng.sample(pieces, rng.randint(1, len(pieces)))).upper() for _ in range(80))]
+    want = {i: {kind for kind, q in queries.items() if any(all(t in text.lower() for t in a) for a in q)}
+            for i, text in enumerate(texts) if text}
+    got = secret_scan.candidates(spark.createDataFrame(list(enumerate(texts)), "n int, text string"), queries, "n", "text")
+    assert {r["_key"]: set(r["_rules"]) for r in got.collect()} == {i: kinds for i, kinds in want.items() if kinds}
+    assert 20 < sum(map(len, want.values())) < 80 * len(queries)
+
+
 def test_masking_replaces_secrets_only(spark):
     row = spark.createDataFrame([(1, "é token = abcdefghijklmnop end")], "doc_id long, text string")
     assert secret_scan.with_secrets(row).select(secret_scan.masked()).first()[0] == "é [assign] end"
