@@ -438,7 +438,21 @@ WHERE op = 'delete'
   AND changed_at + INTERVAL 30 DAY <= (SELECT max(changed_at) FROM events)
 """
 
+MISSING_REFERENCES = """
+WITH recs AS (SELECT DISTINCT id, outCitations FROM papers WHERE id IS NOT NULL),
+cites AS (SELECT DISTINCT id, c FROM (SELECT id, unnest(outCitations) AS c FROM recs) WHERE c IN (SELECT id FROM recs)),
+found AS (
+  SELECT a.id AS paper_id, b.c AS suggested_id, count(*) AS cited_by
+  FROM cites a JOIN cites b ON b.id = a.c
+  WHERE b.c <> a.id AND NOT EXISTS (SELECT 1 FROM cites own WHERE own.id = a.id AND own.c = b.c)
+  GROUP BY ALL HAVING count(*) >= 2)
+SELECT paper_id, CAST(row_number() OVER (PARTITION BY paper_id ORDER BY cited_by DESC, suggested_id) AS INT) AS position,
+  suggested_id, cited_by
+FROM found QUALIFY position <= 10
+"""
+
 REFERENCE_SQL = {
+    "missing_references": MISSING_REFERENCES,
     "rank_comparison_report": RANK_COMPARISON_REPORT,
     "reviewer_suggestions": REVIEWER_SUGGESTIONS,
     "paper_history_table": PAPER_HISTORY_TABLE,
