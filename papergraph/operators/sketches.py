@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.columns import normalized_title, slot_ids
+from ..session import saved
 from ..sources.corpus import has_venue, records
 from .bibliometrics import paper_citations, venue_authors
 
@@ -62,8 +63,10 @@ def lsh_candidates(sigs: DataFrame, key: str, bands: int, rows: int) -> DataFram
         lambda b: F.struct(b.alias("band"), F.xxhash64(F.slice("sig", b * rows + 1, rows)).alias("bucket")),
     )
     buckets = sigs.select(key, F.inline(band_hash)).persist(StorageLevel.MEMORY_AND_DISK)
+    # Every key has a row per band here, which Spark's guess of the size leaves
+    # out: without the hint it would send a large table to every executor.
     return (
-        buckets.select("band", "bucket", F.col(key).alias("a"))
+        buckets.select("band", "bucket", F.col(key).alias("a")).hint("merge")
         .join(buckets.select("band", "bucket", F.col(key).alias("b")), ["band", "bucket"])
         .where(F.col("a") < F.col("b"))
         .select("a", "b")
@@ -118,16 +121,17 @@ def near_duplicate_titles(papers: DataFrame, threshold: float = 0.7, num_hashes:
     ``threshold`` or above, then expanded back to record ids.
     """
     recs = records(papers, "title").where(F.col("title").isNotNull())
-    keyed = recs.select("id", normalized_title("title").alias("t")).where(F.length("t") > 0).persist(
-        StorageLevel.MEMORY_AND_DISK)
-    titles = keyed.select("t").distinct().select("t", title_shingles(F.col("t")).alias("sh")).persist(
-        StorageLevel.MEMORY_AND_DISK)
-    sigs = minhash_signature(titles.select("t", F.explode("sh").alias("s")), "t", "s", num_hashes)
-    cand = lsh_candidates(sigs, "t", num_hashes // rows, rows)
+    keyed = saved(recs.select("id", normalized_title("title").alias("t")).where(F.length("t") > 0))
+    # Numbers stand for the titles while candidates are found.
+    titles = saved(keyed.select("t").distinct().select(
+        F.monotonically_increasing_id().alias("no"), "t", title_shingles(F.col("t")).alias("sh")))
+    sigs = minhash_signature(titles.select("no", F.explode("sh").alias("s")), "no", "s", num_hashes)
+    cand = lsh_candidates(sigs, "no", num_hashes // rows, rows)
     scored = (
-        cand.join(titles.select(F.col("t").alias("a"), F.col("sh").alias("sa")), "a")
-        .join(titles.select(F.col("t").alias("b"), F.col("sh").alias("sb")), "b")
-        .select("a", "b", (F.size(F.array_intersect("sa", "sb")) / F.size(F.array_union("sa", "sb"))).alias("j"))
+        cand.join(titles.select(F.col("no").alias("a"), F.col("t").alias("ta"), F.col("sh").alias("sa")), "a")
+        .join(titles.select(F.col("no").alias("b"), F.col("t").alias("tb"), F.col("sh").alias("sb")), "b")
+        .select(F.col("ta").alias("a"), F.col("tb").alias("b"),
+                (F.size(F.array_intersect("sa", "sb")) / F.size(F.array_union("sa", "sb"))).alias("j"))
         .where(F.col("j") >= threshold)
     )
     across = (

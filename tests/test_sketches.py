@@ -73,3 +73,12 @@ def test_near_duplicate_titles(spark):
     assert got[("t1", "t2")] == 1.0 and got[("t1", "t5")] == 1.0 and got[("t6", "t7")] == 1.0
     assert ("t1", "t3") in got and abs(got[("t1", "t3")] - 6 / 8) < 1e-9
     assert not any("t4" in p for p in got)
+
+
+def test_band_rows_are_not_broadcast(spark, capsys):
+    """Each key has a row per band, so the table outgrows the size guessed for it."""
+    sigs = spark.range(50).selectExpr("id", "array_repeat(id % 25, 100) as sig")
+    found = sketches.lsh_candidates(sigs, "id", 20, 5)
+    found.explain()
+    assert "Broadcast" not in capsys.readouterr().out
+    assert {tuple(r) for r in found.collect()} == {(i, i + 25) for i in range(25)}
