@@ -51,3 +51,10 @@ def test_walks_follow_citations(spark, papers):
 
 def test_no_papers_no_vectors(spark):
     assert paper_walk_vectors(spark.createDataFrame([], SCHEMA)).count() == 0
+
+
+def test_walks_are_taken_once_and_travel_as_numbers(papers, capsys):
+    """Vectors come from a stored table of visits; no text is sent around but the ids of the result."""
+    paper_walk_vectors(papers).explain()
+    plan = capsys.readouterr().out
+    assert "array_append" not in plan and "explode" not in plan and plan.count("Exchange") <= 6
