@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.columns import cited_ids, slot_ids
-from ..session import cut_lineage
+from ..session import cut_lineage, saved
 from ..sources.corpus import records
 from .pairs import all_pairs
 
@@ -55,6 +55,22 @@ def citation_links(papers: DataFrame) -> tuple[DataFrame, DataFrame]:
     return nodes, edges
 
 
+def numbered_citation_links(papers: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """``citation_links`` with numbers for ids: nodes ``(id, name)`` and edges ``(src, dst)``, both stored.
+
+    Numbers ascend with the names, so the smallest number of a group belongs
+    to its smallest name.  They take a fraction of the room of ids in loops
+    that send every link around in each round.
+    """
+    nodes = saved(records(papers).select(F.col("id").alias("name")).orderBy("name").select(
+        F.monotonically_increasing_id().alias("id"), "name"))
+    cites = records(papers, "outCitations").withColumnRenamed("id", "name").join(nodes, "name")
+    edges = saved(
+        cites.select(F.col("id").alias("src"), F.explode(F.array_distinct(cited_ids("outCitations"))).alias("name"))
+        .join(nodes.withColumnRenamed("id", "dst"), "name").where(F.col("src") != F.col("dst")).select("src", "dst"))
+    return nodes, edges
+
+
 def paper_authors(papers: DataFrame) -> DataFrame:
     """Distinct ``(paper_id, author_id)`` slot pairs."""
     return records(papers, "authors").select(
@@ -216,6 +232,44 @@ def _lowest(offers: DataFrame) -> DataFrame:
     return offers.groupBy("id").agg(F.min("low").alias("low"), F.max("old").alias("old"))
 
 
+def contracted_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
+    """``(id, component)``: the smallest node id of each connected component, for graphs with many edges per node.
+
+    Each round links every node to the smallest node among itself and its
+    neighbours and follows these links to their ends, which are smaller than
+    all their neighbours.  The ends stand for their nodes from then on: only
+    edges between different ends are left, each kept once.  The larger node
+    of an edge is never an end, so every round leaves fewer nodes with edges.
+    """
+    left = saved(edges.select("src", "dst").where(F.col("src") != F.col("dst")))
+    rounds = []
+    while not left.isEmpty():
+        both = left.unionByName(left.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
+        ends = _followed(saved(both.groupBy(F.col("src").alias("id")).agg(F.min("dst").alias("low")).select(
+            "id", F.least("id", "low").alias("end"))))
+        rounds.append(ends)
+        left = saved(
+            left.join(ends.select(F.col("id").alias("src"), F.col("end").alias("a")), "src")
+            .join(ends.select(F.col("id").alias("dst"), F.col("end").alias("b")), "dst")
+            .where(F.col("a") != F.col("b"))
+            .select(F.least("a", "b").alias("src"), F.greatest("a", "b").alias("dst")).distinct())
+    labels = nodes.select("id", F.col("id").alias("component"))
+    for ends in rounds:
+        labels = saved(labels.join(ends.withColumnRenamed("id", "component"), "component", "left").select(
+            "id", F.coalesce("end", "component").alias("component")))
+    return labels
+
+
+def _followed(links: DataFrame) -> DataFrame:
+    """``links (id, end)`` followed to where they end, at nodes linked to themselves; steps double each round."""
+    while True:
+        further = links.select(F.col("id").alias("end"), F.col("end").alias("further"))
+        step = saved(links.join(further, "end").select("id", F.col("further").alias("end"), (F.col("further") != F.col("end")).alias("moved")))
+        links = step.select("id", "end")
+        if step.where("moved").isEmpty():
+            return links
+
+
 def _with_sizes(labels: DataFrame) -> DataFrame:
     sizes = labels.groupBy("component").agg(F.count(F.lit(1)).alias("size"))
     return labels.join(sizes, "component")
@@ -234,8 +288,12 @@ def coauthor_components(papers: DataFrame) -> DataFrame:
 
 def citation_weak_components(papers: DataFrame) -> DataFrame:
     """Per record: the smallest record id of its weakly connected citation component, and its size."""
-    nodes, edges = citation_links(papers)
-    return _with_sizes(min_label_components(nodes, edges)).select("id", "component", "size")
+    nodes, edges = numbered_citation_links(papers)
+    labels = contracted_components(nodes, edges)
+    sizes = labels.groupBy("component").agg(F.count(F.lit(1)).alias("size")).join(
+        nodes.select(F.col("id").alias("component"), F.col("name").alias("smallest")), "component")
+    return labels.join(sizes, "component").join(nodes, "id").select(
+        F.col("name").alias("id"), F.col("smallest").alias("component"), "size")
 
 
 # ------------------------------------------------------------ breadth-first --

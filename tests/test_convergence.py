@@ -3,7 +3,12 @@
 from pyspark.sql import functions as F
 
 from papergraph.operators import bibliometrics, learning
-from papergraph.operators.graph_algorithms import min_label_components
+from papergraph.operators.graph_algorithms import (
+    citation_weak_components,
+    contracted_components,
+    min_label_components,
+    numbered_citation_links,
+)
 from papergraph.sources.schema import PAPER
 from papergraph.streaming.revisions import _batch_dirs
 
@@ -22,6 +27,14 @@ def test_a_long_chain_is_one_component(spark):
     assert found.count() == 150 and found.where("component != 0").count() == 0
 
 
+def test_a_long_chain_contracts_to_one_component(spark):
+    order = [0, *range(150, 1, -1)]
+    nodes = spark.createDataFrame([(i,) for i in [*order, 500]], "id long")
+    edges = spark.createDataFrame(list(zip(order, order[1:])), "src long, dst long")
+    found = {r["id"]: r["component"] for r in contracted_components(nodes, edges).collect()}
+    assert found == {**dict.fromkeys(order, 0), 500: 500}
+
+
 def test_nameless_elements_are_separate_authors(spark):
     papers = spark.createDataFrame([paper("a", authors=[([], None), ([], "")]), paper("b", authors=[([], "")])], PAPER)
     rows = learning.author_disambiguation(papers).collect()
@@ -49,3 +62,14 @@ def test_unfinished_batches_are_not_read(spark, tmp_path):
         spark.range(3).write.parquet(f"{tmp_path}/batch={batch}")
     (tmp_path / "batch=1" / "_SUCCESS").unlink()
     assert _batch_dirs(spark, str(tmp_path)) == [0]
+
+
+def test_citations_travel_as_numbers_in_the_order_of_ids(spark):
+    papers = spark.createDataFrame([
+        paper("b", cites=["a", "a", "b", "none"]), paper("c", cites=["b", None]), paper("a"), paper("a"), paper("d")], PAPER)
+    nodes, links = numbered_citation_links(papers)
+    name = {r["id"]: r["name"] for r in nodes.collect()}
+    assert [name[i] for i in sorted(name)] == ["a", "b", "c", "d"] and dict(links.dtypes) == {"src": "bigint", "dst": "bigint"}
+    assert sorted((name[r["src"]], name[r["dst"]]) for r in links.collect()) == [("b", "a"), ("c", "b")]
+    found = {tuple(r) for r in citation_weak_components(papers).collect()}
+    assert found == {("a", "a", 3), ("b", "a", 3), ("c", "a", 3), ("d", "d", 1)}
