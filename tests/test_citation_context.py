@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 
 from papergraph.functions import skew
-from papergraph.operators import citation_context, future_citations
+from papergraph.operators import citation_context, future_citations, later_readers
 from papergraph.operators.rank_studies import rank_model_backtest
 from papergraph.sources.corpus import read_papers
 from papergraph.sources.schema import PAPER
@@ -66,6 +66,15 @@ def test_disruption_equals_a_plain_count(spark, keys):
     assert any(alone for alone, *_ in want.values()) and any(along for _, along, *_ in want.values())
 
 
+def test_readers_meet_papers_in_blocks_and_not_as_sketches(spark, monkeypatch):
+    papers = spark.createDataFrame(_corpus(), PAPER)
+    whole = sorted(map(tuple, citation_context.paper_disruption_index(papers).collect()))
+    monkeypatch.setattr(later_readers, "BLOCK", 25)
+    got = citation_context.paper_disruption_index(papers)
+    assert sorted(map(tuple, got.collect())) == whole
+    assert "sketch" not in got._jdf.queryExecution().toString()
+
+
 def test_many_readers_are_estimated_closely(spark):
     """3,000 readers of one paper, 1,500 of another, both references of a third."""
     rows = [_p("a", None, None, [], [], None, 2000), _p("b", None, None, [], [], None, 2000),
