@@ -10,6 +10,7 @@ from papergraph.sources.corpus import read_papers
 from papergraph.sources.schema import PAPER
 from tests import brute
 from tests.compare import data_dir
+from tests.fixtures import _a, _p
 
 
 @pytest.fixture(scope="module", params=["sf0.001", "odd"])
@@ -137,6 +138,16 @@ def test_brokerage(spark):
     assert sum(abs(sampled[v] - want[v]) for v in want) / len(want) < 0.01
 
 
+def test_brokerage_in_blocks_of_searches_and_parts_of_links(spark, monkeypatch):
+    monkeypatch.setattr(author_networks, "_SEARCHES", 25)
+    monkeypatch.setattr(author_networks, "_LINKS", 100)
+    bylines = [("a", "b"), ("b", "c"), ("c", "d", "e")] + [("e", f"x{i}") for i in range(30)] + [("x1", "x2"), ("y", "z")]
+    papers = [_p(f"p{i}", None, None, [_a([a], a) for a in names], [], None) for i, names in enumerate(bylines)]
+    nodes, adj = brute.coauthor_graph({p["id"]: p for p in papers}.values())
+    rows = author_networks.author_brokerage(spark.createDataFrame(papers, PAPER)).collect()
+    assert {r.author_id: r.brokerage for r in rows} == pytest.approx(plain_brokerage(nodes, adj), abs=1e-12)
+
+
 def test_no_papers(none):
     for query in (citation_paths.citation_cycles, citation_paths.citation_main_path,
                   author_networks.author_reach_profile, author_networks.author_brokerage):
