@@ -101,42 +101,41 @@ def citation_pagerank(papers: DataFrame, damping: float = 0.85, tol: float = 1e-
     or, where ``topic`` is given, at one of that topic's records (no rows if
     it has none).  Stops when no score changes by more than ``tol`` relative
     to itself.
+
+    Whatever leaves at records that cite none comes back like a restart, which
+    raises all scores by one factor.  So the rounds leave it out and the
+    scores are scaled at the end.  Records that nobody cites keep their share
+    of restarts; only the cited ones take part in the rounds.
     """
-    nodes, edges = citation_links(papers)
-    starts = nodes if topic is None else records(papers, "topics").where(
-        F.array_contains("topics", topic)).select("id")
-    out = edges.groupBy(F.col("src").alias("id")).agg(F.count(F.lit(1)).alias("out"))
+    nodes, edges = numbered_citation_links(papers)
+    starts = nodes.select("id") if topic is None else records(papers, "topics").where(
+        F.array_contains("topics", topic)).select(F.col("id").alias("name")).join(nodes, "name").select("id")
     n = starts.count()
     if n == 0:
-        return nodes.limit(0).select("id", F.lit(None).cast("double").alias("pagerank"))
-    state = _keep(
-        nodes.join(out, "id", "left").join(starts.withColumn("restart", F.lit(1.0 / n)), "id", "left").select(
-            "id", F.coalesce("out", F.lit(0)).alias("out"), F.coalesce("restart", F.lit(0.0)).alias("restart"),
-        ).withColumn("pr", F.col("restart")), 0)
-    links = edges.persist(StorageLevel.MEMORY_AND_DISK)
-    dangling = state.where(F.col("out") == 0).agg(F.sum("pr")).first()[0] or 0.0
-    for i in count(1):
-        contrib = (
-            links.join(state.where(F.col("out") > 0).select(
-                F.col("id").alias("src"), (F.col("pr") / F.col("out")).alias("share")), "src")
-            .groupBy(F.col("dst").alias("id")).agg(F.sum("share").alias("c"))
-        )
-        restarted = F.lit(1 - damping + damping * dangling) * F.col("restart")
-        nxt = _keep(state.join(contrib, "id", "left").select(
-            "id", "out", "restart",
-            (restarted + damping * F.coalesce("c", F.lit(0.0))).alias("pr"),
-            F.col("pr").alias("old"),
-        ), i)
+        return nodes.limit(0).select(F.col("name").alias("id"), F.lit(None).cast("double").alias("pagerank"))
+    restarts = saved(nodes.select("id").join(starts.withColumn("restart", F.lit(1.0 / n)), "id", "left").join(
+        edges.select(F.col("dst").alias("id")).distinct().withColumn("cited", F.lit(True)), "id", "left").select(
+        "id", F.coalesce("restart", F.lit(0.0)).alias("restart"), F.coalesce("cited", F.lit(False)).alias("cited")))
+    cites = edges.groupBy(F.col("src").alias("id")).agg(F.collect_list("dst").alias("cites")).join(restarts, "id")
+
+    def passed_on(cites: DataFrame, score: str) -> DataFrame:
+        return cites.select(F.explode("cites").alias("id"), (damping * F.col(score) / F.size("cites")).alias("part")).groupBy(
+            "id").agg(F.sum("part").alias("received"))
+
+    links = saved(cites.where("cited").select("id", "cites"))
+    base = saved(restarts.where("cited").join(passed_on(cites.where("not cited and restart > 0"), "restart"), "id", "left").select(
+        "id", (F.col("restart") + F.coalesce("received", F.lit(0.0))).alias("base")))
+    state, change = base.select("id", "base", F.col("base").alias("pr")), 1.0
+    while change >= tol:
+        received = passed_on(links.join(state.where("pr > 0").select("id", "pr"), "id"), "pr")
+        step = saved(state.join(received, "id", "left").select(
+            "id", "base", (F.col("base") + F.coalesce("received", F.lit(0.0))).alias("pr"), F.col("pr").alias("old")))
         # A score of 0 (out of the walk's reach) has no relative change and stays 0.
-        stats = nxt.agg(
-            F.max(F.try_divide(F.abs(F.col("pr") - F.col("old")), F.col("pr"))).alias("change"),
-            F.sum(F.when(F.col("out") == 0, F.col("pr")).otherwise(0.0)).alias("dangling"),
-        ).first()
-        state, dangling = nxt.drop("old"), stats["dangling"] or 0.0
-        if stats["change"] is not None and stats["change"] < tol:
-            break
-    links.unpersist()
-    return state.select("id", F.col("pr").alias("pagerank"))
+        change = step.agg(F.max(F.try_divide(F.abs(F.col("pr") - F.col("old")), F.col("pr")))).first()[0] or 0.0
+        state = step.drop("old")
+    scores = restarts.where("not cited").select("id", F.col("restart").alias("pr")).unionByName(state.select("id", "pr"))
+    total = scores.agg(F.sum("pr")).first()[0]
+    return scores.join(nodes, "id").select(F.col("name").alias("id"), (F.col("pr") / total).alias("pagerank"))
 
 
 # ---------------------------------------------------------------------- HITS --
