@@ -3,6 +3,7 @@
 import pytest
 
 from papergraph.operators import graph_algorithms as ga
+from papergraph.session import saved
 from papergraph.sources.corpus import read_papers
 from tests import brute
 from tests.compare import data_dir
@@ -108,3 +109,16 @@ def test_label_propagation_partitions_authors(sample):
     for r in rows:
         # a community never spans two connected components
         assert comps[r.community][0] == comps[r.author_id][0]
+
+
+def test_pagerank_rounds_hold_only_cited_papers(f1, monkeypatch):
+    tables = []
+
+    def noted(df):
+        tables.append(saved(df))
+        return tables[-1]
+
+    monkeypatch.setattr(ga, "saved", noted)
+    assert ga.citation_pagerank(f1).count() == 6
+    rounds = [table for table in tables if "old" in table.columns]
+    assert rounds and rounds[0].count() == rounds[-1].count() == 3
