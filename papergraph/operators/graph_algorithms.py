@@ -153,8 +153,7 @@ def citation_hits(papers: DataFrame, tol: float = 1e-7, most_rounds: int = 2000)
     their sum over all later rounds estimates the error that is left.  The
     loop ends when that is below ``tol``, however many rounds it takes.
     """
-    nodes, edges = citation_links(papers)
-    links = edges.persist(StorageLevel.MEMORY_AND_DISK)
+    nodes, links = numbered_citation_links(papers)
     hub = nodes.select("id", F.lit(1.0).alias("hub"))
     auth, before = None, None
     for _ in range(most_rounds):
@@ -188,7 +187,7 @@ def citation_hits(papers: DataFrame, tol: float = 1e-7, most_rounds: int = 2000)
     result = nodes.join(hub, "id", "left")
     result = result.join(auth, "id", "left") if auth is not None else result.withColumn("authority", F.lit(None))
     return result.select(
-        "id", F.coalesce("hub", F.lit(0.0)).alias("hub"),
+        F.col("name").alias("id"), F.coalesce("hub", F.lit(0.0)).alias("hub"),
         F.coalesce(F.col("authority").cast("double"), F.lit(0.0)).alias("authority"),
     )
 

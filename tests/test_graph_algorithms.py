@@ -3,7 +3,7 @@
 import pytest
 
 from papergraph.operators import graph_algorithms as ga
-from papergraph.session import saved
+from papergraph.session import cut_lineage, saved
 from papergraph.sources.corpus import read_papers
 from tests import brute
 from tests.compare import data_dir
@@ -122,3 +122,15 @@ def test_pagerank_rounds_hold_only_cited_papers(f1, monkeypatch):
     assert ga.citation_pagerank(f1).count() == 6
     rounds = [table for table in tables if "old" in table.columns]
     assert rounds and rounds[0].count() == rounds[-1].count() == 3
+
+
+def test_hits_rounds_carry_numbers_for_ids(f1, monkeypatch):
+    types = set()
+
+    def noted(df):
+        types.add(dict(df.dtypes)["id"])
+        return cut_lineage(df)
+
+    monkeypatch.setattr(ga, "cut_lineage", noted)
+    assert ga.citation_hits(f1).count() == 6
+    assert types == {"bigint"}
