@@ -56,13 +56,17 @@ def minhash_signature(elements: DataFrame, key: str, item: str, num_hashes: int)
         key, F.array(*[F.col(f"h{i}") for i in range(num_hashes)]).alias("sig"))
 
 
-def lsh_candidates(sigs: DataFrame, key: str, bands: int, rows: int) -> DataFrame:
-    """Distinct key pairs ``(a, b)``, ``a < b``, equal on all rows of at least one band."""
-    band_hash = F.transform(
+def band_buckets(bands: int, rows: int) -> Column:
+    """The ``(band, bucket)`` pairs of a signature ``sig``: a bucket for every ``rows`` of its hashes."""
+    return F.transform(
         F.sequence(F.lit(0), F.lit(bands - 1)),
         lambda b: F.struct(b.alias("band"), F.xxhash64(F.slice("sig", b * rows + 1, rows)).alias("bucket")),
     )
-    buckets = sigs.select(key, F.inline(band_hash)).persist(StorageLevel.MEMORY_AND_DISK)
+
+
+def lsh_candidates(sigs: DataFrame, key: str, bands: int, rows: int) -> DataFrame:
+    """Distinct key pairs ``(a, b)``, ``a < b``, equal on all rows of at least one band."""
+    buckets = sigs.select(key, F.inline(band_buckets(bands, rows))).persist(StorageLevel.MEMORY_AND_DISK)
     # Every key has a row per band here, which Spark's guess of the size leaves
     # out: without the hint it would send a large table to every executor.
     return (
@@ -81,24 +85,39 @@ def venue_similarity_minhash(papers: DataFrame, min_authors: int = 20, threshold
     Candidates come from MinHash banding (42 bands of 3 rows find a pair of
     Jaccard 0.5 with probability above 0.99); each candidate's Jaccard is
     then computed on the exact author sets, so no dissimilar pair slips in.
+
+    Many venues share their most prolific authors, so candidates grow with the
+    square of the venues.  Author lists travel with the buckets, and each
+    candidate is judged where it is found: only similar pairs are sent on.
     """
     va = venue_authors(papers).persist(StorageLevel.MEMORY_AND_DISK)
     sizes = va.groupBy("venue").agg(F.count(F.lit(1)).alias("size")).where(F.col("size") >= min_authors)
     kept = va.join(sizes.select("venue"), "venue", "left_semi")
-    sigs = minhash_signature(kept, "venue", "author_id", num_hashes)
-    cand = lsh_candidates(sigs, "venue", num_hashes // rows, rows)
-    shared = (
-        cand.join(kept.select(F.col("venue").alias("a"), "author_id"), "a")
-        .join(kept.select(F.col("venue").alias("b"), "author_id"), ["b", "author_id"])
-        .groupBy("a", "b").agg(F.count(F.lit(1)).alias("shared"))
+    numbers = saved(kept.select("author_id").distinct().select("author_id", F.monotonically_increasing_id().alias("author")))
+    members = kept.join(numbers, "author_id").repartition("venue")
+    lists = members.groupBy("venue").agg(F.collect_list("author").alias("authors"))
+    venues = saved(minhash_signature(members, "venue", "author_id", num_hashes).join(lists, "venue").select(
+        F.monotonically_increasing_id().alias("no"), "venue", "sig", "authors"))
+    buckets = venues.select("no", "authors", F.inline(band_buckets(num_hashes // rows, rows)))
+
+    def side(name: str) -> DataFrame:
+        return buckets.select("band", "bucket", F.col("no").alias(name), F.col("authors").alias(f"of_{name}"))
+
+    na, nb = F.size("of_a"), F.size("of_b")
+    shared = F.size(F.array_intersect("of_a", "of_b"))
+    similar = (
+        side("a").hint("merge").join(side("b"), ["band", "bucket"])
+        # No pair is more alike than its smaller list is to its larger one.
+        .where((F.col("a") < F.col("b")) & (F.least(na, nb) >= threshold * F.greatest(na, nb)))
+        .select("a", "b", (shared / (na + nb - shared)).alias("jaccard"))
+        .where(F.col("jaccard") >= threshold)
+        .distinct()
     )
-    sa = sizes.select(F.col("venue").alias("a"), F.col("size").alias("na"))
-    sb = sizes.select(F.col("venue").alias("b"), F.col("size").alias("nb"))
+    names = venues.select("no", "venue")
     return (
-        shared.join(sa, "a").join(sb, "b")
-        .select(F.col("a").alias("venue_a"), F.col("b").alias("venue_b"),
-                (F.col("shared") / (F.col("na") + F.col("nb") - F.col("shared"))).alias("jaccard"))
-        .where(F.col("jaccard") >= threshold)
+        similar.join(names.select(F.col("no").alias("a"), F.col("venue").alias("va")), "a")
+        .join(names.select(F.col("no").alias("b"), F.col("venue").alias("vb")), "b")
+        .select(F.least("va", "vb").alias("venue_a"), F.greatest("va", "vb").alias("venue_b"), "jaccard")
     )
 
 

@@ -1,5 +1,7 @@
 """Approximate queries within their stated error of the exact answers."""
 
+import re
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -82,3 +84,18 @@ def test_band_rows_are_not_broadcast(spark, capsys):
     found.explain()
     assert "Broadcast" not in capsys.readouterr().out
     assert {tuple(r) for r in found.collect()} == {(i, i + 25) for i in range(25)}
+
+
+def test_venue_pairs_are_judged_before_they_are_sent_on(spark, capsys):
+    """Candidates grow with the square of the venues, so only scored, similar pairs may be shuffled."""
+    authors = [{"ids": [str(i)], "name": "A"} for i in range(44)]
+    rows = [
+        _p("p1", "One", "V1", authors[:40], [], []),
+        _p("p2", "Two", "V2", authors[4:], [], []),
+        _p("p3", "Three", "V3", authors[:4] + [{"ids": [f"x{i}"], "name": "B"} for i in range(36)], [], []),
+    ]
+    found = sketches.venue_similarity_minhash(spark.createDataFrame(rows, PAPER))
+    found.explain()
+    pairs_sent = [line for line in capsys.readouterr().out.splitlines() if re.search(r"hashpartitioning\(a#\w+, b#", line)]
+    assert pairs_sent and all("jaccard#" in line for line in pairs_sent)
+    assert [tuple(r) for r in found.collect()] == [("V1", "V2", 36 / 44)]
