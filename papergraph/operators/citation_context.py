@@ -9,6 +9,7 @@ from ..functions.columns import cited_ids
 from ..functions.skew import hot_keys, salted_lookup
 from ..session import saved
 from ..sources.corpus import records
+from .graph_algorithms import numbered_citation_links
 from .later_readers import later_readers
 
 
@@ -18,24 +19,23 @@ def missing_references(papers: DataFrame, k: int = 10) -> DataFrame:
     ``cited_by`` counts the paper's references that cite the suggested one, two
     at least.  Only papers with a record count or are suggested.
     """
-    recs = records(papers, "outCitations").select(
-        F.col("id").alias("paper_id"), F.array_distinct(cited_ids("outCitations")).alias("references"))
-    cites = recs.select("paper_id", F.explode("references").alias("cited"))
-    hot = hot_keys(cites, "cited")
-    # Each paper meets the lists of its references.  Its own references and the
-    # paper itself come along as rows that rule a suggestion out.
-    of_cited = recs.select(F.col("paper_id").alias("cited"), F.col("references").alias("further"))
-    further = salted_lookup(cites, of_cited, "cited", hot, "paper_id", how="inner").select(
-        "paper_id", F.explode("further").alias("suggested_id"), F.lit(False).alias("known"))
-    known = recs.select("paper_id", F.explode(F.array_append("references", F.col("paper_id"))).alias("suggested_id"),
-                        F.lit(True).alias("known"))
-    candidates = further.unionByName(known).groupBy("paper_id", "suggested_id").agg(
+    names, cites = numbered_citation_links(papers)
+    lists = saved(cites.groupBy("src").agg(F.collect_list("dst").alias("references")))
+    # Each paper meets the lists of its references.  They are sent to it whole and
+    # taken apart there.  Its own references come along to rule suggestions out.
+    of_cited = lists.select(F.col("src").alias("dst"), F.col("references").alias("further"))
+    met = salted_lookup(cites, of_cited, "dst", hot_keys(cites, "dst"), "src", how="inner").select(
+        "src", "further", F.lit(False).alias("known"))
+    known = lists.select("src", F.col("references").alias("further"), F.lit(True).alias("known"))
+    candidates = met.unionByName(known).repartition("src").select("src", F.explode("further").alias("dst"), "known").where(
+        F.col("src") != F.col("dst")).groupBy("src", "dst").agg(
         F.count(F.lit(1)).alias("cited_by"), F.bool_or("known").alias("known")).where("not known and cited_by >= 2")
-    # A suggestion without a record is dropped here, after the rare ones are gone.
-    recorded = salted_lookup(candidates, recs.select(F.col("paper_id").alias("suggested_id")), "suggested_id",
-                             hot_keys(candidates, "suggested_id"), "paper_id", how="inner")
-    best = Window.partitionBy("paper_id").orderBy(F.col("cited_by").desc(), F.col("suggested_id").asc())
-    return recorded.withColumn("position", F.row_number().over(best).cast("int")).where(F.col("position") <= k).select(
+    # Numbers ascend with the ids, so they break ties alike.
+    best = Window.partitionBy("src").orderBy(F.col("cited_by").desc(), F.col("dst").asc())
+    top = saved(candidates.withColumn("position", F.row_number().over(best).cast("int")).where(F.col("position") <= k))
+    suggested = salted_lookup(top, names.select(F.col("id").alias("dst"), F.col("name").alias("suggested_id")), "dst",
+                              hot_keys(top, "dst"), "src", how="inner")
+    return suggested.join(names.select(F.col("id").alias("src"), F.col("name").alias("paper_id")), "src").select(
         "paper_id", "position", "suggested_id", "cited_by")
 
 

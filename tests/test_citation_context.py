@@ -9,6 +9,7 @@ import pytest
 from papergraph.functions import skew
 from papergraph.operators import citation_context, future_citations, later_readers
 from papergraph.operators.rank_studies import rank_model_backtest
+from papergraph.session import saved
 from papergraph.sources.corpus import read_papers
 from papergraph.sources.schema import PAPER
 from tests.compare import data_dir
@@ -50,6 +51,14 @@ def test_missing_references_equal_a_plain_count(spark, keys):
     assert sorted(map(tuple, got)) == sorted(want) and len(want) > 100
 
 
+def test_missing_references_are_found_by_number(spark, monkeypatch):
+    """Papers' references of references are many; ids would make them several times as large."""
+    kept = []
+    monkeypatch.setattr(citation_context, "saved", lambda df: kept.append(df) or saved(df))
+    citation_context.missing_references(spark.createDataFrame(_corpus(), PAPER))
+    assert kept and not any("string" in kind for df in kept for _, kind in df.dtypes)
+
+
 def test_disruption_equals_a_plain_count(spark, keys):
     rows = _corpus()
     year = {r["id"]: r["year"] for r in rows if r["year"] is not None}
