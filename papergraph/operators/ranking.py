@@ -39,12 +39,14 @@ class PublicationGraph:
     """Inputs of rank propagation, shared by every step.
 
     ``recs``: distinct records ``(id, venue, authors, outCitations)``;
+    ``cites``: ``(id, cites)``, the cited ids, already dealt out by ``id``;
     ``slots``: their slot counts; ``vertices``: ``(id, type, degree)`` of
     every publication vertex; ``titles``: ``(id, title)``, kept apart so
     the long title strings never ride through the propagation joins.
     """
 
     recs: DataFrame
+    cites: DataFrame
     slots: DataFrame
     vertices: DataFrame
     titles: DataFrame
@@ -70,6 +72,11 @@ def build_from_records(recs: DataFrame, titles: DataFrame | None = None,
     if titles is None:
         titles = recs.select("id", "title")
     recs = recs.select("id", "venue", "authors", "outCitations").persist(StorageLevel.MEMORY_AND_DISK)
+    # Citation lists are the bulk of a step's input.  They are dealt out once, by
+    # an explicit number of partitions, so that no step has to send them again.
+    parts = int(recs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    cites = recs.select("id", cited_ids("outCitations").alias("cites")).where(F.size("cites") > 0).repartition(
+        parts, "id").persist(StorageLevel.MEMORY_AND_DISK)
     slots = graph.slot_counts(recs).persist(StorageLevel.MEMORY_AND_DISK)
     vertices = graph.typed_vertices(recs, slots).persist(StorageLevel.MEMORY_AND_DISK)
     # A venue's degree is at least twice its papers and an author's at least
@@ -85,7 +92,7 @@ def build_from_records(recs: DataFrame, titles: DataFrame | None = None,
     )
     hot_venues = [r["id"] for r in hot if r["type"] == graph.VENUE]
     hot_authors = [r["id"] for r in hot if r["type"] == graph.AUTHOR]
-    return PublicationGraph(recs=recs, slots=slots, vertices=vertices, titles=titles,
+    return PublicationGraph(recs=recs, cites=cites, slots=slots, vertices=vertices, titles=titles,
                             hot_venues=hot_venues, hot_authors=hot_authors)
 
 
@@ -103,14 +110,14 @@ def inflow(g: PublicationGraph, weight: DataFrame) -> tuple[DataFrame, list[Data
         .fillna(0.0, ["wa"]).persist(StorageLevel.MEMORY_AND_DISK)
     )
     s_p = slot_w.groupBy("paper_id").agg(F.sum("wa").alias("s"))
-    with_wp = g.recs.select("id", "venue", cited_ids("outCitations").alias("cites")).join(
-        w.select("id", F.col("w").alias("wp")), "id", "left")
+    wp = w.select("id", F.col("w").alias("wp"))
+    with_wp = g.recs.select("id", "venue").join(wp, "id", "left")
     rec = (
         skew.salted_lookup(with_wp, w.select(F.col("id").alias("venue"), F.col("w").alias("wv")), "venue",
                            g.hot_venues, spread="id")
         .join(s_p.withColumnRenamed("paper_id", "id"), "id", "left")
         .select(
-            "id", "venue", "cites",
+            "id", "venue",
             F.coalesce("wp", F.lit(0.0)).alias("wp"),
             F.when(has_venue("venue"), F.coalesce("wv", F.lit(0.0))).otherwise(0.0).alias("wv"),
             F.coalesce("s", F.lit(0.0)).alias("s"),
@@ -119,8 +126,7 @@ def inflow(g: PublicationGraph, weight: DataFrame) -> tuple[DataFrame, list[Data
         .persist(StorageLevel.MEMORY_AND_DISK)
     )
     # Per paper, in one pass: what the paper receives from its venue and
-    # authors, what its venue receives from it and its authors, and one
-    # message per citation it makes.
+    # authors, and what its venue receives from it and its authors.
     msg_type = "array<struct<id:string,msg:double>>"
     own = F.when(
         has_venue("venue") | F.col("has_slots"),
@@ -130,15 +136,16 @@ def inflow(g: PublicationGraph, weight: DataFrame) -> tuple[DataFrame, list[Data
         has_venue("venue"),
         F.array(F.struct(F.col("venue").alias("id"), (F.col("wp") + F.col("s")).alias("msg"))),
     ).otherwise(F.array().cast(msg_type))
-    to_cited = F.transform("cites", lambda c: F.struct(c.alias("id"), F.col("wp").alias("msg")))
-    from_papers = rec.select(F.inline(F.concat(own, to_venue, to_cited)))
+    from_papers = rec.select(F.inline(F.concat(own, to_venue)))
+    to_cited = g.cites.join(wp, "id", "left").select(
+        F.explode("cites").alias("id"), F.coalesce("wp", F.lit(0.0)).alias("msg"))
     to_authors = slot_w.join(
         rec.select(F.col("id").alias("paper_id"), "wp", "wv", "s"), "paper_id", "inner"
     ).select(
         F.col("author_id").alias("id"),
         (F.col("wp") + F.col("wv") + 2 * (F.col("s") - F.col("c") * F.col("wa"))).alias("msg"),
     )
-    msgs = from_papers.unionByName(to_authors).groupBy("id").agg(F.sum("msg").alias("msg"))
+    msgs = from_papers.unionByName(to_cited).unionByName(to_authors).groupBy("id").agg(F.sum("msg").alias("msg"))
     return msgs, [w, slot_w, rec]
 
 

@@ -1,6 +1,7 @@
 """Hand-checked answers on the six-paper fixture and edge cases."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from papergraph.operators import discovery, graph, leaderboards, pairs, ranking
 from papergraph.plans import jobs
@@ -193,3 +194,20 @@ def test_most_overlapping_lists(spark, n):
     want = sorted((-len(refs[a] & refs[b]), a, b) for a in refs for b in refs if a < b and refs[a] & refs[b])[:n]
     got = pairs.most_overlapping(spark.createDataFrame(rows, "group string, item string"), n).collect()
     assert [(-r.together, r.a, r.b) for r in got] == want
+
+
+def test_rank_steps_leave_citation_lists_where_they_are(spark, f1, capsys):
+    """The lists are the bulk of a step's input: only weights and messages are shuffled."""
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        g = ranking.build(f1)
+        messages, _ = ranking.inflow(g, g.vertices.select("id", (1.0 / F.col("degree")).alias("w")))
+        messages.collect()
+        messages.explain()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    plan = capsys.readouterr().out.splitlines()
+    lists = next(i for i, line in enumerate(plan) if "InMemoryTableScan" in line and "cites#" in line)
+    join = max(i for i, line in enumerate(plan[:lists]) if "Join" in line)
+    assert not any("Exchange" in line for line in plan[join:lists])
