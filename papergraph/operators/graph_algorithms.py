@@ -64,10 +64,12 @@ def numbered_citation_links(papers: DataFrame) -> tuple[DataFrame, DataFrame]:
     """
     nodes = saved(records(papers).select(F.col("id").alias("name")).orderBy("name").select(
         F.monotonically_increasing_id().alias("id"), "name"))
-    cites = records(papers, "outCitations").withColumnRenamed("id", "name").join(nodes, "name")
+    # Copies of a record are dropped as numbered links, which are far smaller than citation lists.
+    cites = papers.select(F.col("id").alias("name"), F.array_distinct(cited_ids("outCitations")).alias("cites")).where(
+        F.size("cites") > 0).join(nodes, "name")
     edges = saved(
-        cites.select(F.col("id").alias("src"), F.explode(F.array_distinct(cited_ids("outCitations"))).alias("name"))
-        .join(nodes.withColumnRenamed("id", "dst"), "name").where(F.col("src") != F.col("dst")).select("src", "dst"))
+        cites.select(F.col("id").alias("src"), F.explode("cites").alias("name"))
+        .join(nodes.withColumnRenamed("id", "dst"), "name").where(F.col("src") != F.col("dst")).select("src", "dst").distinct())
     return nodes, edges
 
 
@@ -106,6 +108,10 @@ def citation_pagerank(papers: DataFrame, damping: float = 0.85, tol: float = 1e-
     raises all scores by one factor.  So the rounds leave it out and the
     scores are scaled at the end.  Records that nobody cites keep their share
     of restarts; only the cited ones take part in the rounds.
+
+    Each round scales what was received so that the scores lose in all what
+    restarts bring in.  The sum is then right from the first round on, and the
+    rounds only settle how the scores compare, which takes far fewer of them.
     """
     nodes, edges = numbered_citation_links(papers)
     starts = nodes.select("id") if topic is None else records(papers, "topics").where(
@@ -122,17 +128,23 @@ def citation_pagerank(papers: DataFrame, damping: float = 0.85, tol: float = 1e-
         return cites.select(F.explode("cites").alias("id"), (damping * F.col(score) / F.size("cites")).alias("part")).groupBy(
             "id").agg(F.sum("part").alias("received"))
 
-    links = saved(cites.where("cited").select("id", "cites"))
+    # The links are dealt out once, so that no round has to send them again.
+    parts = int(papers.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    links = cites.where("cited").select("id", "cites").repartition(parts, "id").persist(StorageLevel.MEMORY_AND_DISK)
     base = saved(restarts.where("cited").join(passed_on(cites.where("not cited and restart > 0"), "restart"), "id", "left").select(
         "id", (F.col("restart") + F.coalesce("received", F.lit(0.0))).alias("base")))
+    brought = base.agg(F.sum("base")).first()[0]
     state, change = base.select("id", "base", F.col("base").alias("pr")), 1.0
-    while change >= tol:
+    while brought and change >= tol:
         received = passed_on(links.join(state.where("pr > 0").select("id", "pr"), "id"), "pr")
         step = saved(state.join(received, "id", "left").select(
-            "id", "base", (F.col("base") + F.coalesce("received", F.lit(0.0))).alias("pr"), F.col("pr").alias("old")))
+            "id", "base", F.col("pr").alias("old"), F.coalesce("received", F.lit(0.0)).alias("received")))
+        scale = brought / step.agg(F.sum(F.col("old") - F.col("received"))).first()[0]
+        state = step.select("id", "base", (F.col("base") + scale * F.col("received")).alias("pr"), (scale * F.col("old")).alias("old"))
         # A score of 0 (out of the walk's reach) has no relative change and stays 0.
-        change = step.agg(F.max(F.try_divide(F.abs(F.col("pr") - F.col("old")), F.col("pr")))).first()[0] or 0.0
-        state = step.drop("old")
+        change = state.agg(F.max(F.try_divide(F.abs(F.col("pr") - F.col("old")), F.col("pr")))).first()[0] or 0.0
+        state = state.drop("old")
+    links.unpersist()
     scores = restarts.where("not cited").select("id", F.col("restart").alias("pr")).unionByName(state.select("id", "pr"))
     total = scores.agg(F.sum("pr")).first()[0]
     return scores.join(nodes, "id").select(F.col("name").alias("id"), (F.col("pr") / total).alias("pagerank"))

@@ -124,6 +124,24 @@ def test_pagerank_rounds_hold_only_cited_papers(f1, monkeypatch):
     assert rounds and rounds[0].count() == rounds[-1].count() == 3
 
 
+def test_pagerank_settles_in_few_rounds(spark, monkeypatch):
+    # Eight papers cite each other, and one that nobody cites cites the first of them.
+    cites = {f"p{i}": [f"p{j}" for j in range(8) if j != i] for i in range(8)} | {"q": ["p0"]}
+    rows = [(name, cited) for name, cited in cites.items()]
+    papers = spark.createDataFrame(rows + rows[:2], "id string, outCitations array<string>")
+    rounds = []
+
+    def noted(df):
+        rounds.append("old" in df.columns)
+        return saved(df)
+
+    monkeypatch.setattr(ga, "saved", noted)
+    got = {r.id: r.pagerank for r in ga.citation_pagerank(papers).collect()}
+    want = brute.pagerank(set(cites), [(a, b) for a, cited in cites.items() for b in cited])
+    assert got == pytest.approx(want, rel=1e-4)
+    assert sum(rounds) < 12
+
+
 def test_hits_rounds_carry_numbers_for_ids(f1, monkeypatch):
     types = set()
 
