@@ -21,7 +21,7 @@ paper ``p``, ``S_p`` the sum of ``w`` over its slots:
 
 from __future__ import annotations
 
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame
@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 
 from ..functions import skew
 from ..functions.columns import cited_ids
-from ..session import cut_lineage
+from ..session import cut_lineage, saved
 from ..sources.corpus import has_venue, records
 from . import graph
 
@@ -38,7 +38,7 @@ from . import graph
 class PublicationGraph:
     """Inputs of rank propagation, shared by every step.
 
-    ``recs``: distinct records ``(id, venue, authors, outCitations)``;
+    ``recs``: distinct records ``(id, venue, authors, outCitations)``, with a null venue for none;
     ``cites``: ``(id, cites)``, the cited ids, already dealt out by ``id``;
     ``slots``: their slot counts; ``vertices``: ``(id, type, degree)`` of
     every publication vertex; ``titles``: ``(id, title)``, kept apart so
@@ -71,7 +71,8 @@ def build_from_records(recs: DataFrame, titles: DataFrame | None = None,
     """
     if titles is None:
         titles = recs.select("id", "title")
-    recs = recs.select("id", "venue", "authors", "outCitations").persist(StorageLevel.MEMORY_AND_DISK)
+    recs = recs.select("id", F.when(has_venue("venue"), F.col("venue")).alias("venue"), "authors", "outCitations").persist(
+        StorageLevel.MEMORY_AND_DISK)
     # Citation lists are the bulk of a step's input.  They are dealt out once, by
     # an explicit number of partitions, so that no step has to send them again.
     parts = int(recs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
@@ -96,6 +97,37 @@ def build_from_records(recs: DataFrame, titles: DataFrame | None = None,
                             hot_venues=hot_venues, hot_authors=hot_authors)
 
 
+def numbered_vertices(g: PublicationGraph) -> DataFrame:
+    """``(id, name, type, degree)`` of every vertex: a number, ascending with the ids, and the id it stands for."""
+    kinds = g.vertices.groupBy(F.col("id").alias("name")).agg(F.collect_list(F.struct("type", "degree")).alias("kinds"))
+    return kinds.orderBy("name").select(F.monotonically_increasing_id().alias("id"), "name", "kinds").select(
+        "id", "name", F.inline("kinds"))
+
+
+def numbered(g: PublicationGraph, vertices: DataFrame | None = None) -> PublicationGraph:
+    """The graph with numbers for ids, for runs of many steps: each step then sends a fraction of the bytes.
+
+    ``vertices``: stored ``numbered_vertices``, where their names are needed
+    afterwards.  Citations of ids that are no vertex are left out.
+    """
+    vertices = saved(numbered_vertices(g)) if vertices is None else vertices
+    names = vertices.groupBy("name").agg(F.first("id").alias("number")).persist(StorageLevel.MEMORY_AND_DISK)
+
+    def number(df: DataFrame, column: str, hot: list = [], spread: str = "id", how: str = "inner") -> DataFrame:
+        table = names.withColumnRenamed("name", column)
+        return skew.salted_lookup(df, table, column, hot, spread, how=how).drop(column).withColumnRenamed("number", column)
+
+    parts = int(vertices.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    cites = number(number(g.cites, "id").select("id", F.explode("cites").alias("cited")), "cited").repartition(
+        parts, "id").groupBy("id").agg(F.collect_list("cited").alias("cites"))
+    recs = number(number(g.recs.select("id", "venue"), "id"), "venue", g.hot_venues, how="left")
+    slots = number(number(g.slots.select("paper_id", "author_id", "c"), "author_id", g.hot_authors, "paper_id"), "paper_id")
+    hot = {r["name"]: r["number"] for r in names.where(F.col("name").isin(g.hot_venues + g.hot_authors)).collect()}
+    return replace(g, recs=recs.persist(StorageLevel.MEMORY_AND_DISK), cites=cites.persist(StorageLevel.MEMORY_AND_DISK),
+                   slots=slots.persist(StorageLevel.MEMORY_AND_DISK), vertices=vertices.select("id", "type", "degree"),
+                   hot_venues=[hot[v] for v in g.hot_venues], hot_authors=[hot[a] for a in g.hot_authors])
+
+
 def inflow(g: PublicationGraph, weight: DataFrame) -> tuple[DataFrame, list[DataFrame]]:
     """Messages ``(id, msg)`` received per id for send weights ``(id, w)``.
 
@@ -119,7 +151,7 @@ def inflow(g: PublicationGraph, weight: DataFrame) -> tuple[DataFrame, list[Data
         .select(
             "id", "venue",
             F.coalesce("wp", F.lit(0.0)).alias("wp"),
-            F.when(has_venue("venue"), F.coalesce("wv", F.lit(0.0))).otherwise(0.0).alias("wv"),
+            F.when(F.col("venue").isNotNull(), F.coalesce("wv", F.lit(0.0))).otherwise(0.0).alias("wv"),
             F.coalesce("s", F.lit(0.0)).alias("s"),
             F.col("s").isNotNull().alias("has_slots"),
         )
@@ -127,16 +159,11 @@ def inflow(g: PublicationGraph, weight: DataFrame) -> tuple[DataFrame, list[Data
     )
     # Per paper, in one pass: what the paper receives from its venue and
     # authors, and what its venue receives from it and its authors.
-    msg_type = "array<struct<id:string,msg:double>>"
-    own = F.when(
-        has_venue("venue") | F.col("has_slots"),
-        F.array(F.struct(F.col("id").alias("id"), (F.col("wv") + F.col("s")).alias("msg"))),
-    ).otherwise(F.array().cast(msg_type))
-    to_venue = F.when(
-        has_venue("venue"),
-        F.array(F.struct(F.col("venue").alias("id"), (F.col("wp") + F.col("s")).alias("msg"))),
-    ).otherwise(F.array().cast(msg_type))
-    from_papers = rec.select(F.inline(F.concat(own, to_venue)))
+    to_paper = F.when(F.col("venue").isNotNull() | F.col("has_slots"), F.col("id"))
+    from_papers = rec.select(F.inline(F.array(
+        F.struct(to_paper.alias("id"), (F.col("wv") + F.col("s")).alias("msg")),
+        F.struct(F.col("venue").alias("id"), (F.col("wp") + F.col("s")).alias("msg")),
+    ))).where(F.col("id").isNotNull())
     to_cited = g.cites.join(wp, "id", "left").select(
         F.explode("cites").alias("id"), F.coalesce("wp", F.lit(0.0)).alias("msg"))
     to_authors = slot_w.join(
@@ -286,26 +313,29 @@ def vertex_rank_resumable(papers: DataFrame, state_dir: str, steps: int = 10) ->
 
     A step folder counts as finished only when Spark's commit marker
     (``_SUCCESS``) is present, so a step cut off mid-write is recomputed.
+    Steps hold numbers for ids; ``step=0`` tells which number stands for which.
     """
     spark = papers.sparkSession
     g = build(papers)
     done = [k for k in _step_dirs(spark, state_dir) if k <= steps]
-    start, state = 0, None
-    if done:
-        start = done[-1]
-        state = spark.read.parquet(f"{state_dir}/step={start}")
 
-    def save(k: int, df: DataFrame) -> None:
+    def save(k: int, df: DataFrame) -> DataFrame:
         df.write.mode("overwrite").parquet(f"{state_dir}/step={k}")
-
-    if start < steps:
-        for k in range(start, steps):
-            current = initial_state(g) if state is None else state
-            nxt, cached = _step(g, current)
-            save(k + 1, nxt)
-            for df in cached:
-                df.unpersist()
-            state = spark.read.parquet(f"{state_dir}/step={k + 1}")
+        return spark.read.parquet(f"{state_dir}/step={k}")
+
+    vertices = spark.read.parquet(f"{state_dir}/step=0") if 0 in done else save(0, numbered_vertices(g))
+    names = vertices.select("id", "name").distinct()
+    start = done[-1] if done else 0
+    small = numbered(g, vertices) if start < steps else None
+    state = spark.read.parquet(f"{state_dir}/step={start}") if start else initial_state(small)
+    if dict(state.dtypes)["id"] == "string":  # a step written before steps held numbers
+        state = state.withColumnRenamed("id", "name").join(names, "name").drop("name")
+    for k in range(start, steps):
+        nxt, cached = _step(small, state)
+        state = save(k + 1, nxt)
+        for df in cached:
+            df.unpersist()
     final = f"{state_dir}/ranks-after={steps}"
-    attach_names(g, state).write.mode("overwrite").parquet(final)
+    named = state.join(names, "id").drop("id").withColumnRenamed("name", "id")
+    attach_names(g, named).write.mode("overwrite").parquet(final)
     return spark.read.parquet(final)

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from papergraph.operators import discovery, graph, leaderboards, pairs, ranking
 from papergraph.plans import jobs
+from papergraph.session import saved
 from papergraph.sources.schema import PAPER
 from tests.fixtures import F1_DEGREES, F1_RANK_1, F1_RANK_3, _a, _p
 
@@ -154,6 +155,24 @@ def test_resumable_rank_continues_after_stop(spark, f1, tmp_path):
         assert resumed[k] == pytest.approx(v, abs=1e-6)
 
 
+def test_rank_steps_carry_numbers_for_ids(spark, f1, tmp_path):
+    folder = str(tmp_path / "steps")
+    # A step kept from a run that still wrote ids is taken up as well.
+    ranking.run_steps(ranking.build(f1), 1).write.parquet(f"{folder}/step=1")
+    got = {r.id: r.rank for r in ranking.vertex_rank_resumable(f1, folder, steps=3).collect()}
+    assert got == pytest.approx({k: v for k, v in F1_RANK_3.items()}, abs=1e-6)
+    assert dict(spark.read.parquet(f"{folder}/step=3").dtypes)["id"] == "bigint"
+
+
+def test_numbered_rank_with_every_key_salted(f1):
+    g = ranking.build(f1, hot_min_rows=1)
+    vertices = saved(ranking.numbered_vertices(g))
+    small = ranking.numbered(g, vertices)
+    assert small.hot_venues and small.hot_authors
+    ranks = ranking.run_steps(small, 3).join(vertices.select("id", "name"), "id").collect()
+    assert {r.name: r["rank"] for r in ranks} == pytest.approx(F1_RANK_3, abs=1e-6)
+
+
 def test_rank_with_every_key_salted(f1):
     # A threshold of one row makes every venue and author hot, so all weight
     # lookups take the salted path; the ranks must not change.
