@@ -110,3 +110,16 @@ def test_venue_spellings_map_to_the_most_used(spark):
         spark.createDataFrame(rows, PAPER)).collect()}
     assert got == {"VLDB": ("VLDB", 2), "vldb ": ("VLDB", 1), "Vldb": ("VLDB", 1), "ICML": ("ICML", 1),
                    "icml": ("ICML", 1), " ": (" ", 1), "  ": (" ", 1)}
+
+
+def test_author_stability_sends_numbers_for_ids(f1, monkeypatch):
+    types, run = set(), ranking.run_steps
+
+    def noted(g, *args, **kwargs):
+        types.add(dict(g.vertices.dtypes)["id"])
+        return run(g, *args, **kwargs)
+
+    monkeypatch.setattr(ranking, "run_steps", noted)
+    got = rank_studies.author_rank_stability(f1, steps=2).collect()
+    assert sorted(r["shared_with_first"] for r in got) == [4, 4]
+    assert types == {"bigint"}
